@@ -1,0 +1,31 @@
+"""Keyed upsert: replace stored rows whose key is in a batch, keep the rest, add the batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def require_unique(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``batch`` unchanged, failing the job if a key occurs twice (a primary key would refuse it)."""
+    counted = batch.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    guard = F.when(F.col("__n") > 1, F.raise_error(F.lit(f"duplicate key {tuple(keys)} in batch")))
+    return counted.filter(F.coalesce(guard.cast("boolean"), F.lit(True))).drop("__n")
+
+
+def keyed_upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows whose key is absent from ``batch``, then every batch row.
+
+    Upserting the same batch twice gives the same table as upserting it once.
+    Without keys (or with a batch lacking a key column) it is a plain append.
+    """
+    keys = list(keys)
+    if stored is None:
+        return require_unique(batch, keys) if keys else batch
+    if not keys or any(k not in batch.columns for k in keys):
+        return stored.unionByName(batch, allowMissingColumns=True)
+    batch = require_unique(batch, keys)
+    kept = stored.join(batch.select(*keys), keys, "left_anti")
+    return kept.unionByName(batch, allowMissingColumns=True)
