@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kaiji.session import ship_by_value
+
+ship_by_value(__name__)
+
 # Marks of a joint-stock company written as one character or in brackets.
 KABU_MARKS = ("㈱", "（株）", "(株)")
 # Old or variant characters and their modern forms.

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kaiji.functions.names import normalize_names
+from kaiji.session import ship_by_value
+
+ship_by_value(__name__)
 
 # Holding-company suffixes tried by the suffix tier, in key form (normalized, lower case).
 HOLDING_SUFFIXES = (
@@ -271,4 +274,4 @@ def pending(rows: DataFrame, enriched: DataFrame | None, keys: list[str]) -> Dat
     """Rows whose key is not yet in the enriched table (all rows when there is none)."""
     if enriched is None:
         return rows
-    return rows.join(enriched.select(*keys).distinct(), keys, "left_anti")
+    return rows.join(enriched.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)

@@ -62,3 +62,16 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work folder for one run of ``name``."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialize the functions of ``module_name`` by value in Python tasks.
+
+    Executors then run this library's UDF code without having the package
+    installed; installing it on the cluster works as well.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
