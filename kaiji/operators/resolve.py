@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kaiji.functions.names import normalize_names
-from kaiji.session import ship_by_value
+from kaiji.session import ship_by_value, work_dir
 
 ship_by_value(__name__)
 
@@ -234,9 +234,13 @@ def resolve_names(
     Returns ``(name_col, normalizedName, lookupKey, matchedEdinetCode,
     matchedSecCode, matchMethod)``, one row per distinct name, matched or not.
     """
+    work_dir(names.sparkSession)
+    # The master and the keyed names feed every tier: store each once instead
+    # of recomputing them (and their Python step) per tier.
+    master = master.checkpoint()
     distinct = names.select(name_col).filter(F.col(name_col).isNotNull()).distinct()
-    keyed = normalize_names(distinct, name_col)
-    lookup = alias_lookup(keyed, aliases)
+    keyed = normalize_names(distinct, name_col).checkpoint()
+    lookup = alias_lookup(keyed, aliases).checkpoint()
     matched = resolve_keys(lookup, master, cutoff)
     per_key = lookup.join(matched, "lookupKey", "left").select(
         "normalizedName",

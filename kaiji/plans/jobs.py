@@ -339,3 +339,29 @@ def ingest_rejects(spark: SparkSession, folder: str, store_root: str | None = No
     """Every filing whose archive gave no facts, with the reason; written to the rejects table."""
     found = archives.rejects(decoded_archives(spark, folder), missing_archives(spark, folder))
     return _store(spark, store_root).upsert("IngestRejects", found, ["docId"])
+
+
+# ---------------------------------------------------------------------------
+# Listings and incremental jobs
+# ---------------------------------------------------------------------------
+
+
+def listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows flattened from the raw listing fetches (the latest fetch wins per listing)."""
+    from kaiji.sources import listings
+
+    return listings.listing_ingest(_read(spark, folder, T.LISTINGS))
+
+
+def incremental_catalog(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """The catalog maintained from listing fetches by a checkpointed stream."""
+    from kaiji.streaming.incremental import incremental_catalog as run
+
+    return run(spark, folder, state_root)
+
+
+def incremental_extraction(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Major shareholders maintained from landed archives by a checkpointed stream."""
+    from kaiji.streaming.incremental import incremental_extraction as run
+
+    return run(spark, folder, state_root)

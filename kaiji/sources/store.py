@@ -75,3 +75,13 @@ class ProductStore:
         out = f"{self.root}/{table}/v{target:08d}-{uuid.uuid4().hex[:12]}"
         keyed_upsert(stored, batch, keys).write.parquet(out)
         return self.spark.read.parquet(out)
+
+    def replace(self, table: str, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``rows`` as the whole next version (or the pinned one, unless it is complete)."""
+        complete = self._complete(table)
+        if version is not None and version in complete:
+            return self.spark.read.parquet(complete[version])
+        target = version if version is not None else (max(complete) + 1 if complete else 1)
+        out = f"{self.root}/{table}/v{target:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(out)
+        return self.spark.read.parquet(out)

@@ -46,3 +46,20 @@ def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path))
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """A stored table as a file stream: new files landed for it arrive as new rows.
+
+    A table kept as a folder of part files is streamed as that folder; a
+    table kept as one file is streamed from the warehouse folder with a file
+    name filter.
+    """
+    path = table_path(folder, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(folder)
