@@ -365,3 +365,18 @@ def incremental_extraction(spark: SparkSession, folder: str, state_root: str | N
     from kaiji.streaming.incremental import incremental_extraction as run
 
     return run(spark, folder, state_root)
+
+
+def resolved_major_shareholders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each annual report's major shareholders, and the filer each one resolves to.
+
+    Extracted from the stored facts, then linked by name to the catalog's
+    filers through the alias, exact, suffix and fuzzy tiers.
+    """
+    facts, cov = _annual(spark, folder)
+    return resolve.enrich(
+        products.major_shareholders(facts, cov),
+        "MajorShareholderName",
+        name_master(spark, folder),
+        _read(spark, folder, T.ALIASES),
+    )
