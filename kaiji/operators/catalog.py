@@ -57,17 +57,13 @@ def routes(spark: SparkSession, document_types: dict | None = None, products: di
         for product, doc_type in products.items()
         for ordinance, form in document_types.get(doc_type, [])
     ]
-    return spark.createDataFrame(
-        rows, "ordinanceCode string, formCode string, documentType string, product string"
-    )
+    return schemas.literal_frame(spark, rows, "ordinanceCode string, formCode string, documentType string, product string")
 
 
 def route_pairs(spark: SparkSession, document_type: str, document_types: dict | None = None) -> DataFrame:
     """The ``(ordinanceCode, formCode)`` pairs of one document type."""
     document_types = DOCUMENT_TYPES if document_types is None else document_types
-    return spark.createDataFrame(
-        document_types.get(document_type, []), "ordinanceCode string, formCode string"
-    )
+    return schemas.literal_frame(spark, document_types.get(document_type, []), "ordinanceCode string, formCode string")
 
 
 def route_filings(filings: DataFrame, routing: DataFrame) -> DataFrame:

@@ -126,10 +126,16 @@ def match_suffix(keys: DataFrame, master: DataFrame, suffixes=HOLDING_SUFFIXES)
 
 
 def _tokens(df: DataFrame, key: str) -> DataFrame:
-    """``(key, token)`` for every character occurrence: the k-th copy of a character is its own token."""
-    chars = df.select(key, F.posexplode(F.split(F.col(key), "")).alias("pos", "ch")).filter(F.col("ch") != "")
-    occ = Window.partitionBy(key, "ch").orderBy("pos")
-    return chars.select(key, F.concat_ws("\u0000", "ch", F.row_number().over(occ).cast("string")).alias("token"))
+    """``(key, token)`` for every character occurrence: the k-th copy of a character is its own token.
+
+    Computed with array functions inside each row, so it needs no shuffle.
+    """
+    chars = F.split(F.col(key), "")
+    counted = F.transform(
+        chars,
+        lambda c, i: F.concat_ws("\u0000", c, F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")),
+    )
+    return df.select(key, F.explode(counted).alias("token")).filter(~F.col("token").startswith("\u0000"))
 
 
 def _prefixes(tokens: DataFrame, freq: DataFrame, key: str, cutoff: int) -> DataFrame:
@@ -181,7 +187,9 @@ def fuzzy_candidates(keys: DataFrame, master: DataFrame, cutoff: int = DEFAULT_C
         ((200 - cutoff) * F.least(la, lb) >= cutoff * F.greatest(la, lb))
         & (F.expr("levenshtein(lookupKey, normalizedName)") <= bound)
     )
-    scored = pruned.withColumn("lcs", _lcs_length("lookupKey", "normalizedName"))
+    # Marked nondeterministic so the optimizer evaluates the Python score once
+    # per pair instead of copying it into a pushed-down filter.
+    scored = pruned.withColumn("lcs", _lcs_length.asNondeterministic()("lookupKey", "normalizedName"))
     return scored.filter(200 * F.col("lcs") >= cutoff * (la + lb)).select(
         "lookupKey", "normalizedName", (200.0 * F.col("lcs") / (la + lb)).alias("score")
     )
@@ -211,15 +219,23 @@ def match_fuzzy(keys: DataFrame, master: DataFrame, cutoff: int = DEFAULT_CUTOFF
 def resolve_keys(lookup: DataFrame, master: DataFrame, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Match each distinct non-empty ``lookupKey`` through the exact, suffix and fuzzy tiers.
 
-    Returns ``(lookupKey, edinetCode, secCode, method)`` for matched keys only.
+    The exact and suffix tiers are cheap equi-joins, so both run on every key
+    and the exact hit wins; that result is stored once.  Only the keys neither
+    tier matched go on to the costly fuzzy tier.  Returns ``(lookupKey,
+    edinetCode, secCode, method)`` for matched keys only.
     """
     keys = lookup.select("lookupKey").filter(F.col("lookupKey") != "").distinct()
-    exact = match_exact(keys, master)
-    rest = keys.join(exact.select("lookupKey"), "lookupKey", "left_anti")
-    suffix = match_suffix(rest, master)
-    rest = rest.join(suffix.select("lookupKey"), "lookupKey", "left_anti")
-    fuzzy = match_fuzzy(rest, master, cutoff)
-    return exact.unionByName(suffix).unionByName(fuzzy)
+    cheap = match_exact(keys, master).withColumn("tier", F.lit(1)).unionByName(
+        match_suffix(keys, master).withColumn("tier", F.lit(2))
+    )
+    best = F.min_by(F.struct("edinetCode", "secCode", "method"), "tier")
+    settled = cheap.groupBy("lookupKey").agg(best.alias("m")).select(
+        "lookupKey", "m.edinetCode", "m.secCode", "m.method"
+    )
+    work_dir(lookup.sparkSession)
+    settled = settled.checkpoint()
+    rest = keys.join(settled.select("lookupKey"), "lookupKey", "left_anti")
+    return settled.unionByName(match_fuzzy(rest, master, cutoff))
 
 
 def resolve_names(

@@ -72,7 +72,7 @@ def filings_by_date(spark: SparkSession, folder: str, day=None) -> DataFrame:
 def filings_by_codes(spark: SparkSession, folder: str, pairs=None) -> DataFrame:
     """Downloadable filings of the requested (ordinance, form) pairs, newest first."""
     pairs = ANNUAL_REPORT_PAIRS if pairs is None else pairs
-    pair_df = spark.createDataFrame(list(pairs), "ordinanceCode string, formCode string")
+    pair_df = schemas.literal_frame(spark, list(pairs), "ordinanceCode string, formCode string")
     return catalog.filings_by_codes(_read(spark, folder, T.CATALOG), _read(spark, folder, T.FORM_MASTER), pair_df)
 
 
@@ -380,3 +380,65 @@ def resolved_major_shareholders(spark: SparkSession, folder: str) -> DataFrame:
         name_master(spark, folder),
         _read(spark, folder, T.ALIASES),
     )
+
+
+# ---------------------------------------------------------------------------
+# Catalog maintenance, samples and review
+# ---------------------------------------------------------------------------
+
+CATALOG_TABLE = "DocumentMetadata"
+
+
+def catalog_rewind(spark: SparkSession, folder: str, day=None, store_root: str | None = None) -> DataFrame:
+    """The catalog without rows on or after ``day``, stored as a new catalog version.
+
+    The removed days then count as missing and are collected again.  Without
+    ``day`` the start of the look-back window is used.
+    """
+    day = day or (LOOKBACK_END - dt.timedelta(days=LOOKBACK_DAYS - 1))
+    kept = _read(spark, folder, T.CATALOG).filter(F.col("dateFile") < F.lit(str(day)).cast("date"))
+    return _store(spark, store_root).replace(CATALOG_TABLE, kept)
+
+
+def catalog_append(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The stored catalog with the rows flattened from the listing fetches appended."""
+    from kaiji.sources import listings
+
+    store = _store(spark, store_root)
+    if store.read(CATALOG_TABLE) is None:
+        store.replace(CATALOG_TABLE, _read(spark, folder, T.CATALOG))
+    return store.append(CATALOG_TABLE, listings.listing_ingest(_read(spark, folder, T.LISTINGS)))
+
+
+def sample_dataset(spark: SparkSession, folder: str, product: str = SAMPLE_PRODUCT, n: int = SAMPLE_SIZE) -> DataFrame:
+    """Every fact-file column of the newest ``n`` filings carrying ``product``, tagged with the form.
+
+    The raw material for writing a new extractor: the filings come from
+    ``latest_filings`` and each one's first fact file is read whole.
+    """
+    chosen = latest_filings(spark, folder, product, n).select(
+        F.col("docID").alias("docId"), "formCode", "ordinanceCode"
+    ).distinct()
+    landed = _read(spark, folder, T.ARCHIVES).join(chosen.select("docId").distinct(), "docId", "left_semi")
+    facts = archives.sample_facts(landed)
+    return facts.join(chosen, "docId", "inner")
+
+
+def sample_export(spark: SparkSession, folder: str, product: str = SAMPLE_PRODUCT, n: int = SAMPLE_SIZE,
+                  out_root: str | None = None) -> DataFrame:
+    """Write ``sample_dataset`` as CSV with a header into ``<out>/<product>_dataset_<n>docs`` and read it back."""
+    out = f"{out_root or fresh_dir(spark, 'samples')}/{product}_dataset_{n}docs"
+    sample = sample_dataset(spark, folder, product, n)
+    sample.withColumn("otherColumns", F.to_json("otherColumns")).write.option("header", True).csv(out)
+    return spark.read.option("header", True).csv(out)
+
+
+def matched_sample(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """A few enriched major-shareholder rows with their filer codes, for review."""
+    enriched = enrich_major_shareholders(spark, folder)
+    return (
+        enriched.filter(F.col("matchedEdinetCode").isNotNull())
+        .orderBy(*HOLDER_KEY)
+        .limit(n)
+        .select(*HOLDER_KEY, "MajorShareholderName", "matchedEdinetCode", "matchedSecCode", "matchMethod")
+    )

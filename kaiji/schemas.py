@@ -121,7 +121,37 @@ PRODUCTS: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
 
 ENRICHMENT_COLUMNS = struct("matchedEdinetCode string, matchedSecCode string, matchMethod string")
 
-STORED = {"form_master": FORM_MASTER}
+CATALOG = struct(
+    "docID string, dateFile date, seqNumber int, edinetCode string, secCode string, JCN string, filerName string, "
+    "fundCode string, ordinanceCode string, formCode string, docTypeCode string, periodStart date, periodEnd date, "
+    "submitDateTime timestamp_ntz, docDescription string, issuerEdinetCode string, subjectEdinetCode string, "
+    "subsidiaryEdinetCode string, currentReportReason string, parentDocID string, opeDateTime timestamp_ntz, "
+    "withdrawalStatus string, docInfoEditStatus string, disclosureStatus string, xbrlFlag boolean, pdfFlag boolean, "
+    "attachDocFlag boolean, englishDocFlag boolean, csvFlag boolean, legalStatus string, csvLoadFlag boolean"
+)
+LISTINGS = struct("fetchId bigint, listDate date, fetchedAt timestamp_ntz, httpStatus int, body string")
+STORED_FACTS = struct(
+    "docId string, ordinal bigint, element string, label string, context string, relativeYear string, "
+    "unitId string, value string"
+)
+ARCHIVES = struct("docId string, fetchedAt timestamp_ntz, payload binary")
+ENRICHED_HOLDERS = struct(
+    ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MAJOR_SHAREHOLDERS.fields)
+    + ", matchedEdinetCode string, matchedSecCode string, matchMethod string"
+)
+
+# Declared schemas of the warehouse tables, used on every read (no footer-reading job, no inference).
+STORED = {
+    "filings": CATALOG,
+    "form_master": FORM_MASTER,
+    "name_aliases": ALIASES,
+    "listing_days": LISTINGS,
+    "fact_rows": STORED_FACTS,
+    "filing_archives": ARCHIVES,
+    "major_holders": MAJOR_SHAREHOLDERS,
+    "strategic_holdings": SPECIFIED_INVESTMENTS,
+    "enriched_holders": ENRICHED_HOLDERS,
+}
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -134,3 +164,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def literal_frame(spark, rows, ddl: str) -> DataFrame:
+    """A small table of literal rows, planned as a local relation inside the JVM.
+
+    Unlike ``createDataFrame`` on Python rows it needs no Python job, and its
+    size is known to the optimizer, so joins against it broadcast it.
+    """
+    schema = struct(ddl)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))

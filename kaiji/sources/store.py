@@ -85,3 +85,11 @@ class ProductStore:
         out = f"{self.root}/{table}/v{target:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(out)
         return self.spark.read.parquet(out)
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write the newest version plus ``rows`` as the next version (an empty batch changes nothing)."""
+        current = self.read(table)
+        if current is not None and rows.isEmpty():
+            return current
+        merged = rows if current is None else current.unionByName(rows)
+        return self.replace(table, merged)

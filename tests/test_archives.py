@@ -103,3 +103,17 @@ def test_ingest_matches_stored_facts_for_shared_filings(spark, sf001):
     assert decoded.count() > 0
     dup = decoded.groupBy("docId", "ordinal").count().filter("count > 1").count()
     assert dup == 0
+
+
+def test_sample_mode_reads_first_fact_file_with_every_column(spark):
+    extra_header = HEADER + ["追加"]
+    text = "\r\n".join(["\t".join(extra_header), "\t".join(_row("e1", "c1", "v1") + ["x"])]) + "\r\n"
+    payload = _zip([
+        ("XBRL_TO_CSV/jplvh_first.csv", text.encode("utf-8")),
+        ("XBRL_TO_CSV/jpcrp_second.csv", _fact_file(GOOD_ROWS)),
+    ])
+    df = spark.createDataFrame([("D", bytearray(payload))], "docId string, payload binary")
+    rows = archives.sample_facts(df).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["element"], r["label"], r["context"], r["value"], r["otherColumns"]) == ("e1", "label", "c1", "v1", {"追加": "x"})

@@ -69,3 +69,14 @@ def test_listing_flags_absent_versus_null(spark):
     latest = {r["docID"]: r for r in listings.listing_ingest(df).collect()}
     assert set(latest) == {"A", "B"} and latest["A"]["xbrlFlag"] is False
     assert latest["A"]["opeDateTime"] == dt.datetime(2025, 1, 3, 9, 0)
+
+
+def test_rewind_keeps_only_earlier_days(spark, sf001, scratch):
+    from kaiji.plans import jobs
+    from kaiji.sources import tables as T
+
+    day = dt.date(2025, 6, 1)
+    rewound = jobs.catalog_rewind(spark, sf001, day, scratch)
+    original = T.read_table(spark, sf001, T.CATALOG)
+    assert rewound.count() == original.filter(original.dateFile < day).count()
+    assert rewound.filter(rewound.dateFile >= day).count() == 0

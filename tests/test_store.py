@@ -38,3 +38,11 @@ def test_duplicate_keys_in_a_batch_fail(spark):
     batch = spark.createDataFrame([(1, "a"), (1, "b")], SCHEMA)
     with pytest.raises(Exception):
         keyed_upsert(None, batch, ["k"]).collect()
+
+
+def test_append_adds_rows_and_empty_batch_is_noop(spark, scratch):
+    store = ProductStore(spark, scratch)
+    store.replace("C", spark.createDataFrame([(1, "a")], SCHEMA))
+    assert _rows(store.append("C", spark.createDataFrame([(2, "b")], SCHEMA))) == [(1, "a"), (2, "b")]
+    assert _rows(store.append("C", spark.createDataFrame([], SCHEMA))) == [(1, "a"), (2, "b")]
+    assert store.versions("C") == [1, 2]
