@@ -30,3 +30,23 @@ def test_incremental_catalog_rerun_changes_nothing(spark, sf001, scratch):
     first = _rows(jobs.incremental_catalog(spark, sf001, state))
     again = _rows(jobs.incremental_catalog(spark, sf001, state))
     assert first == again == _rows(jobs.listing_ingest(spark, sf001))
+
+
+def test_whole_extraction_stores_the_same_rows_as_single_products(spark, sf001, scratch):
+    from kaiji.operators import products
+    from kaiji.plans import extraction
+    from kaiji.sources.store import ProductStore
+
+    counts = {r["product"]: r["rows"] for r in extraction.extract_products(spark, sf001, store_root=scratch).collect()}
+    store = ProductStore(spark, scratch)
+    decoded = jobs.decoded_archives(spark, sf001)
+    facts = archives.facts(decoded)
+    keys = products.filings_with_facts(jobs.document_keys(spark, sf001, "AnnualSecuritiesReport"), facts)
+    cover = products.with_cover(keys.select("docId", "seqNumber"), facts)
+    for name, fn in [("MajorShareholders", products.major_shareholders), ("Officer", products.officers),
+                     ("ShareholderComposition", products.shareholder_composition)]:
+        assert _rows(store.read(name)) == _rows(fn(facts, cover)), name
+        assert counts[name] == store.read(name).count()
+    buyback_keys = products.filings_with_facts(jobs.document_keys(spark, sf001, "BuybackStatusReport"), facts)
+    assert _rows(store.read("BuybackStatusReport")) == _rows(products.buyback_status(facts, buyback_keys))
+    assert counts["IngestRejects"] > 0
