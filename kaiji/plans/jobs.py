@@ -270,14 +270,31 @@ def enrich_major_shareholders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def enrich_table(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    name_column: str,
+    keys: list[str],
+    enriched_table: str | None = None,
+) -> DataFrame:
+    """Resolve the company names in ``name_column`` of any stored table.
+
+    Rows whose ``keys`` already appear in ``enriched_table`` (when given and
+    present) are skipped; the rest get ``matchedEdinetCode``,
+    ``matchedSecCode`` and ``matchMethod``.
+    """
+    enriched = None
+    if enriched_table and T.table_exists(spark, folder, enriched_table):
+        enriched = _read(spark, folder, enriched_table)
+    rows = resolve.pending(_read(spark, folder, table), enriched, keys)
+    return resolve.enrich(rows, name_column, name_master(spark, folder), _read(spark, folder, T.ALIASES))
+
+
 def enrich_specified_investments(spark: SparkSession, folder: str) -> DataFrame:
     """Stored strategic holdings with the filer codes of the securities held."""
-    return resolve.enrich(
-        _read(spark, folder, T.STRATEGIC_HOLDINGS),
-        "NameOfSecurities",
-        name_master(spark, folder),
-        _read(spark, folder, T.ALIASES),
-    )
+    _, key = schemas.PRODUCTS["SpecifiedInvestment"]
+    return enrich_table(spark, folder, T.STRATEGIC_HOLDINGS, "NameOfSecurities", list(key))
 
 
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,9 +331,7 @@ def archive_unpack(spark: SparkSession, folder: str) -> DataFrame:
 
 def decoded_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every archive unpacked and decoded once, stored under the work folder and read back."""
-    out = fresh_dir(spark, "decoded")
-    archives.unpack(_archives(spark, folder), decode=True).write.parquet(out)
-    return spark.read.parquet(out)
+    return archives.write_decoded(archives.unpack(_archives(spark, folder), decode=True), fresh_dir(spark, "decoded"))
 
 
 def fact_ingest(spark: SparkSession, folder: str) -> DataFrame:
