@@ -1,5 +1,7 @@
 """Hand-written extraction cases, on facts built in the test."""
 
+# All filings, company names and values below are made up for the test.
+
 import datetime as dt
 from decimal import Decimal
 
