@@ -93,3 +93,38 @@ class ProductStore:
             return current
         merged = rows if current is None else current.unionByName(rows)
         return self.replace(table, merged)
+
+
+BUCKET = "bucket"
+
+
+def bucketed_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
+                    bucket_of: str = "docId", buckets: int = 64) -> None:
+    """Keyed upsert into a table partitioned by a hash bucket of ``bucket_of``.
+
+    Only the buckets the batch touches are read, merged and rewritten
+    (dynamic partition overwrite), so a small batch costs little however large
+    the table has grown.  The merged buckets are materialized before the
+    overwrite; re-running the same batch leaves the table unchanged.
+    """
+    from pyspark.sql import functions as F
+
+    from kaiji.session import work_dir
+    from kaiji.sources.tables import path_exists
+
+    tagged = batch.withColumn(BUCKET, F.pmod(F.xxhash64(bucket_of), F.lit(buckets)).cast("int"))
+    stored = None
+    if path_exists(spark, path):
+        touched = tagged.select(BUCKET).distinct()
+        stored = spark.read.schema(tagged.schema).parquet(path).join(touched, BUCKET, "left_semi")
+    work_dir(spark)
+    merged = keyed_upsert(stored, tagged, keys).select(*tagged.columns).checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table written by ``bucketed_upsert``, without its bucket column."""
+    from pyspark.sql import types as T
+
+    with_bucket = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(with_bucket).parquet(path).drop(BUCKET)

@@ -50,3 +50,49 @@ def test_whole_extraction_stores_the_same_rows_as_single_products(spark, sf001,
     buyback_keys = products.filings_with_facts(jobs.document_keys(spark, sf001, "BuybackStatusReport"), facts)
     assert _rows(store.read("BuybackStatusReport")) == _rows(products.buyback_status(facts, buyback_keys))
     assert counts["IngestRejects"] > 0
+
+
+def test_incremental_catalog_merges_a_day_fetched_again_later(spark, scratch):
+    import datetime as dt
+
+    from kaiji.sources import listings
+
+    warehouse = os.path.join(scratch, "warehouse")
+    landing = os.path.join(warehouse, "listing_days.parquet")
+    schema = "fetchId bigint, listDate date, fetchedAt timestamp_ntz, httpStatus int, body string"
+    day = dt.date(2025, 1, 1)
+    # Made-up listing fetches: a partial first fetch, then a later one with an edit and a late addition.
+    first = [(1, day, dt.datetime(2025, 1, 2), 200, '{"results": [{"docID": "A", "seqNumber": 1, "filerName": "old"}]}'),
+             (2, dt.date(2025, 1, 2), dt.datetime(2025, 1, 3), 200, '{"results": [{"docID": "C", "seqNumber": 1}]}')]
+    second = [(3, day, dt.datetime(2025, 1, 5), 200,
+               '{"results": [{"docID": "A", "seqNumber": 1, "filerName": "new"}, {"docID": "B", "seqNumber": 2}]}')]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(landing)
+    state = os.path.join(scratch, "state")
+    after_first = _rows(jobs.incremental_catalog(spark, warehouse, state))
+    assert len(after_first) == 2
+    spark.createDataFrame(second, schema).write.mode("append").parquet(landing)
+    after_second = jobs.incremental_catalog(spark, warehouse, state)
+    expected = listings.listing_ingest(spark.createDataFrame(first + second, schema))
+    assert _rows(after_second) == _rows(expected)
+    names = {r["docID"]: r["filerName"] for r in after_second.collect()}
+    assert names == {"A": "new", "B": None, "C": None}
+    assert _rows(jobs.incremental_catalog(spark, warehouse, state)) == _rows(after_second)
+
+
+def test_incremental_extraction_over_two_landings(spark, sf001, scratch):
+    from kaiji.sources import tables as T
+
+    warehouse = os.path.join(scratch, "warehouse")
+    for name in (T.CATALOG, T.FORM_MASTER):
+        T.read_table(spark, sf001, name).write.parquet(T.table_path(warehouse, name))
+    landed = T.read_table(spark, sf001, T.ARCHIVES)
+    ids = sorted(r["docId"] for r in landed.select("docId").collect())
+    half = ids[len(ids) // 2]
+    landing = T.table_path(warehouse, T.ARCHIVES)
+    landed.filter(landed.docId < half).write.mode("append").parquet(landing)
+    state = os.path.join(scratch, "state")
+    partial = _rows(jobs.incremental_extraction(spark, warehouse, state))
+    landed.filter(landed.docId >= half).write.mode("append").parquet(landing)
+    full = _rows(jobs.incremental_extraction(spark, warehouse, state))
+    assert len(partial) < len(full)
+    assert full == _rows(jobs.incremental_extraction(spark, sf001, os.path.join(scratch, "one-shot")))
