@@ -270,7 +270,9 @@ def resolve_names(
         .otherwise(F.col("method"))
         .alias("matchMethod"),
     )
-    return keyed.join(per_key, "normalizedName", "left")
+    return keyed.join(per_key, "normalizedName", "left").select(
+        name_col, "normalizedName", "lookupKey", "matchedEdinetCode", "matchedSecCode", "matchMethod"
+    )
 
 
 def enrich(

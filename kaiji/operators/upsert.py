@@ -27,5 +27,5 @@ def keyed_upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     if not keys or any(k not in batch.columns for k in keys):
         return stored.unionByName(batch, allowMissingColumns=True)
     batch = require_unique(batch, keys)
-    kept = stored.join(batch.select(*keys), keys, "left_anti")
+    kept = stored.join(batch.select(*keys), keys, "left_anti").select(*stored.columns)
     return kept.unionByName(batch, allowMissingColumns=True)

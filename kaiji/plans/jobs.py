@@ -457,3 +457,63 @@ def matched_sample(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
         .limit(n)
         .select(*HOLDER_KEY, "MajorShareholderName", "matchedEdinetCode", "matchedSecCode", "matchMethod")
     )
+
+
+# ---------------------------------------------------------------------------
+# Name-resolution steps on their own, for review and tuning
+# ---------------------------------------------------------------------------
+
+
+def distinct_filers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (filerName, edinetCode, secCode) of filers with a code: the input of the name master."""
+    return catalog.distinct_filers(_read(spark, folder, T.CATALOG))
+
+
+def _holder_keys(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct non-empty lookup keys of the major-shareholder names, and the name master."""
+    keys = alias_lookup(spark, folder).select("lookupKey").filter(F.col("lookupKey") != "").distinct()
+    return keys, name_master(spark, folder)
+
+
+def match_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Shareholder lookup keys equal to a filer key."""
+    keys, master = _holder_keys(spark, folder)
+    return resolve.match_exact(keys, master)
+
+
+def match_holdings_suffix(spark: SparkSession, folder: str) -> DataFrame:
+    """Shareholder keys without an exact hit for which exactly one key + holding suffix is a filer key."""
+    keys, master = _holder_keys(spark, folder)
+    rest = keys.join(resolve.match_exact(keys, master).select("lookupKey"), "lookupKey", "left_anti")
+    return resolve.match_suffix(rest, master)
+
+
+def match_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
+    """Shareholder keys left by the exact and suffix tiers, linked to the most similar filer key."""
+    keys, master = _holder_keys(spark, folder)
+    settled = resolve.match_exact(keys, master).select("lookupKey").unionByName(
+        resolve.match_suffix(keys, master).select("lookupKey")
+    )
+    return resolve.match_fuzzy(keys.join(settled, "lookupKey", "left_anti"), master)
+
+
+def resolve_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct major-shareholder name with its key, lookup key, filer codes and tier."""
+    return resolve.resolve_names(
+        _read(spark, folder, T.MAJOR_HOLDERS), "MajorShareholderName", name_master(spark, folder),
+        _read(spark, folder, T.ALIASES),
+    )
+
+
+def keyed_upsert(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The enriched major-shareholder table after upserting this run's enrichment into it by key."""
+    store = _store(spark, store_root)
+    if store.read("EnrichedMajorShareholders") is None:
+        store.replace("EnrichedMajorShareholders", _read(spark, folder, T.ENRICHED_HOLDERS))
+    return store.upsert("EnrichedMajorShareholders", enrich_major_shareholders(spark, folder), HOLDER_KEY)
+
+
+def custom_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """The generic enrichment hook on another name column: the holding entities of strategic holdings."""
+    _, key = schemas.PRODUCTS["SpecifiedInvestment"]
+    return enrich_table(spark, folder, T.STRATEGIC_HOLDINGS, "HoldingEntityName", list(key))

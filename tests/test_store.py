@@ -46,3 +46,9 @@ def test_append_adds_rows_and_empty_batch_is_noop(spark, scratch):
     assert _rows(store.append("C", spark.createDataFrame([(2, "b")], SCHEMA))) == [(1, "a"), (2, "b")]
     assert _rows(store.append("C", spark.createDataFrame([], SCHEMA))) == [(1, "a"), (2, "b")]
     assert store.versions("C") == [1, 2]
+
+
+def test_upsert_keeps_the_stored_column_order(spark):
+    old = spark.createDataFrame([("x", 1)], "v string, k int")
+    new = spark.createDataFrame([("y", 2)], "v string, k int")
+    assert keyed_upsert(old, new, ["k"]).columns == ["v", "k"]
