@@ -34,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "kaiji", shuffle_pa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+        # Call-site capture for DataFrame error messages costs several JVM
+        # round trips per API call while a plan is being built.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
