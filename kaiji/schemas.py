@@ -58,10 +58,6 @@ FORM_MASTER_KEY = ("ordinanceCode", "formCode")
 
 ALIASES = struct("line int, normalized_name string, correct_name string")
 
-FACTS = struct(
-    "docId string, ordinal bigint, element string, context string, relativeYear string, value string"
-)
-FACTS_KEY = ("docId", "ordinal")
 
 COVER = "SubmissionDate date, FiscalPeriodEnd date, SecuritiesCode string"
 
@@ -119,8 +115,6 @@ PRODUCTS: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "TenderOffer": (TENDER_OFFER, ("docId", "seqNumber")),
 }
 
-ENRICHMENT_COLUMNS = struct("matchedEdinetCode string, matchedSecCode string, matchMethod string")
-
 CATALOG = struct(
     "docID string, dateFile date, seqNumber int, edinetCode string, secCode string, JCN string, filerName string, "
     "fundCode string, ordinanceCode string, formCode string, docTypeCode string, periodStart date, periodEnd date, "
