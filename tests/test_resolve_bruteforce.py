@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 
+import pytest
+
 from test_names_bruteforce import python_key
 
 from kaiji.operators.resolve import HOLDING_SUFFIXES
@@ -60,8 +62,9 @@ def _resolve(name, master, aliases, cutoff=85):
     return None, None
 
 
-def test_method_counts_equal_python_cascade(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_method_counts_equal_python_cascade(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
     filings = [tuple(r) for r in T.read_table(spark, folder, T.CATALOG).select("filerName", "edinetCode", "secCode").collect()]
     master = _master(filings)
     alias_rows = T.read_table(spark, folder, T.ALIASES).collect()
@@ -82,8 +85,9 @@ def test_method_counts_equal_python_cascade(spark, data_dir):
     assert {"exact", "fuzzy"} <= set(got)
 
 
-def test_matched_codes_equal_python_cascade(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_matched_codes_equal_python_cascade(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
     filings = [tuple(r) for r in T.read_table(spark, folder, T.CATALOG).select("filerName", "edinetCode", "secCode").collect()]
     master = _master(filings)
     aliases = {}
