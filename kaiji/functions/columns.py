@@ -87,3 +87,66 @@ def first_non_null(cond: Column, value: str = "value", order: str = "ordinal") -
 def first_position(cond: Column, order: str = "ordinal") -> Column:
     """Position of the earliest row satisfying ``cond``."""
     return F.min(F.when(cond, F.col(order)))
+
+
+# ---------------------------------------------------------------------------
+# The same rules as SQL expression text.  An extractor builds each of its
+# aggregates as one expression, which Spark parses in a single call instead
+# of one JVM round trip per function.
+# ---------------------------------------------------------------------------
+
+
+def lit_sql(text: str) -> str:
+    """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, {lit_sql(r'(?U)^\s+|\s+$')}, '')"
+
+
+def null_placeholders_sql(x: str, tokens: Iterable[str] = DASHES) -> str:
+    listed = ", ".join(lit_sql(t) for t in tokens)
+    return f"(CASE WHEN {strip_sql(x)} IN ({listed}) THEN NULL ELSE {x} END)"
+
+
+def clean_number_sql(x: str, dtype: str = "decimal(20,0)") -> str:
+    s = f"replace({x}, ',', '')"
+    cast = f"try_cast({s} AS {dtype})"
+    if dtype in ("bigint", "int"):
+        cast = f"try_cast(try_cast({s} AS decimal(38,0)) AS {dtype})"
+    return f"(CASE WHEN {s} RLIKE {lit_sql(_ASCII_NUMBER)} THEN {cast} END)"
+
+
+def clean_date_sql(x: str) -> str:
+    return (
+        f"(CASE WHEN {x} RLIKE {lit_sql(_ISO_DATE)} THEN try_to_date({x}, 'yyyy-MM-dd')"
+        f" WHEN {x} RLIKE {lit_sql(_SLASH_DATE)} THEN try_to_date({x}, 'yyyy/M/d') END)"
+    )
+
+
+def security_code_sql(x: str) -> str:
+    return f"coalesce(nullif(regexp_extract({x}, {lit_sql(r'(?U)(\d{5})')}, 1), ''), {x})"
+
+
+def first_value_sql(cond: str) -> str:
+    """Value of the earliest row meeting SQL condition ``cond``, even when null."""
+    return f"min_by(value, CASE WHEN {cond} THEN ordinal END)"
+
+
+def first_non_null_sql(cond: str) -> str:
+    return f"min_by(value, CASE WHEN ({cond}) AND value IS NOT NULL THEN ordinal END)"
+
+
+def first_position_sql(cond: str) -> str:
+    return f"min(CASE WHEN {cond} THEN ordinal END)"
+
+
+def element_is(name: str) -> str:
+    """SQL condition: the fact's element is ``name``."""
+    return f"element = {lit_sql(name)}"
+
+
+def sql(text: str, alias: str) -> Column:
+    """One SQL expression as an aliased column."""
+    return F.expr(text).alias(alias)

@@ -24,15 +24,18 @@ from kaiji.functions.columns import (
     DASHES,
     DASHES_AND_HYPHEN,
     DASHES_HYPHEN_NA,
-    clean_date,
-    clean_number,
+    clean_date_sql,
+    clean_number_sql,
+    element_is,
     extract_int,
     extract_text,
-    first_non_null,
-    first_position,
-    first_value,
-    null_placeholders,
-    security_code,
+    first_non_null_sql,
+    first_position_sql,
+    first_value_sql,
+    lit_sql,
+    null_placeholders_sql,
+    security_code_sql,
+    sql,
 )
 
 CRP = "jpcrp_cor:"
@@ -65,21 +68,15 @@ def filings_with_facts(keys: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def cover(facts: DataFrame) -> DataFrame:
-    """Submission date, fiscal period end and securities code of each filing that has any of them.
+    """Submission date, period end and securities code of each filing that has any of them.
 
     First facts in any context; a dash stays a value here and then fails as a date.
     """
     wanted = facts.filter(F.col("element").isin(FILING_DATE, PERIOD_END, SECURITY_CODE))
-    agg = wanted.groupBy("docId").agg(
-        first_value(_el(FILING_DATE)).alias("sub"),
-        first_value(_el(PERIOD_END)).alias("fpe"),
-        first_value(_el(SECURITY_CODE)).alias("code"),
-    )
-    return agg.select(
-        "docId",
-        clean_date("sub").alias("SubmissionDate"),
-        clean_date("fpe").alias("FiscalPeriodEnd"),
-        security_code("code").alias("SecuritiesCode"),
+    return wanted.groupBy("docId").agg(
+        sql(clean_date_sql(first_value_sql(element_is(FILING_DATE))), "SubmissionDate"),
+        sql(clean_date_sql(first_value_sql(element_is(PERIOD_END))), "FiscalPeriodEnd"),
+        sql(security_code_sql(first_value_sql(element_is(SECURITY_CODE))), "SecuritiesCode"),
     )
 
 
@@ -114,20 +111,21 @@ def major_shareholders(facts: DataFrame, filing_cover: DataFrame) -> DataFrame:
         cands.filter(F.col("shareholderId").isNotNull())
         .groupBy("docId", "context", "shareholderId")
         .agg(
-            null_placeholders(first_value(_el(NAME_MAJOR)), DASHES).alias("name"),
-            first_position(_el(NAME_MAJOR)).alias("nameAt"),
-            null_placeholders(first_value(_el(RATIO_MAJOR)), DASHES).alias("ratio"),
-            null_placeholders(first_value(_el(SHARES_MAJOR)), DASHES).alias("shares"),
+            sql(null_placeholders_sql(first_value_sql(element_is(NAME_MAJOR)), DASHES), "name"),
+            sql(first_position_sql(element_is(NAME_MAJOR)), "nameAt"),
+            sql(null_placeholders_sql(first_value_sql(element_is(RATIO_MAJOR)), DASHES), "ratio"),
+            sql(null_placeholders_sql(first_value_sql(element_is(SHARES_MAJOR)), DASHES), "shares"),
         )
         .filter(F.col("name").isNotNull())
     )
-    winner = F.min_by(F.struct("name", "ratio", "shares"), F.col("nameAt"))
-    holders = per_context.groupBy("docId", "shareholderId").agg(winner.alias("h")).select(
+    holders = per_context.groupBy("docId", "shareholderId").agg(
+        sql("min_by(struct(name, ratio, shares), nameAt)", "h")
+    ).select(
         "docId",
         "shareholderId",
         F.col("h.name").alias("MajorShareholderName"),
-        clean_number("h.ratio", "decimal(8,5)").alias("VotingRightsRatio"),
-        clean_number("h.shares", "decimal(20,0)").alias("NumberOfSharesHeld"),
+        sql(clean_number_sql("h.ratio", "decimal(8,5)"), "VotingRightsRatio"),
+        sql(clean_number_sql("h.shares", "decimal(20,0)"), "NumberOfSharesHeld"),
     )
     out = filing_cover.join(holders, "docId", "inner")
     return schemas.conform(out, schemas.MAJOR_SHAREHOLDERS)
@@ -170,24 +168,21 @@ def shareholder_composition(facts: DataFrame, filing_cover: DataFrame) -> DataFr
     for i, cat in enumerate(CATEGORIES):
         holders, pct, units = _composition_elements(cat)
         elements += [e for e in (holders, pct, units) if e]
-        aggs.append(null_placeholders(first_value(_el(holders)), DASHES_AND_HYPHEN).alias(f"h{i}"))
+        aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(holders)), DASHES_AND_HYPHEN), f"h{i}"))
         if pct:
-            aggs.append(null_placeholders(first_value(_el(pct)), DASHES_AND_HYPHEN).alias(f"p{i}"))
-        aggs.append(null_placeholders(first_value(_el(units)), DASHES_AND_HYPHEN).alias(f"u{i}"))
+            aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(pct)), DASHES_AND_HYPHEN), f"p{i}"))
+        aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(units)), DASHES_AND_HYPHEN), f"u{i}"))
     per_filing = facts.filter(F.col("element").isin(elements)).groupBy("docId").agg(*aggs)
     rows = []
     for i, cat in enumerate(CATEGORIES):
-        pct = F.lit(1).cast("decimal(8,5)") if cat == "Total" else clean_number(f"p{i}", "decimal(8,5)")
+        pct = "CAST(1 AS decimal(8,5))" if cat == "Total" else clean_number_sql(f"p{i}", "decimal(8,5)")
         rows.append(
-            F.struct(
-                F.lit(cat).alias("Category"),
-                clean_number(f"h{i}", "bigint").alias("NumberOfShareholders"),
-                pct.alias("PercentageOfShareholdings"),
-                clean_number(f"u{i}", "decimal(20,0)").alias("NumberOfSharesHeldUnits"),
-            )
+            f"struct({lit_sql(cat)} AS Category, {clean_number_sql(f'h{i}', 'bigint')} AS NumberOfShareholders, "
+            f"{pct} AS PercentageOfShareholdings, {clean_number_sql(f'u{i}', 'decimal(20,0)')} AS NumberOfSharesHeldUnits)"
         )
     out = filing_cover.join(per_filing, "docId", "left").select(
-        "docId", "seqNumber", "SubmissionDate", "FiscalPeriodEnd", "SecuritiesCode", F.inline(F.array(*rows))
+        "docId", "seqNumber", "SubmissionDate", "FiscalPeriodEnd", "SecuritiesCode",
+        F.expr(f"inline(array({', '.join(rows)}))"),
     )
     return schemas.conform(out, schemas.SHAREHOLDER_COMPOSITION)
 
@@ -231,19 +226,19 @@ def officers(facts: DataFrame, filing_cover: DataFrame) -> DataFrame:
         .filter(F.col("label").isNotNull())
     )
     labels = [label for _, label in OFFICER_RULES]
-    aggs = [first_non_null(F.col("label") == label).alias(label) for label in labels]
-    aggs.append(F.bool_or(F.col("element").contains("Proposal")).alias("IsNewAppointment"))
+    aggs = [sql(first_non_null_sql(f"label = {lit_sql(label)}"), label) for label in labels]
+    aggs.append(sql("bool_or(element LIKE '%Proposal%')", "IsNewAppointment"))
     per_officer = kept.groupBy("docId", "officerId").agg(*aggs)
-    per_officer = per_officer.filter(F.greatest(*[F.col(c).isNotNull() for c in labels]))
+    per_officer = per_officer.filter(F.expr(f"coalesce({', '.join(labels)}) IS NOT NULL"))
     typed = per_officer.select(
         "docId",
         "officerId",
         "Name",
         "IsNewAppointment",
-        clean_date("DateOfBirth").alias("DateOfBirth"),
+        sql(clean_date_sql("DateOfBirth"), "DateOfBirth"),
         "Title",
-        clean_number("NumberOfSharesHeld", "decimal(20,0)").alias("NumberOfSharesHeld"),
-        clean_number("TotalRemuneration", "decimal(20,0)").alias("TotalRemuneration"),
+        sql(clean_number_sql("NumberOfSharesHeld"), "NumberOfSharesHeld"),
+        sql(clean_number_sql("TotalRemuneration"), "TotalRemuneration"),
         "TermOfOffice",
         "CareerSummary",
     )
@@ -289,23 +284,27 @@ def specified_investments(facts: DataFrame, filing_cover: DataFrame) -> DataFram
         .withColumn("item", _first_rule(F.col("element"), ITEM_RULES))
         .filter(F.col("item").isNotNull())
     )
-    cur = F.col("relativeYear") == CURRENT_END
-    pri = F.col("relativeYear") == PRIOR_END
-    it = F.col("item")
+    cur = f"relativeYear = {lit_sql(CURRENT_END)}"
+    pri = f"relativeYear = {lit_sql(PRIOR_END)}"
+
+    def cell(period: str, item: str, alias: str):
+        return sql(first_non_null_sql(f"{period} AND item = {lit_sql(item)}"), alias)
+
     per_row = items.groupBy("docId", "HoldingEntity", "rowId").agg(
-        first_non_null(cur & (it == "NameOfSecurities")).alias("NameOfSecurities"),
-        first_non_null(cur & (it == "NumberOfSharesHeld")).alias("sharesCur"),
-        first_non_null(cur & (it == "BookValue")).alias("bookCur"),
-        first_non_null(pri & (it == "NumberOfSharesHeld")).alias("sharesPri"),
-        first_non_null(pri & (it == "BookValue")).alias("bookPri"),
-        first_non_null(cur & (it == "HoldingPurpose")).alias("HoldingPurpose"),
-        first_non_null(cur & (it == "CrossShareholdingStatus")).alias("CrossShareholdingStatus"),
+        cell(cur, "NameOfSecurities", "NameOfSecurities"),
+        cell(cur, "NumberOfSharesHeld", "sharesCur"),
+        cell(cur, "BookValue", "bookCur"),
+        cell(pri, "NumberOfSharesHeld", "sharesPri"),
+        cell(pri, "BookValue", "bookPri"),
+        cell(cur, "HoldingPurpose", "HoldingPurpose"),
+        cell(cur, "CrossShareholdingStatus", "CrossShareholdingStatus"),
     ).filter(F.col("NameOfSecurities").isNotNull())
 
     names = (
         facts.filter(F.col("element").isin(FILER_NAME, SHAREHOLDINGS_TEXT))
         .groupBy("docId")
-        .agg(first_value(_el(FILER_NAME)).alias("filerName"), first_value(_el(SHAREHOLDINGS_TEXT)).alias("text"))
+        .agg(sql(first_value_sql(element_is(FILER_NAME)), "filerName"),
+             sql(first_value_sql(element_is(SHAREHOLDINGS_TEXT)), "text"))
         .select("docId", "filerName", extract_text("text", LARGEST_HOLDER_PATTERN).alias("largestName"))
     )
     entity = F.col("HoldingEntity")
@@ -318,10 +317,10 @@ def specified_investments(facts: DataFrame, filing_cover: DataFrame) -> DataFram
         .alias("HoldingEntityName"),
         "rowId",
         "NameOfSecurities",
-        clean_number("sharesCur").alias("NumberOfSharesHeldCurrentYear"),
-        clean_number("bookCur").alias("BookValueCurrentYear"),
-        clean_number("sharesPri").alias("NumberOfSharesHeldPriorYear"),
-        clean_number("bookPri").alias("BookValuePriorYear"),
+        sql(clean_number_sql("sharesCur"), "NumberOfSharesHeldCurrentYear"),
+        sql(clean_number_sql("bookCur"), "BookValueCurrentYear"),
+        sql(clean_number_sql("sharesPri"), "NumberOfSharesHeldPriorYear"),
+        sql(clean_number_sql("bookPri"), "BookValuePriorYear"),
         "HoldingPurpose",
         "CrossShareholdingStatus",
     )
@@ -348,9 +347,9 @@ VOTING_CONTEXTS = (
 def voting_rights(facts: DataFrame, filing_cover: DataFrame) -> DataFrame:
     """Issued shares split into four voting classes; a row only for filings that report the element."""
     per_filing = facts.filter(_el(VOTING_ELEMENT)).groupBy("docId").agg(
-        *[first_value(F.col("context") == ctx).alias(col) for ctx, col in VOTING_CONTEXTS]
+        *[sql(clean_number_sql(first_value_sql(f"context = {lit_sql(ctx)}")), col) for ctx, col in VOTING_CONTEXTS]
     )
-    typed = per_filing.select("docId", *[clean_number(col).alias(col) for _, col in VOTING_CONTEXTS])
+    typed = per_filing
     return schemas.conform(filing_cover.join(typed, "docId", "inner"), schemas.VOTING_RIGHTS)
 
 
@@ -388,29 +387,26 @@ def buyback_status(facts: DataFrame, keys: DataFrame) -> DataFrame:
     }
     shared = {"secCode": SECURITY_CODE, "ordinanceCode": ORDINANCE_DEI, "formCode": DOCUMENT_TYPE_DEI}
     elements = list(shared.values()) + [e for per in fields.values() for e in per.values()]
-    aggs = [null_placeholders(first_value(_el(e)), DASHES_HYPHEN_NA).alias(k) for k, e in shared.items()]
+    aggs = [sql(null_placeholders_sql(first_value_sql(element_is(e)), DASHES_HYPHEN_NA), k) for k, e in shared.items()]
     for name, per in fields.items():
         for prefix, element in per.items():
-            aggs.append(null_placeholders(first_value(_el(element)), DASHES_HYPHEN_NA).alias(f"{name}_{prefix}"))
+            aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(element)), DASHES_HYPHEN_NA), f"{name}_{prefix}"))
     per_filing = facts.filter(F.col("element").isin(elements)).groupBy("docId").agg(*aggs)
 
-    def pick(name: str) -> Column:
-        expr = None
-        for prefix in ACQUISITION_TEXT:
-            cond = F.col("ordinanceCodeShort") == prefix
-            expr = F.when(cond, F.col(f"{name}_{prefix}")) if expr is None else expr.when(cond, F.col(f"{name}_{prefix}"))
-        return expr
+    def pick(name: str) -> str:
+        whens = " ".join(f"WHEN {lit_sql(p)} THEN {name}_{p}" for p in ACQUISITION_TEXT)
+        return f"(CASE ordinanceCodeShort {whens} END)"
 
     out = keys.join(per_filing, "docId", "left").select(
         "docId",
         "seqNumber",
-        clean_date(pick("dateFile")).alias("dateFile"),
-        security_code("secCode").alias("secCode"),
+        sql(clean_date_sql(pick("dateFile")), "dateFile"),
+        sql(security_code_sql("secCode"), "secCode"),
         "ordinanceCode",
         "formCode",
-        pick("acquisitionStatus").alias("acquisitionStatus"),
-        pick("disposalStatus").alias("disposalStatus"),
-        pick("holdingStatus").alias("holdingStatus"),
+        sql(pick("acquisitionStatus"), "acquisitionStatus"),
+        sql(pick("disposalStatus"), "disposalStatus"),
+        sql(pick("holdingStatus"), "holdingStatus"),
     )
     return schemas.conform(out, schemas.BUYBACK_STATUS)
 
@@ -458,53 +454,50 @@ def large_holdings(facts: DataFrame, keys: DataFrame) -> DataFrame:
     first appearance in the file; in each, the first fact of the element is
     taken, and the first such value that is not null or a dash wins.
     """
-    member = extract_int("context", MEMBER_PATTERN)
     holder_elements = [e for _, e in HOLDER_FIELDS]
     # Context order is the first position of the context among all of its facts.
     ctx = (
-        facts.withColumn("member", member)
+        facts.filter(F.col("context").contains("Holder"))
+        .withColumn("member", extract_int("context", MEMBER_PATTERN))
         .filter(F.col("member").isNotNull())
         .groupBy("docId", "member", "context")
         .agg(
-            F.min("ordinal").alias("ctxAt"),
-            *[first_value(_el(e)).alias(f"v{i}") for i, e in enumerate(holder_elements)],
+            sql("min(ordinal)", "ctxAt"),
+            *[sql(first_value_sql(element_is(e)), f"v{i}") for i, e in enumerate(holder_elements)],
         )
     )
     per_member = ctx.groupBy("docId", "member").agg(
         *[
-            F.min_by(F.col(f"v{i}"), F.when(null_placeholders(f"v{i}", DASHES_AND_HYPHEN).isNotNull(), F.col("ctxAt")))
-            .alias(name)
+            sql(f"min_by(v{i}, CASE WHEN {null_placeholders_sql(f'v{i}', DASHES_AND_HYPHEN)} IS NOT NULL THEN ctxAt END)", name)
             for i, (name, _) in enumerate(HOLDER_FIELDS)
         ]
     )
     filing = facts.filter(F.col("element").isin([e for _, e in SUBMITTER_FIELDS])).groupBy("docId").agg(
-        *[first_value(_el(e)).alias(name) for name, e in SUBMITTER_FIELDS]
+        *[sql(first_value_sql(element_is(e)), name) for name, e in SUBMITTER_FIELDS]
     )
+    decimals = ("totalOutstandingShares", "totalSharesHeld", "ownFunds", "totalBorrowings", "otherFunds",
+                "totalAcquisitionFunds")
     out = keys.join(per_member, "docId", "inner").join(filing, "docId", "left").select(
         "docId",
         "seqNumber",
         "member",
         "submitterName",
         "submitterEdinetCode",
-        clean_date("dateFile").alias("dateFile"),
-        clean_date("obligationDate").alias("obligationDate"),
-        F.lower(F.col("isAmendment")).try_cast("boolean").alias("isAmendment"),
-        clean_number("submissionCount", "int").alias("submissionCount"),
+        sql(clean_date_sql("dateFile"), "dateFile"),
+        sql(clean_date_sql("obligationDate"), "obligationDate"),
+        sql("try_cast(lower(isAmendment) AS boolean)", "isAmendment"),
+        sql(clean_number_sql("submissionCount", "int"), "submissionCount"),
         "issuerSecurityCode",
         "issuerName",
         "holderEdinetCode",
         "holderName",
         "holdingPurpose",
-        F.coalesce("hasImportantProposal", "noImportantProposal").alias("importantProposal"),
-        clean_date("baseDate").alias("baseDate"),
-        clean_number("totalOutstandingShares").alias("totalOutstandingShares"),
-        clean_number("totalSharesHeld").alias("totalSharesHeld"),
-        clean_number("holdingRatio", "decimal(8,5)").alias("holdingRatio"),
-        clean_number("previousHoldingRatio", "decimal(8,5)").alias("previousHoldingRatio"),
-        clean_number("ownFunds").alias("ownFunds"),
-        clean_number("totalBorrowings").alias("totalBorrowings"),
-        clean_number("otherFunds").alias("otherFunds"),
-        clean_number("totalAcquisitionFunds").alias("totalAcquisitionFunds"),
+        sql("coalesce(hasImportantProposal, noImportantProposal)", "importantProposal"),
+        sql(clean_date_sql("baseDate"), "baseDate"),
+        *[sql(clean_number_sql(c), c) for c in decimals[:2]],
+        sql(clean_number_sql("holdingRatio", "decimal(8,5)"), "holdingRatio"),
+        sql(clean_number_sql("previousHoldingRatio", "decimal(8,5)"), "previousHoldingRatio"),
+        *[sql(clean_number_sql(c), c) for c in decimals[2:]],
     )
     return schemas.conform(out, schemas.LARGE_HOLDINGS)
 
@@ -531,25 +524,24 @@ def tender_offer(facts: DataFrame, keys: DataFrame) -> DataFrame:
     prefixes = ("too", "toi")
     elements = [FILER_NAME, SECURITY_CODE] + [f"jp{p}_cor:{e}" for p in prefixes for _, e in TENDER_FIELDS]
     aggs = [
-        null_placeholders(first_value(_el(FILER_NAME)), DASHES_AND_HYPHEN).alias("offererName"),
-        null_placeholders(first_value(_el(SECURITY_CODE)), DASHES_AND_HYPHEN).alias("filerCode"),
+        sql(null_placeholders_sql(first_value_sql(element_is(FILER_NAME)), DASHES_AND_HYPHEN), "offererName"),
+        sql(null_placeholders_sql(first_value_sql(element_is(SECURITY_CODE)), DASHES_AND_HYPHEN), "filerCode"),
     ]
     for p in prefixes:
         for name, e in TENDER_FIELDS:
-            aggs.append(null_placeholders(first_value(_el(f"jp{p}_cor:{e}")), DASHES_AND_HYPHEN).alias(f"{name}_{p}"))
+            aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(f"jp{p}_cor:{e}")), DASHES_AND_HYPHEN), f"{name}_{p}"))
     per_filing = facts.filter(F.col("element").isin(elements)).groupBy("docId").agg(*aggs)
 
-    def pick(name: str) -> Column:
-        return F.when(F.col("ordinanceCodeShort") == "toi", F.col(f"{name}_toi")).otherwise(F.col(f"{name}_too"))
+    def pick(name: str) -> str:
+        return f"(CASE WHEN ordinanceCodeShort = 'toi' THEN {name}_toi ELSE {name}_too END)"
 
-    own = F.col("ordinanceCodeShort") == "toi"
     out = keys.join(per_filing, "docId", "inner").select(
         "docId",
         "seqNumber",
-        clean_date(pick("dateFile")).alias("dateFile"),
+        sql(clean_date_sql(pick("dateFile")), "dateFile"),
         "offererName",
-        F.coalesce(pick("targetName"), F.when(own, F.col("offererName"))).alias("targetName"),
-        F.when(own, security_code("filerCode")).alias("targetSecCode"),
-        clean_number(pick("offerPrice"), "decimal(20,2)").alias("offerPrice"),
+        sql(f"coalesce({pick('targetName')}, CASE WHEN ordinanceCodeShort = 'toi' THEN offererName END)", "targetName"),
+        sql(f"CASE WHEN ordinanceCodeShort = 'toi' THEN {security_code_sql('filerCode')} END", "targetSecCode"),
+        sql(clean_number_sql(pick("offerPrice"), "decimal(20,2)"), "offerPrice"),
     )
     return schemas.conform(out, schemas.TENDER_OFFER)
