@@ -47,17 +47,21 @@ DEFAULT_CUTOFF = 85
 # ---------------------------------------------------------------------------
 
 
-def name_master(filers: DataFrame) -> DataFrame:
+def name_master(filers: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
     """One ``(normalizedName, edinetCode, secCode)`` per non-empty filer key.
 
     ``filers`` holds ``(filerName, edinetCode, secCode)``.  Former names of a
     filer stay as keys of their own.  When one key belongs to several filers,
     the highest ``secCode`` wins (listed companies first, nulls last), then the
-    lowest ``edinetCode``.
+    lowest ``edinetCode``.  ``keyed`` may supply already computed
+    ``(name, normalizedName)`` pairs covering the filer names.
     """
     named = filers.filter(F.col("edinetCode").isNotNull() & F.col("filerName").isNotNull())
-    names = named.select("filerName").distinct()
-    keyed = normalize_names(names, "filerName").filter(F.col("normalizedName") != "")
+    if keyed is None:
+        keyed = normalize_names(named.select("filerName").distinct(), "filerName")
+    else:
+        keyed = keyed.withColumnRenamed("name", "filerName")
+    keyed = keyed.filter(F.col("normalizedName") != "")
     joined = named.select("filerName", "edinetCode", "secCode").join(keyed, "filerName")
     rank = Window.partitionBy("normalizedName").orderBy(
         F.desc_nulls_last("secCode"), F.asc_nulls_last("edinetCode")
@@ -76,16 +80,22 @@ def load_aliases(aliases: DataFrame) -> DataFrame:
     return aliases.groupBy("normalized_name").agg(F.max_by("correct_name", "line").alias("correct_name"))
 
 
-def alias_lookup(keys: DataFrame, aliases: DataFrame) -> DataFrame:
+def alias_lookup(keys: DataFrame, aliases: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
     """Map each ``normalizedName`` of ``keys`` to its ``lookupKey``.
 
     The alias target (itself normalized) replaces the key when the key equals
     an alias key exactly; otherwise the key is kept.  Single hop: a target
-    that is an alias key itself is not followed.
+    that is an alias key itself is not followed.  ``keyed`` may supply already
+    computed ``(name, normalizedName)`` pairs covering the targets.
     """
-    targets = normalize_names(load_aliases(aliases), "correct_name", "target").select(
-        F.col("normalized_name").alias("normalizedName"), "target"
-    )
+    loaded = load_aliases(aliases)
+    if keyed is None:
+        targets = normalize_names(loaded, "correct_name", "target")
+    else:
+        targets = loaded.join(
+            keyed.select(F.col("name").alias("correct_name"), F.col("normalizedName").alias("target")), "correct_name"
+        )
+    targets = targets.select(F.col("normalized_name").alias("normalizedName"), "target")
     return keys.select("normalizedName").distinct().join(targets, "normalizedName", "left").select(
         "normalizedName",
         F.coalesce("target", "normalizedName").alias("lookupKey"),
@@ -241,22 +251,31 @@ def resolve_keys(lookup: DataFrame, master: DataFrame, cutoff: int = DEFAULT_CUT
 def resolve_names(
     names: DataFrame,
     name_col: str,
-    master: DataFrame,
+    filers: DataFrame,
     aliases: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Resolve every distinct non-null ``name_col`` of ``names``.
+    """Resolve every distinct non-null ``name_col`` of ``names`` against the filers.
 
-    Returns ``(name_col, normalizedName, lookupKey, matchedEdinetCode,
-    matchedSecCode, matchMethod)``, one row per distinct name, matched or not.
+    ``filers`` holds ``(filerName, edinetCode, secCode)``.  The names, the filer
+    names and the alias targets are normalized together in one pass over their
+    distinct union, which is stored once and feeds the filer master, the alias
+    lookup and every tier.  Returns ``(name_col, normalizedName, lookupKey,
+    matchedEdinetCode, matchedSecCode, matchMethod)``, one row per distinct name.
     """
     work_dir(names.sparkSession)
-    # The master and the keyed names feed every tier: store each once instead
-    # of recomputing them (and their Python step) per tier.
-    master = master.checkpoint()
-    distinct = names.select(name_col).filter(F.col(name_col).isNotNull()).distinct()
-    keyed = normalize_names(distinct, name_col).checkpoint()
-    lookup = alias_lookup(keyed, aliases).checkpoint()
+    raw = (
+        names.select(F.col(name_col).alias("name"))
+        .unionByName(filers.select(F.col("filerName").alias("name")))
+        .unionByName(aliases.select(F.col("correct_name").alias("name")))
+        .filter(F.col("name").isNotNull())
+        .distinct()
+    )
+    keyed = normalize_names(raw, "name").checkpoint()
+    master = name_master(filers, keyed).checkpoint()
+    mine = names.select(F.col(name_col).alias("name")).filter(F.col("name").isNotNull()).distinct()
+    own_keys = keyed.join(mine, "name", "left_semi")
+    lookup = alias_lookup(own_keys, aliases, keyed).checkpoint()
     matched = resolve_keys(lookup, master, cutoff)
     per_key = lookup.join(matched, "lookupKey", "left").select(
         "normalizedName",
@@ -270,15 +289,15 @@ def resolve_names(
         .otherwise(F.col("method"))
         .alias("matchMethod"),
     )
-    return keyed.join(per_key, "normalizedName", "left").select(
-        name_col, "normalizedName", "lookupKey", "matchedEdinetCode", "matchedSecCode", "matchMethod"
+    return own_keys.join(per_key, "normalizedName", "left").select(
+        F.col("name").alias(name_col), "normalizedName", "lookupKey", "matchedEdinetCode", "matchedSecCode", "matchMethod"
     )
 
 
 def enrich(
     rows: DataFrame,
     name_col: str,
-    master: DataFrame,
+    filers: DataFrame,
     aliases: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
 ) -> DataFrame:
@@ -286,7 +305,7 @@ def enrich(
 
     Every input row is kept, matched or not, including rows with a null name.
     """
-    resolved = resolve_names(rows, name_col, master, aliases, cutoff).select(
+    resolved = resolve_names(rows, name_col, filers, aliases, cutoff).select(
         name_col, "matchedEdinetCode", "matchedSecCode", "matchMethod"
     )
     return rows.join(resolved, name_col, "left").select(*rows.columns, "matchedEdinetCode", "matchedSecCode", "matchMethod")

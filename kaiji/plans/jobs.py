@@ -265,7 +265,7 @@ def enrich_major_shareholders(spark: SparkSession, folder: str) -> DataFrame:
     return resolve.enrich(
         pending_enrichment(spark, folder),
         "MajorShareholderName",
-        name_master(spark, folder),
+        distinct_filers(spark, folder),
         _read(spark, folder, T.ALIASES),
     )
 
@@ -288,7 +288,7 @@ def enrich_table(
     if enriched_table and T.table_exists(spark, folder, enriched_table):
         enriched = _read(spark, folder, enriched_table)
     rows = resolve.pending(_read(spark, folder, table), enriched, keys)
-    return resolve.enrich(rows, name_column, name_master(spark, folder), _read(spark, folder, T.ALIASES))
+    return resolve.enrich(rows, name_column, distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
 
 
 def enrich_specified_investments(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,7 +392,7 @@ def resolved_major_shareholders(spark: SparkSession, folder: str) -> DataFrame:
     return resolve.enrich(
         products.major_shareholders(facts, cov),
         "MajorShareholderName",
-        name_master(spark, folder),
+        distinct_filers(spark, folder),
         _read(spark, folder, T.ALIASES),
     )
 
@@ -500,7 +500,7 @@ def match_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct major-shareholder name with its key, lookup key, filer codes and tier."""
     return resolve.resolve_names(
-        _read(spark, folder, T.MAJOR_HOLDERS), "MajorShareholderName", name_master(spark, folder),
+        _read(spark, folder, T.MAJOR_HOLDERS), "MajorShareholderName", distinct_filers(spark, folder),
         _read(spark, folder, T.ALIASES),
     )
 

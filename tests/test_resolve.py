@@ -52,18 +52,26 @@ def test_tiers(spark, key, expected):
     assert _resolve(spark, [key]).get(key) == expected
 
 
+def _filers(spark):
+    # Filer names that normalize to the master keys above.
+    return spark.createDataFrame(MASTER, "filerName string, edinetCode string, secCode string")
+
+
 def test_alias_then_exact_is_manual(spark):
     names = spark.createDataFrame([("青空ガス",)], "name string")
     aliases = spark.createDataFrame([(1, "青空ガス", "青空瓦斯")], "line int, normalized_name string, correct_name string")
-    got = resolve.resolve_names(names, "name", _master(spark), aliases).collect()[0]
+    got = resolve.resolve_names(names, "name", _filers(spark), aliases).collect()[0]
     assert (got["matchedEdinetCode"], got["matchMethod"]) == ("E3", "manual")
 
 
 def test_empty_key_never_matches(spark):
-    master = spark.createDataFrame([("", "E0", "1"), ("若葉商事", "E1", "10010")], "normalizedName string, edinetCode string, secCode string")
+    # An excluded filer name normalizes to the empty key too; it must not attract excluded holders.
+    filers = spark.createDataFrame(
+        [("青空信託銀行株式会社", "E0", "1"), ("若葉商事", "E1", "10010")], "filerName string, edinetCode string, secCode string"
+    )
     names = spark.createDataFrame([("若葉信託銀行株式会社",), ("青空工業従業員持株会",)], "name string")
     aliases = spark.createDataFrame([], "line int, normalized_name string, correct_name string")
-    got = resolve.resolve_names(names, "name", master, aliases).collect()
+    got = resolve.resolve_names(names, "name", filers, aliases).collect()
     assert all(r["matchedEdinetCode"] is None for r in got)
 
 
