@@ -206,19 +206,23 @@ def element_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shareholder_history(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
+    """One company's stored major shareholders across its reports, newest first (default: the company with the most rows)."""
     return reports.shareholder_history(_read(spark, folder, T.MAJOR_HOLDERS), code)
 
 
 def investment_history(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
+    """One company's stored strategic holdings across its reports, newest first (default: the company with the most rows)."""
     return reports.investment_history(_read(spark, folder, T.STRATEGIC_HOLDINGS), code)
 
 
 def officer_history(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
+    """One company's directors and auditors across its annual reports, newest first (default: the most rows)."""
     facts, cov = _annual(spark, folder)
     return reports.officer_history(products.officers(facts, cov), code)
 
 
 def buyback_history(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
+    """One company's treasury-share buyback reports, newest first (default: the company with the most reports)."""
     facts = _read(spark, folder, T.FACTS)
     keys = products.filings_with_facts(document_keys(spark, folder, "BuybackStatusReport"), facts)
     return reports.buyback_history(products.buyback_status(facts, keys), code)
@@ -298,18 +302,22 @@ def enrich_specified_investments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Total, matched and unmatched rows of the major-shareholder enrichment."""
     return reports.match_summary(enrich_major_shareholders(spark, folder))
 
 
 def match_method_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct names per match method of the major-shareholder enrichment."""
     return reports.match_method_counts(enrich_major_shareholders(spark, folder))
 
 
 def top_unmatched_names(spark: SparkSession, folder: str, k: int = TOP_UNMATCHED) -> DataFrame:
+    """The most frequent shareholder names the enrichment left unmatched, to guide new aliases."""
     return reports.top_unmatched_names(enrich_major_shareholders(spark, folder), k=k)
 
 
 def cross_shareholdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of listed companies that each hold the other's shares as a strategic investment."""
     return reports.cross_shareholdings(enrich_specified_investments(spark, folder))
 
 
