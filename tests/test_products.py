@@ -143,3 +143,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = sorted(map(tuple, products.major_shareholders(facts, cov).collect()), key=repr)
     b = sorted(map(tuple, products.major_shareholders(facts.repartition(13).sortWithinPartitions("value"), cov).collect()), key=repr)
     assert a == b
+
+
+def test_extractor_plans_stay_in_the_jvm(spark, sf001):
+    """No Python evaluation node in any extractor's physical plan."""
+    from kaiji.plans import jobs
+    from kaiji.sources import tables as T
+
+    facts = T.read_table(spark, sf001, T.FACTS)
+    _, cov = jobs._annual(spark, sf001)
+    keys = jobs.document_keys(spark, sf001, "BuybackStatusReport")
+    plans = [
+        products.major_shareholders(facts, cov),
+        products.shareholder_composition(facts, cov),
+        products.officers(facts, cov),
+        products.specified_investments(facts, cov),
+        products.voting_rights(facts, cov),
+        products.buyback_status(facts, keys),
+        products.large_holdings(facts, keys.select("docId", "seqNumber")),
+        products.tender_offer(facts, keys),
+        cov,
+    ]
+    for df in plans:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonUDF")), plan
