@@ -50,8 +50,12 @@ def work_dir(spark: SparkSession) -> str:
     registered as the checkpoint folder.  On a cluster the setting is required,
     because a machine-local folder is not visible to other executors.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or context_dir
     if configured:
+        if not context_dir:
+            # Set as a session setting after start-up: apply it so checkpoint() can use it.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
