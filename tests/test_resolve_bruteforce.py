@@ -101,3 +101,45 @@ def test_matched_codes_equal_python_cascade(spark, data_dir, folder_name):
     }
     for name, result in got.items():
         assert result == _resolve(name, master, aliases), name
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_alias_lookup_equals_python(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    aliases = {}
+    for r in sorted(T.read_table(spark, folder, T.ALIASES).collect(), key=lambda r: r["line"]):
+        aliases[r["normalized_name"]] = r["correct_name"]
+    names = {r[0] for r in T.read_table(spark, folder, T.MAJOR_HOLDERS).select("MajorShareholderName").collect()}
+    keys = {python_key(n) for n in names if n is not None}
+    expected = {k: (python_key(aliases[k]) if k in aliases else k, k in aliases) for k in keys}
+    got = {r["normalizedName"]: (r["lookupKey"], r["aliased"]) for r in jobs.alias_lookup(spark, folder).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_cross_shareholdings_equal_python(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    filings = [tuple(r) for r in T.read_table(spark, folder, T.CATALOG).select("filerName", "edinetCode", "secCode").collect()]
+    master = _master(filings)
+    aliases = {}
+    for r in sorted(T.read_table(spark, folder, T.ALIASES).collect(), key=lambda r: r["line"]):
+        aliases[r["normalized_name"]] = r["correct_name"]
+    edges = {}
+    cache = {}
+    for r in T.read_table(spark, folder, T.STRATEGIC_HOLDINGS).collect():
+        name = r["NameOfSecurities"]
+        if name not in cache:
+            cache[name] = _resolve(name, master, aliases) if name is not None else (None, None)
+        codes, _ = cache[name]
+        held = codes[1] if codes else None
+        holder = r["SecuritiesCode"]
+        if r["HoldingEntity"] != "ReportingCompany" or holder is None or held is None or holder == held:
+            continue
+        edges.setdefault((holder, held), set()).add(r["docId"])
+    expected = {
+        (a, b, len(edges[(a, b)]), len(edges[(b, a)]))
+        for (a, b) in edges
+        if a < b and (b, a) in edges
+    }
+    got = {tuple(r) for r in jobs.cross_shareholdings(spark, folder).collect()}
+    assert got == expected
