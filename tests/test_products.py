@@ -3,6 +3,8 @@
 # All filings, company names and values below are made up for the test.
 
 import datetime as dt
+
+import pytest
 from decimal import Decimal
 
 from kaiji.operators import products
@@ -134,15 +136,20 @@ def test_large_holding_members_merge_and_first_valid_context(spark):
     assert got[2]["holdingRatio"] == Decimal("0.05000") and got[2]["importantProposal"] == "該当なし"
 
 
-def test_results_do_not_depend_on_partitioning(spark, sf001):
+@pytest.mark.parametrize("name", ["major_shareholders", "shareholder_composition", "officers",
+                                  "specified_investments", "voting_rights"])
+def test_results_do_not_depend_on_partitioning(spark, sf001, name):
     from kaiji.plans import jobs
     from kaiji.sources import tables as T
 
     facts = T.read_table(spark, sf001, T.FACTS)
+    shuffled = facts.repartition(13).sortWithinPartitions("value")
     _, cov = jobs._annual(spark, sf001)
-    a = sorted(map(tuple, products.major_shareholders(facts, cov).collect()), key=repr)
-    b = sorted(map(tuple, products.major_shareholders(facts.repartition(13).sortWithinPartitions("value"), cov).collect()), key=repr)
-    assert a == b
+    _, cov2 = jobs._annual(spark, sf001, shuffled)
+    extractor = getattr(products, name)
+    a = sorted(map(tuple, extractor(facts, cov).collect()), key=repr)
+    b = sorted(map(tuple, extractor(shuffled, cov2).collect()), key=repr)
+    assert a == b and a
 
 
 def test_extractor_plans_stay_in_the_jvm(spark, sf001):
