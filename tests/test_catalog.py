@@ -80,3 +80,26 @@ def test_rewind_keeps_only_earlier_days(spark, sf001, scratch):
     original = T.read_table(spark, sf001, T.CATALOG)
     assert rewound.count() == original.filter(original.dateFile < day).count()
     assert rewound.filter(rewound.dateFile >= day).count() == 0
+
+
+def test_amendment_roots_on_the_catalog_equal_walking_chains(spark, data_dir):
+    import os
+
+
+    from kaiji.plans import jobs
+    from kaiji.sources import tables as T
+
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        rows = T.read_table(spark, folder, T.CATALOG).select(
+            "docID", "submitDateTime", "opeDateTime", "dateFile", "seqNumber", "parentDocID"
+        ).collect()
+        ids = {r["docID"] for r in rows}
+        newest = {}
+        for r in rows:
+            rank = tuple((v is not None, v) for v in (r["submitDateTime"], r["opeDateTime"], r["dateFile"], r["seqNumber"]))
+            if r["docID"] not in newest or rank > newest[r["docID"]][0]:
+                newest[r["docID"]] = (rank, r["parentDocID"])
+        parent = {d: (p if p in ids else None) for d, (_, p) in newest.items()}
+        got = {r["docID"]: (r["rootDocID"], r["depth"]) for r in jobs.amendment_roots(spark, folder).collect()}
+        assert got == _brute_roots(parent), name
