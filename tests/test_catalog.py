@@ -85,7 +85,6 @@ def test_rewind_keeps_only_earlier_days(spark, sf001, scratch):
 def test_amendment_roots_on_the_catalog_equal_walking_chains(spark, data_dir):
     import os
 
-
     from kaiji.plans import jobs
     from kaiji.sources import tables as T
 
