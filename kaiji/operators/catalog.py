@@ -88,6 +88,21 @@ def downloadable(filings: DataFrame, form_master: DataFrame) -> DataFrame:
     return filings.filter(F.col("csvFlag")).join(forms, ["ordinanceCode", "formCode"], "inner")
 
 
+def product_keys(filings: DataFrame, form_master: DataFrame, routing: DataFrame, requested) -> DataFrame:
+    """``(docId, seqNumber, documentType, ordinanceCodeShort)`` of downloadable listings carrying a requested product.
+
+    One row per listing and document type; the prefix comes from the
+    listing's newest day when a listing id was stored more than once.
+    """
+    pairs = routing.filter(F.col("product").isin(list(requested))).select(
+        "ordinanceCode", "formCode", "documentType"
+    ).distinct()
+    selected = downloadable(filings, form_master).join(F.broadcast(pairs), ["ordinanceCode", "formCode"], "inner")
+    return selected.groupBy(F.col("docID").alias("docId"), "seqNumber", "documentType").agg(
+        F.max_by("ordinanceCodeShort", "dateFile").alias("ordinanceCodeShort")
+    )
+
+
 def filings_by_date(filings: DataFrame, form_master: DataFrame, day: dt.date | str | None = None) -> DataFrame:
     """One day's downloadable filings with their taxonomy prefix.
 

@@ -383,11 +383,13 @@ def incremental_catalog(spark: SparkSession, folder: str, state_root: str | None
     return run(spark, folder, state_root)
 
 
-def incremental_extraction(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
-    """Major shareholders maintained from landed archives by a checkpointed stream."""
+def incremental_extraction(
+    spark: SparkSession, folder: str, state_root: str | None = None, requested: tuple[str, ...] = ("MajorShareholders",)
+) -> DataFrame:
+    """Products (major shareholders by default) maintained from landed archives by a checkpointed stream."""
     from kaiji.streaming.incremental import incremental_extraction as run
 
-    return run(spark, folder, state_root)
+    return run(spark, folder, state_root, tuple(requested))
 
 
 def resolved_major_shareholders(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,3 +96,22 @@ def test_incremental_extraction_over_two_landings(spark, sf001, scratch):
     full = _rows(jobs.incremental_extraction(spark, warehouse, state))
     assert len(partial) < len(full)
     assert full == _rows(jobs.incremental_extraction(spark, sf001, os.path.join(scratch, "one-shot")))
+
+
+def test_incremental_extraction_of_several_products(spark, sf001, scratch):
+    from kaiji.operators import products
+    from kaiji.sources.store import read_bucketed
+    from kaiji import schemas
+
+    state = os.path.join(scratch, "state")
+    holders = _rows(jobs.incremental_extraction(spark, sf001, state, ("MajorShareholders", "Officer", "BuybackStatusReport")))
+    decoded = jobs.decoded_archives(spark, sf001)
+    facts = archives.facts(decoded)
+    keys = products.filings_with_facts(jobs.document_keys(spark, sf001, "AnnualSecuritiesReport"), facts)
+    cover = products.with_cover(keys.select("docId", "seqNumber"), facts)
+    assert holders == _rows(products.major_shareholders(facts, cover))
+    officers = read_bucketed(spark, os.path.join(state, "Officer"), schemas.OFFICERS)
+    assert _rows(officers) == _rows(products.officers(facts, cover))
+    bb_keys = products.filings_with_facts(jobs.document_keys(spark, sf001, "BuybackStatusReport"), facts)
+    buybacks = read_bucketed(spark, os.path.join(state, "BuybackStatusReport"), schemas.BUYBACK_STATUS)
+    assert _rows(buybacks) == _rows(products.buyback_status(facts, bb_keys))
