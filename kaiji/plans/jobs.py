@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kaiji import schemas
 from kaiji.operators import catalog, products, reports, resolve
-from kaiji.session import fresh_dir
+from kaiji.session import fresh_dir, work_dir
 from kaiji.sources import archives
 from kaiji.sources import tables as T
 from kaiji.sources.store import ProductStore
@@ -479,6 +479,21 @@ def distinct_filers(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.distinct_filers(_read(spark, folder, T.CATALOG))
 
 
+def _tier(spark: SparkSession, folder: str, methods: list[str], label: str) -> DataFrame:
+    """Lookup keys of the shareholder names that the cascade settled in the given tier."""
+    resolved = resolve_names(spark, folder)
+    return (
+        resolved.filter(F.col("matchMethod").isin(methods))
+        .select(
+            "lookupKey",
+            F.col("matchedEdinetCode").alias("edinetCode"),
+            F.col("matchedSecCode").alias("secCode"),
+            F.lit(label).alias("method"),
+        )
+        .distinct()
+    )
+
+
 def _holder_keys(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Distinct non-empty lookup keys of the major-shareholder names, and the name master."""
     keys = alias_lookup(spark, folder).select("lookupKey").filter(F.col("lookupKey") != "").distinct()
@@ -486,7 +501,7 @@ def _holder_keys(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def match_exact(spark: SparkSession, folder: str) -> DataFrame:
-    """Shareholder lookup keys equal to a filer key."""
+    """Shareholder lookup keys equal to a filer key (directly or after an alias)."""
     keys, master = _holder_keys(spark, folder)
     return resolve.match_exact(keys, master)
 
@@ -494,17 +509,15 @@ def match_exact(spark: SparkSession, folder: str) -> DataFrame:
 def match_holdings_suffix(spark: SparkSession, folder: str) -> DataFrame:
     """Shareholder keys without an exact hit for which exactly one key + holding suffix is a filer key."""
     keys, master = _holder_keys(spark, folder)
+    work_dir(spark)
+    master = master.checkpoint()
     rest = keys.join(resolve.match_exact(keys, master).select("lookupKey"), "lookupKey", "left_anti")
     return resolve.match_suffix(rest, master)
 
 
 def match_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     """Shareholder keys left by the exact and suffix tiers, linked to the most similar filer key."""
-    keys, master = _holder_keys(spark, folder)
-    settled = resolve.match_exact(keys, master).select("lookupKey").unionByName(
-        resolve.match_suffix(keys, master).select("lookupKey")
-    )
-    return resolve.match_fuzzy(keys.join(settled, "lookupKey", "left_anti"), master)
+    return _tier(spark, folder, ["fuzzy"], "fuzzy")
 
 
 def resolve_names(spark: SparkSession, folder: str) -> DataFrame:
