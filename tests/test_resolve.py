@@ -129,3 +129,21 @@ def test_enrich_keeps_every_row(spark, sf001):
     assert enriched.count() == pending.count()
     methods = {r["matchMethod"] for r in enriched.select("matchMethod").distinct().collect()}
     assert methods <= {"exact", "manual", "suffix", "fuzzy", None}
+
+
+def test_tier_jobs_partition_the_cascade(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from kaiji.plans import jobs
+
+    resolved = jobs.resolve_names(spark, sf001)
+    matched = {
+        (r["lookupKey"], r["matchedEdinetCode"], r["matchMethod"].replace("manual", "exact"))
+        for r in resolved.filter(F.col("matchMethod").isNotNull()).collect()
+    }
+    tiers = set()
+    for job in (jobs.match_exact, jobs.match_holdings_suffix, jobs.match_fuzzy):
+        rows = {(r["lookupKey"], r["edinetCode"], r["method"]) for r in job(spark, sf001).collect()}
+        assert not {k for k, _, _ in rows} & {k for k, _, _ in tiers}
+        tiers |= rows
+    assert tiers == matched
