@@ -174,3 +174,20 @@ def test_extractor_plans_stay_in_the_jvm(spark, sf001):
     for df in plans:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonUDF")), plan
+
+
+def test_tender_offer_terms_for_both_ordinances(spark):
+    facts = _facts(spark, [
+        ("T1", 0, "jpcrp_cor:FilerNameInJapaneseCoverPage", "X", None, "買付者"),
+        ("T1", 1, "jptoo_cor:NameOfTargetCompany", "X", None, "対象会社"),
+        ("T1", 2, "jptoo_cor:PurchasePrice", "X", None, "1,234.5"),
+        ("T1", 3, "jptoo_cor:FilingDateCoverPage", "X", None, "2025-01-02"),
+        ("T2", 0, "jpcrp_cor:FilerNameInJapaneseCoverPage", "X", None, "自社"),
+        ("T2", 1, "jpdei_cor:SecurityCodeDEI", "X", None, "10010"),
+        ("T2", 2, "jptoi_cor:PurchasePrice", "X", None, "－"),
+    ])
+    keys = spark.createDataFrame([("T1", 1, "too"), ("T2", 1, "toi")], "docId string, seqNumber int, ordinanceCodeShort string")
+    got = {r["docId"]: r for r in products.tender_offer(facts, keys).collect()}
+    assert (got["T1"]["offererName"], got["T1"]["targetName"], got["T1"]["targetSecCode"]) == ("買付者", "対象会社", None)
+    assert got["T1"]["offerPrice"] == Decimal("1234.50") and got["T1"]["dateFile"] == dt.date(2025, 1, 2)
+    assert (got["T2"]["targetName"], got["T2"]["targetSecCode"], got["T2"]["offerPrice"]) == ("自社", "10010", None)
