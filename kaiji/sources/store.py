@@ -1,10 +1,12 @@
-"""A folder of product tables kept as immutable Parquet versions.
-
-Each upsert writes a complete new version next to the old ones and never
-over the path being read, so a failed or repeated write leaves the last good
-version intact, and a lost executor only re-runs its own tasks.  Readers take
-the highest version.  Atomic replacement beyond this is left to the table
-format of the user's platform.
+"""Storage of product tables that never deletes or overwrites a file.
+
+Batch jobs keep each table as immutable Parquet versions: an upsert writes a
+complete new version next to the old ones, never over the path being read,
+so a failed or repeated write leaves the last good version intact.  Streaming
+jobs keep append-only tables instead: every micro-batch appends only its own
+rows, tagged with the batch id, and readers take the latest row per key.
+Atomic replacement and compaction are left to the table format of the user's
+platform.
 """
 
 from __future__ import annotations
@@ -95,36 +97,29 @@ class ProductStore:
         return self.replace(table, merged)
 
 
-BUCKET = "bucket"
+BATCH = "batch"
 
 
-def bucketed_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                    bucket_of: str = "docId", buckets: int = 64) -> None:
-    """Keyed upsert into a table partitioned by a hash bucket of ``bucket_of``.
+def append_batch(path: str, rows: DataFrame, batch_id: int) -> None:
+    """Append one micro-batch's rows to an append-only table, tagged with the batch id.
 
-    Only the buckets the batch touches are read, merged and rewritten
-    (dynamic partition overwrite), so a small batch costs little however large
-    the table has grown.  The merged buckets are materialized before the
-    overwrite; re-running the same batch leaves the table unchanged.
+    Nothing is ever deleted or overwritten.  A batch that runs again after a
+    restart appends the same rows under the same id, which ``read_latest``
+    collapses, so the table's current state is unchanged.
     """
     from pyspark.sql import functions as F
 
-    from kaiji.session import work_dir
-    from kaiji.sources.tables import path_exists
-
-    tagged = batch.withColumn(BUCKET, F.pmod(F.xxhash64(bucket_of), F.lit(buckets)).cast("int"))
-    stored = None
-    if path_exists(spark, path):
-        touched = tagged.select(BUCKET).distinct()
-        stored = spark.read.schema(tagged.schema).parquet(path).join(touched, BUCKET, "left_semi")
-    work_dir(spark)
-    merged = keyed_upsert(stored, tagged, keys).select(*tagged.columns).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
 
 
-def read_bucketed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table written by ``bucketed_upsert``, without its bucket column."""
+def read_latest(spark: SparkSession, path: str, schema, keys: Sequence[str]) -> DataFrame:
+    """The current state of an append-only table: per key, the row of the latest batch (merge on read)."""
+    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
-    with_bucket = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(with_bucket).parquet(path).drop(BUCKET)
+    keys = list(keys)
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    rows = spark.read.schema(with_batch).parquet(path)
+    others = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH).alias("__row"))
+    return latest.select(*keys, "__row.*").select(*[f.name for f in schema.fields])

@@ -100,7 +100,7 @@ def test_incremental_extraction_over_two_landings(spark, sf001, scratch):
 
 def test_incremental_extraction_of_several_products(spark, sf001, scratch):
     from kaiji.operators import products
-    from kaiji.sources.store import read_bucketed
+    from kaiji.sources.store import read_latest
     from kaiji import schemas
 
     state = os.path.join(scratch, "state")
@@ -110,8 +110,8 @@ def test_incremental_extraction_of_several_products(spark, sf001, scratch):
     keys = products.filings_with_facts(jobs.document_keys(spark, sf001, "AnnualSecuritiesReport"), facts)
     cover = products.with_cover(keys.select("docId", "seqNumber"), facts)
     assert holders == _rows(products.major_shareholders(facts, cover))
-    officers = read_bucketed(spark, os.path.join(state, "Officer"), schemas.OFFICERS)
+    officers = read_latest(spark, os.path.join(state, "Officer"), *schemas.PRODUCTS["Officer"])
     assert _rows(officers) == _rows(products.officers(facts, cover))
     bb_keys = products.filings_with_facts(jobs.document_keys(spark, sf001, "BuybackStatusReport"), facts)
-    buybacks = read_bucketed(spark, os.path.join(state, "BuybackStatusReport"), schemas.BUYBACK_STATUS)
+    buybacks = read_latest(spark, os.path.join(state, "BuybackStatusReport"), *schemas.PRODUCTS["BuybackStatusReport"])
     assert _rows(buybacks) == _rows(products.buyback_status(facts, bb_keys))
