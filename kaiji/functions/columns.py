@@ -1,7 +1,10 @@
 """Column-level cleaning of raw XBRL fact values.
 
-Every helper returns a native Spark ``Column`` so that cleaning stays inside
-whole-stage code generation; nothing here runs Python per row.
+Each rule exists twice: as a helper returning a native Spark ``Column`` (for
+custom products and interactive use) and as a builder returning the same rule
+as SQL expression text (``*_sql``), which the extractors use to build each
+aggregate in one call.  Either way cleaning stays inside whole-stage code
+generation; nothing here runs Python per row.
 """
 
 from __future__ import annotations
