@@ -191,3 +191,15 @@ def test_tender_offer_terms_for_both_ordinances(spark):
     assert (got["T1"]["offererName"], got["T1"]["targetName"], got["T1"]["targetSecCode"]) == ("買付者", "対象会社", None)
     assert got["T1"]["offerPrice"] == Decimal("1234.50") and got["T1"]["dateFile"] == dt.date(2025, 1, 2)
     assert (got["T2"]["targetName"], got["T2"]["targetSecCode"], got["T2"]["offerPrice"]) == ("自社", "10010", None)
+
+
+def test_large_holding_first_fact_per_context_then_next_context(spark):
+    lvh = "jplvh_cor:"
+    facts = _facts(spark, [
+        ("D1", 0, lvh + "TotalNumberOfStocksEtcHeld", "FilingDateInstant_FilerLargeVolumeHolder1Member", None, "－"),
+        ("D1", 1, lvh + "TotalNumberOfStocksEtcHeld", "FilingDateInstant_FilerLargeVolumeHolder1Member", None, "7"),
+        ("D1", 2, lvh + "TotalNumberOfStocksEtcHeld", "FilingDateInstant_JointHolder1Member", None, "9"),
+    ])
+    keys = spark.createDataFrame([("D1", 1)], "docId string, seqNumber int")
+    got = products.large_holdings(facts, keys).collect()
+    assert [(r["member"], r["totalSharesHeld"]) for r in got] == [(1, Decimal("9"))]
