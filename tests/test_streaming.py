@@ -115,3 +115,18 @@ def test_incremental_extraction_of_several_products(spark, sf001, scratch):
     bb_keys = products.filings_with_facts(jobs.document_keys(spark, sf001, "BuybackStatusReport"), facts)
     buybacks = read_latest(spark, os.path.join(state, "BuybackStatusReport"), *schemas.PRODUCTS["BuybackStatusReport"])
     assert _rows(buybacks) == _rows(products.buyback_status(facts, bb_keys))
+
+
+def test_extraction_from_stored_facts_equals_single_products(spark, sf001, scratch):
+    from kaiji.plans import extraction
+    from kaiji.sources import tables as T
+    from kaiji.sources.store import ProductStore
+
+    counts = {r["product"]: r["rows"] for r in extraction.extract_from_facts(spark, sf001, store_root=scratch).collect()}
+    store = ProductStore(spark, scratch)
+    assert _rows(store.read("MajorShareholders")) == _rows(jobs.major_shareholders(spark, sf001))
+    assert _rows(store.read("VotingRights")) == _rows(jobs.voting_rights(spark, sf001))
+    assert _rows(store.read("BuybackStatusReport")) == _rows(jobs.buyback_status(spark, sf001))
+    assert _rows(store.read("LargeVolumeHoldingReport")) == _rows(jobs.large_holdings(spark, sf001))
+    assert counts["Officer"] == jobs.officers(spark, sf001).count()
+    assert T.read_table(spark, sf001, T.FACTS).count() > 0
