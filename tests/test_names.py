@@ -22,6 +22,8 @@ CASES = [
     ("若葉相互会社", "若葉相互会社"),
     ("ヱビス條件", "エビス条件"),
     ("A&#38;B", "a&b"),
+    ("NORTH FUND（常任代理人 若葉信託銀行株式会社）", ""),
+    ("SOUTH FUND（常任代理人 ：　株式会社青空証券）", "青空証券"),
 ]
 
 
