@@ -454,8 +454,11 @@ def sample_export(spark: SparkSession, folder: str, product: str = SAMPLE_PRODUC
     """Write ``sample_dataset`` as CSV with a header into ``<out>/<product>_dataset_<n>docs`` and read it back."""
     out = f"{out_root or fresh_dir(spark, 'samples')}/{product}_dataset_{n}docs"
     sample = sample_dataset(spark, folder, product, n)
-    sample.withColumn("otherColumns", F.to_json("otherColumns")).write.option("header", True).csv(out)
-    return spark.read.option("header", True).csv(out)
+    # Values are written exactly: no trimming of surrounding white space, and
+    # text blocks with line breaks stay quoted.
+    csv_options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    sample.withColumn("otherColumns", F.to_json("otherColumns")).write.options(**csv_options).csv(out)
+    return spark.read.options(multiLine=True, **csv_options).csv(out)
 
 
 def matched_sample(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

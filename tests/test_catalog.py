@@ -1,6 +1,7 @@
 """Catalog jobs without a SQL statement: amendment chains, listings, streams."""
 
 import datetime as dt
+import os
 
 from kaiji.operators import catalog
 
@@ -102,3 +103,47 @@ def test_amendment_roots_on_the_catalog_equal_walking_chains(spark, data_dir):
         parent = {d: (p if p in ids else None) for d, (_, p) in newest.items()}
         got = {r["docID"]: (r["rootDocID"], r["depth"]) for r in jobs.amendment_roots(spark, folder).collect()}
         assert got == _brute_roots(parent), name
+
+
+def test_custom_product_example_equals_python(spark, sf001, scratch):
+    """The example product through the extension point equals a plain computation over the tables."""
+    from kaiji.plans import extraction
+    from kaiji.sources import tables as T
+
+    filings = T.read_table(spark, sf001, T.CATALOG).collect()
+    forms = {(r["ordinanceCode"], r["formCode"]) for r in T.read_table(spark, sf001, T.FORM_MASTER).collect()}
+    listing_day = {}
+    for r in filings:
+        pair = (r["ordinanceCode"], r["formCode"])
+        if r["csvFlag"] and pair in forms and pair in {("010", "030000"), ("010", "030001")}:
+            key = (r["docID"], r["seqNumber"])
+            listing_day[key] = max(listing_day.get(key, r["dateFile"]), r["dateFile"])
+    first = {}
+    for r in T.read_table(spark, sf001, T.FACTS).filter("element = 'jpcrp_cor:NumberOfEmployees'").collect():
+        if r["context"] == "CurrentYearInstant" and (r["docId"] not in first or r["ordinal"] < first[r["docId"]][0]):
+            first[r["docId"]] = (r["ordinal"], r["value"])
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+
+    expected = set()
+    for (doc, seq), day in listing_day.items():
+        value = first.get(doc, (None, None))[1]
+        text = None if value is None else value.replace(",", "")
+        if text is not None and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", text):
+            expected.add((doc, seq, int(Decimal(text).quantize(Decimal(1), rounding=ROUND_HALF_UP)), day))
+    got = {tuple(r) for r in extraction.employee_count_product(spark, sf001, scratch).collect()}
+    assert got == expected and got
+
+
+def test_sample_export_round_trip(spark, sf001, scratch):
+    from kaiji.plans import jobs
+
+    sample = jobs.sample_dataset(spark, sf001)
+    exported = jobs.sample_export(spark, sf001, out_root=scratch)
+    as_text = sample.selectExpr(*[f"CAST({c} AS STRING) AS {c}" if c != "otherColumns" else "to_json(otherColumns) AS otherColumns"
+                                  for c in sample.columns])
+    def key(r):
+        return tuple("" if v is None else v for v in r)
+
+    assert sorted(map(tuple, exported.collect()), key=key) == sorted(map(tuple, as_text.collect()), key=key)
+    assert os.path.isdir(os.path.join(scratch, "MajorShareholders_dataset_100docs"))

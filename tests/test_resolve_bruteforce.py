@@ -143,3 +143,11 @@ def test_cross_shareholdings_equal_python(spark, data_dir, folder_name):
     }
     got = {tuple(r) for r in jobs.cross_shareholdings(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_name_master_equals_python(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    filings = [tuple(r) for r in T.read_table(spark, folder, T.CATALOG).select("filerName", "edinetCode", "secCode").collect()]
+    got = {r["normalizedName"]: (r["edinetCode"], r["secCode"]) for r in jobs.name_master(spark, folder).collect()}
+    assert got == _master(filings)
