@@ -142,6 +142,7 @@ def test_sample_export_round_trip(spark, sf001, scratch):
     exported = jobs.sample_export(spark, sf001, out_root=scratch)
     as_text = sample.selectExpr(*[f"CAST({c} AS STRING) AS {c}" if c != "otherColumns" else "to_json(otherColumns) AS otherColumns"
                                   for c in sample.columns])
+
     def key(r):
         return tuple("" if v is None else v for v in r)
 
