@@ -1,0 +1,38 @@
+"""Connected components of a large set of links, without gathering them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kaiji.llm.common import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``links(a, b)``; the root is the component's smallest node.
+
+    Alternates the two star operations of Kiveris et al., "Connected
+    Components in MapReduce and Beyond": hang every larger neighbour, then
+    every smaller one, under the smallest neighbour.  Each round is grouped
+    minima (summed up before the shuffle) and joins that Spark can split, and
+    is written to the shared folder, so no task holds one component.  The
+    rounds end when every node hangs directly under its root.
+    """
+    edges = stored(
+        links.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links"
+    )
+    before = None
+    while (now := _state(edges)) != before:
+        before = now
+        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        low = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low"))
+        large = both.join(low, "node").filter("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
+        low = large.groupBy("node").agg(F.min("root").alias("low"))
+        small = large.join(low, "node").filter("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
+        edges = stored(small.unionByName(low.withColumnRenamed("low", "root")).distinct(), "links")
+    return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
+
+
+def _state(edges: DataFrame) -> tuple:
+    """A fingerprint of the set of links, to see when it stops changing."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
