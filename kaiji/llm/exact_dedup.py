@@ -16,6 +16,7 @@ null id ranks below every other id; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,15 +29,22 @@ from kaiji.session import ship_by_value
 
 ship_by_value(__name__)
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLOCK = 1 << 16
 BITS_PER_ROW = 16
 MAX_FILTER_BYTES = 256 << 20
 
 
-def text_digest(text: Column) -> Column:
-    """SHA-256 of the text with A-Z lower-cased, in hex; equal texts have equal digests."""
-    return F.sha2(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), 256)
+def text_digest(text: str) -> Column:
+    """SHA-256 of a text column with A-Z lower-cased, in hex; equal texts have equal digests."""
+
+    @F.pandas_udf("string")
+    def digest(texts):
+        import pandas as pd
+
+        # Lower-casing bytes touches A-Z only.
+        return pd.Series([hashlib.sha256((text or "").encode().lower()).hexdigest() for text in texts], dtype=object)
+
+    return digest(text)
 
 
 def positions(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -112,7 +120,7 @@ def copy_decisions(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) ->
     Of equal texts the row with the largest ``doc_id`` stays.  Only digests are
     stored and shuffled, never texts.
     """
-    keys = stored(docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256")), "text-digests")
+    keys = stored(docs.select("doc_id", text_digest("text").alias("text_sha256")), "text-digests")
     # Numbered after they are stored, so a repeated id still has one winner.
     keys = keys.select("*", F.monotonically_increasing_id().alias("row"), F.xxhash64("text_sha256").alias("hash"))
     found = repeat_filter(keys.select("hash"), keys.count(), max_filter_bytes)
@@ -134,7 +142,7 @@ def drop_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
     A unique text never leaves its partition.
     """
     digest, hashed = free_name(docs, "text_digest"), free_name(docs, "text_hash")
-    keyed = docs.withColumn(digest, text_digest(F.col("text"))).withColumn(hashed, F.xxhash64(digest))
+    keyed = docs.withColumn(digest, text_digest("text")).withColumn(hashed, F.xxhash64(digest))
     hashes = stored(keyed.select(hashed), "text-hashes")
     found = repeat_filter(hashes, hashes.count(), max_filter_bytes)
     repeated = maybe_repeated(keyed, hashed, found)

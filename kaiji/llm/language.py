@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kaiji.llm.common import free_name, slices, utf8
+from kaiji.llm.common import free_name, slices, stored, utf8
 from kaiji.session import ship_by_value
 
 ship_by_value(__name__)
@@ -139,7 +139,10 @@ def identify(docs: DataFrame, declared: Column, host: Column, max_languages: int
     if not languages:
         return docs.select(*out, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), (F.length(F.trim("text")) > 0).alias("accepted"))
     names = {name: free_name(docs, name) for name in ("scores", "prior", "known_host", "stated", "posterior")}
-    priors = host_priors(evidence, languages).select(F.col("host").alias(names["known_host"]), F.col("prior").alias(names["prior"]))
+    # Stored first: Spark then knows the table's size, and leaves the texts in place if it can be broadcast.
+    priors = stored(host_priors(evidence, languages), "host-priors").select(
+        F.col("host").alias(names["known_host"]), F.col("prior").alias(names["prior"])
+    )
     scored = text_scores(docs.withColumn(names["stated"], declared), text_model(evidence, languages), names["scores"])
     scored = scored.join(priors, host == F.col(names["known_host"]), "left")
     stated, scores, prior = (F.col(names[name]) for name in ("stated", "scores", "prior"))

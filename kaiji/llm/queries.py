@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kaiji.llm import bpe, decontamination, exact_dedup, language, simhash, token_files, web_archive
+from kaiji.llm import bpe, decontamination, exact_dedup, language, repeated_passages as passages, simhash, surrogates, token_files, web_archive
 from kaiji.llm.common import documents
 from kaiji.session import fresh_dir
 
@@ -83,3 +83,18 @@ def token_positions(spark: SparkSession, folder: str) -> DataFrame:
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     return token_files.token_table(documents(spark, folder), tokenizer, end_id=2)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document has: counts and a digest of the rest."""
+    found = passages.remove_repeats(documents(spark, folder), window=50)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["to"] - span["from"])
+    return found.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: bytes = b"corpus release key") -> DataFrame:
+    """Every document's text with personal data replaced by surrogates, and what was replaced.
+
+    Pass a secret ``key`` of your own when the result leaves the house.
+    """
+    return surrogates.replace_personal_data(documents(spark, folder).select("doc_id", "text"), key)
