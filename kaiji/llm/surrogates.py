@@ -70,7 +70,7 @@ PATTERNS = {
     "email": r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "card": r"(?<![\w.,+-])\d(?:[ -]?\d){12,18}(?![\d-]*\w)",
+    "card": r"(?<![\w.,+-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-]*\w)",
     "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\d-]*\w)|(?<![\w.])\+\d{8,14}(?!\w)",
     "person": rf"\b(?:(?:{TITLES})\.? {CAPITAL_WORD}(?: {CAPITAL_WORD})?|(?:{NAMES}) {CAPITAL_WORD})",
 }
