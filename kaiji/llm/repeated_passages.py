@@ -110,14 +110,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     found = stored(docs.filter("doc_id is not null").mapInArrow(find, ", ".join(f"{n} {t}" for n, t in PIECE)), "text-pieces")
     # Anchors that several documents have; contested if their pieces differ.
-    anchors = (
+    # Stored, so that Spark can split a hot anchor's pieces in the join.
+    anchors = stored(
         found.groupBy("anchor")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("content") < F.max("content")).alias("contested"))
         .filter("low < high")
-        .select("anchor", "contested")
+        .select("anchor", "contested"),
+        "shared-anchors",
     )
     shared = stored(found.join(anchors, "anchor"), "shared-pieces")
-    firsts = shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"))
+    firsts = stored(shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("first")), "first-pieces")
     known = stored(shared.join(firsts, ["anchor", "content"]).select("doc_id", "copy", "start", "windows", "contested", "first"), "known-pieces")
     factors = known.filter("first < doc_id").select("doc_id", "copy", F.col("start").alias("from"), (F.col("start") + F.col("windows") - 1 + window).alias("to"))
     edges = _boundary_windows(docs, known.filter("first = doc_id and contested"), window)
