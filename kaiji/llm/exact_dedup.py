@@ -130,6 +130,8 @@ def copy_decisions(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) ->
     )
     several = keys.filter("repeated").select("doc_id", "row", "text_sha256")
     groups = several.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    # Stored, so that Spark can split a large group's rows in the join.
+    groups = stored(groups, "text-groups")
     decided = several.join(groups, "text_sha256").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256"
     )
