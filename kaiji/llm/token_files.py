@@ -17,6 +17,7 @@ order among themselves; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import zlib
@@ -39,7 +40,8 @@ HEAD = "<8sQQQqQ"
 SEQUENCE = "<QQQ"
 SELECT_EVERY = 64
 SHARD_IDS = 8_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
+WORDS_AT_ONCE = 2_000
 LONG_WORD = 200
 
 # White space that a cut before a single space could tear apart.
@@ -139,27 +141,28 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str) -> None:
+        # Spark's tasks already use every core; more threads only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+    def whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(own.ids, self.type).tobytes() for own in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        if SPACES.search(text):
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        if new := [word for word in set(rest) if word not in self.known]:
-            if max(map(len, new)) > LONG_WORD:
-                return self.whole(text)
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(rest))
-            coded = self.tokenizer.encode_batch_fast([f" {word}" for word in new], add_special_tokens=False)
-            self.known.update((word, np.array(own.ids, self.type).tobytes()) for word, own in zip(new, coded))
-        return self.whole(first) + b"".join(map(self.known.__getitem__, rest))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [None if SPACES.search(text) else text.split(" ") for text in texts]
+        # A text with very long words gains nothing and would fill the memory.
+        split = [words if words and len(max(words, key=len)) <= LONG_WORD else None for words in split]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = list({word for words in split if words for word in words[1:]} - self.known.keys())
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start : start + WORDS_AT_ONCE]
+            self.known.update(zip(part, self.whole([f" {word}" for word in part])))
+        firsts = iter(self.whole([text if words is None else words[0] for text, words in zip(texts, split)]))
+        return [next(firsts) + b"".join(map(self.known.__getitem__, words[1:] if words else ())) for words in split]
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
@@ -179,9 +182,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
             return pa.RecordBatch.from_arrays([pa.array([write_shard(doc_ids, ids)], pa.binary())], names=["shard"])
 
         for batch in slices(batches):
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            coded = coder.encode([text or "" for text in batch.column(1).to_pylist()])
+            for doc_id, own in zip(batch.column(0).to_pylist(), coded):
                 doc_ids.append(doc_id)
-                ids.append(np.r_[np.frombuffer(coder.encode(text or ""), coder.type), end])
+                ids.append(np.r_[np.frombuffer(own, coder.type), end])
                 size += len(ids[-1])
                 if size >= SHARD_IDS:
                     yield shard()
