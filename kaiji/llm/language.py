@@ -95,7 +95,7 @@ def text_scores(docs: DataFrame, model: TextModel, name: str) -> DataFrame:
         weights, found = shared.value, []
         for text in texts:
             cells = trigrams((text or "").encode())
-            found.append(weights[cells].sum(axis=0) if len(cells) > MIN_LETTERS else None)
+            found.append(weights[cells].sum(axis=0) if len(cells) >= MIN_LETTERS else None)
         return pd.Series(found, dtype=object)
 
     return docs.withColumn(name, score("text"))
@@ -158,7 +158,7 @@ def identify(docs: DataFrame, declared: Column, host: Column, max_languages: int
     probability = 1 / F.aggregate(posterior, F.lit(0.0), lambda a, b: a + F.exp(b - best))
     return (
         scored.withColumn(names["posterior"], F.when(F.coalesce(evident, F.lit(False)), total))
-        .select(*out, F.element_at(order, F.array_position(posterior, best).cast("int")).alias("language"), probability.alias("probability"))
+        .select(*out, F.when(posterior.isNotNull(), F.element_at(order, F.array_position(posterior, best).cast("int"))).alias("language"), probability.alias("probability"))
         .withColumn("accepted", F.coalesce(F.col("probability") >= MIN_PROBABILITY, F.lit(False)))
     )
 

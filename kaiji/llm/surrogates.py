@@ -64,7 +64,7 @@ GIVEN_NAMES = [
 
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Signor|Signora|г-н|г-жа"
 CAPITAL_WORD = r"[^\W\d_a-zа-яα-ωß-ÿ][^\W\d_]*(?:[-'’][^\W\d_]+)*"
-NAMES = "|".join(name.capitalize() for names in GIVEN_NAMES for name in names)
+NAMES = "|".join(form for names in GIVEN_NAMES for name in names for form in (name.capitalize(), name.upper()))
 
 PATTERNS = {
     "email": r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+",
