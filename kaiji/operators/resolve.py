@@ -148,30 +148,46 @@ def _tokens(df: DataFrame, key: str) -> DataFrame:
     return df.select(key, F.explode(counted).alias("token")).filter(~F.col("token").startswith("\u0000"))
 
 
-def _prefixes(tokens: DataFrame, freq: DataFrame, key: str, cutoff: int) -> DataFrame:
-    """The rarest ``len - ceil(c*len/(200-c)) + 1`` tokens of each key (prefix filtering)."""
+def _join_keys(tokens: DataFrame, freq: DataFrame, key: str, cutoff: int) -> DataFrame:
+    """Pairs of rare tokens of each key, at least one of which every similar key has too.
+
+    Keys that must share ``need`` tokens share two of the rarest
+    ``len - need + 2`` of each side (prefix filtering), so they meet on a pair;
+    a pair is far rarer than its tokens.  Very short keys may share just one
+    token and meet on one of the rarest ``len - need + 1`` as well.
+    """
     ranked = tokens.join(freq, "token")
     order = Window.partitionBy(key).orderBy("freq", "token")
     size = Window.partitionBy(key)
     with_rank = ranked.withColumn("rk", F.row_number().over(order)).withColumn("len", F.count(F.lit(1)).over(size))
     need = F.expr(f"cast(ceil({cutoff} * len / (200 - {cutoff})) as int)")
-    return with_rank.filter(F.col("rk") <= F.col("len") - need + 1).select(key, "token")
+    rare = with_rank.filter(F.col("rk") <= F.col("len") - need + 2)
+    short = F.col("len") <= F.lit(((200 - cutoff) / cutoff) ** 2)
+    grouped = rare.groupBy(key).agg(
+        F.array_sort(F.collect_list("token")).alias("rare"),
+        F.collect_list(F.when(short & (F.col("rk") <= F.col("len") - need + 1), F.col("token"))).alias("single"),
+    )
+    pairs = F.flatten(F.transform("rare", lambda a, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda b: F.concat_ws("\u0001", a, b))))
+    return grouped.select(key, F.explode(F.concat(pairs, "single")).alias("token"))
 
 
 @F.pandas_udf(T.IntegerType())
 def _lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Length of the longest common subsequence of each pair (one DP row at a time)."""
+    """Length of the longest common subsequence of each pair.
+
+    Bit-parallel: a whole row of the comparison is one number, whose zeros mark
+    where the subsequence grows.
+    """
 
     def lcs(x: str, y: str) -> int:
-        if len(x) < len(y):
-            x, y = y, x
-        prev = [0] * (len(y) + 1)
-        for cx in x:
-            cur = [0]
-            for j, cy in enumerate(y, 1):
-                cur.append(prev[j - 1] + 1 if cx == cy else max(prev[j], cur[j - 1]))
-            prev = cur
-        return prev[-1]
+        places: dict[str, int] = {}
+        for i, char in enumerate(x):
+            places[char] = places.get(char, 0) | 1 << i
+        full = row = (1 << len(x)) - 1
+        for char in y:
+            common = row & places.get(char, 0)
+            row = (row + common | row - common) & full
+        return len(x) - row.bit_count()
 
     return pd.Series([lcs(x, y) for x, y in zip(a, b)], dtype="int32")
 
@@ -181,22 +197,20 @@ def fuzzy_candidates(keys: DataFrame, master: DataFrame, cutoff: int = DEFAULT_C
 
     The score is ``200 * LCS / (len(a) + len(b))`` (indel similarity).  A pair
     at or above cutoff ``c`` shares at least ``ceil(c*len/(200-c))`` character
-    tokens with each side, so it must share a token among the rarest
-    ``len - that + 1`` of each side: candidates come from an equi-join on
-    those tokens, never from all pairs.
+    tokens with each side, so it must share two of its rarest ones: candidates
+    come from an equi-join on pairs of rare tokens, never from all pairs.
     """
     ktok = _tokens(keys.select("lookupKey").distinct(), "lookupKey")
     mtok = _tokens(master.select("normalizedName").distinct(), "normalizedName")
     freq = ktok.select("token").unionAll(mtok.select("token")).groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    kpre = _prefixes(ktok, freq, "lookupKey", cutoff)
-    mpre = _prefixes(mtok, freq, "normalizedName", cutoff)
-    pairs = kpre.join(mpre, "token").select("lookupKey", "normalizedName").distinct()
+    kpre = _join_keys(ktok, freq, "lookupKey", cutoff)
+    mpre = _join_keys(mtok, freq, "normalizedName", cutoff)
     la, lb = F.length("lookupKey"), F.length("normalizedName")
+    near_lengths = (200 - cutoff) * F.least(la, lb) >= cutoff * F.greatest(la, lb)
+    pairs = kpre.join(mpre, "token").filter(near_lengths).select("lookupKey", "normalizedName").distinct()
     bound = F.floor((100 - cutoff) * (la + lb) / 100).cast("int")
-    pruned = pairs.filter(
-        ((200 - cutoff) * F.least(la, lb) >= cutoff * F.greatest(la, lb))
-        & (F.expr("levenshtein(lookupKey, normalizedName)") <= bound)
-    )
+    # With a limit the distance is not worked out beyond it; it is -1 there.
+    pruned = pairs.filter(F.call_function("levenshtein", "lookupKey", "normalizedName", bound) >= 0)
     # Marked nondeterministic so the optimizer evaluates the Python score once
     # per pair instead of copying it into a pushed-down filter.
     scored = pruned.withColumn("lcs", _lcs_length.asNondeterministic()("lookupKey", "normalizedName"))

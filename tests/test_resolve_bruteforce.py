@@ -24,15 +24,15 @@ def _lcs(a, b):
 
 def _master(filings):
     best = {}
-    for name, edinet, sec in filings:
-        if edinet is None or name is None:
+    for name, filer, sec in filings:
+        if filer is None or name is None:
             continue
         key = python_key(name)
         if key == "":
             continue
-        rank = (sec is not None, sec or "", _neg(edinet))
+        rank = (sec is not None, sec or "", _neg(filer))
         if key not in best or rank > best[key][0]:
-            best[key] = (rank, edinet, sec)
+            best[key] = (rank, filer, sec)
     return {k: (v[1], v[2]) for k, v in best.items()}
 
 
@@ -52,11 +52,11 @@ def _resolve(name, master, aliases, cutoff=85):
     if len(hits) == 1:
         return master[hits.pop()], "suffix"
     scored = []
-    for cand, (edinet, sec) in master.items():
+    for cand, (filer, sec) in master.items():
         lcs = _lcs(lookup, cand)
         if 200 * lcs >= cutoff * (len(lookup) + len(cand)):
             score = 200 * lcs / (len(lookup) + len(cand))
-            scored.append(((-score, sec is None, _neg(sec or ""), cand), (edinet, sec)))
+            scored.append(((-score, sec is None, _neg(sec or ""), cand), (filer, sec)))
     if scored:
         return min(scored)[1], "fuzzy"
     return None, None
