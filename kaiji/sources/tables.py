@@ -21,6 +21,8 @@ ARCHIVES = "filing_archives"
 MAJOR_HOLDERS = "major_holders"
 STRATEGIC_HOLDINGS = "strategic_holdings"
 ENRICHED_HOLDERS = "enriched_holders"
+# Bytes of landed files in one streaming batch.
+MAX_BATCH = 64 << 30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -59,7 +61,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFram
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema)
+    # A long backlog is worked off in batches of bounded size.
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(folder)
