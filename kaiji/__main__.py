@@ -1,10 +1,11 @@
 """Run one job on a warehouse folder from the command line.
 
-    python -m kaiji <job> <warehouse folder> [--output <path>] [--format parquet|csv|json]
+    python -m kaiji <job> <warehouse folder> [--output <path>] [--format parquet|csv|json] [--store <folder>]
     python -m kaiji --list
 
 With ``--output`` the result is written there (the path must not exist yet);
-without it the first rows are printed.  Under ``spark-submit`` the cluster's
+without it the first rows are printed.  ``--store`` names the folder in which
+products are kept from run to run.  Under ``spark-submit`` the cluster's
 session settings apply; locally a ``local[*]`` session is started.
 """
 
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="warehouse folder holding one Parquet table per name")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--store", help="folder that keeps stored products from run to run")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -58,7 +60,12 @@ def main(argv: list[str] | None = None) -> int:
 
     master = None if SparkSession.getActiveSession() or "--master" in sys.argv else "local[*]"
     spark = build_session(master)
-    result = jobs_by_name[args.job](spark, args.folder)
+    job = jobs_by_name[args.job]
+    takes = inspect.signature(job).parameters
+    kept = next((name for name in ("store_root", "state_root") if name in takes), None)
+    if args.store and not kept:
+        parser.error(f"{args.job} keeps nothing in a store")
+    result = job(spark, args.folder, **({kept: args.store} if args.store else {}))
     if args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

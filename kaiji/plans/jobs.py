@@ -28,6 +28,7 @@ SAMPLE_SIZE = 100
 ANNUAL_REPORT_PAIRS = [("010", "030000"), ("010", "030001")]
 PROFILED_FORM = "030000"
 TOP_UNMATCHED = 50
+ENRICHED_INVESTMENTS = "EnrichedSpecifiedInvestment"
 HOLDER_KEY = ["docId", "seqNumber", "shareholderId"]
 
 
@@ -217,15 +218,12 @@ def investment_history(spark: SparkSession, folder: str, code: str | None = None
 
 def officer_history(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
     """One company's directors and auditors across its annual reports, newest first (default: the most rows)."""
-    facts, cov = _annual(spark, folder)
-    return reports.officer_history(products.officers(facts, cov), code)
+    return reports.officer_history(officers(spark, folder), code)
 
 
 def buyback_history(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
     """One company's treasury-share buyback reports, newest first (default: the company with the most reports)."""
-    facts = _read(spark, folder, T.FACTS)
-    keys = products.filings_with_facts(document_keys(spark, folder, "BuybackStatusReport"), facts)
-    return reports.buyback_history(products.buyback_status(facts, keys), code)
+    return reports.buyback_history(buyback_status(spark, folder), code)
 
 
 # ---------------------------------------------------------------------------
@@ -295,10 +293,17 @@ def enrich_table(
     return resolve.enrich(rows, name_column, distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
 
 
-def enrich_specified_investments(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored strategic holdings with the filer codes of the securities held."""
+def enrich_specified_investments(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Stored strategic holdings with the filer codes of the securities held.
+
+    The result is kept in the store; a later run resolves only the holdings
+    that it lacks.
+    """
     _, key = schemas.PRODUCTS["SpecifiedInvestment"]
-    return enrich_table(spark, folder, T.STRATEGIC_HOLDINGS, "NameOfSecurities", list(key))
+    store = _store(spark, store_root)
+    rows = resolve.pending(_read(spark, folder, T.STRATEGIC_HOLDINGS), store.read(ENRICHED_INVESTMENTS), list(key))
+    found = resolve.enrich(rows, "NameOfSecurities", distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
+    return store.append(ENRICHED_INVESTMENTS, found)
 
 
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,13 +431,15 @@ def catalog_rewind(spark: SparkSession, folder: str, day=None, store_root: str |
 
 
 def catalog_append(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """The stored catalog with the rows flattened from the listing fetches appended."""
+    """The stored catalog with the fetched listings it lacks appended; only those are written."""
     from kaiji.sources import listings
 
     store = _store(spark, store_root)
     if store.read(CATALOG_TABLE) is None:
         store.replace(CATALOG_TABLE, _read(spark, folder, T.CATALOG))
-    return store.append(CATALOG_TABLE, listings.listing_ingest(_read(spark, folder, T.LISTINGS)))
+    key = ["dateFile", "seqNumber", "docID"]
+    known = store.read(CATALOG_TABLE).select(*key)
+    return store.append(CATALOG_TABLE, listings.listing_ingest(_read(spark, folder, T.LISTINGS)).join(known, key, "left_anti"))
 
 
 def sample_dataset(spark: SparkSession, folder: str, product: str = SAMPLE_PRODUCT, n: int = SAMPLE_SIZE) -> DataFrame:

@@ -1,12 +1,12 @@
 """Storage of product tables that never deletes or overwrites a file.
 
-Batch jobs keep each table as immutable Parquet versions: an upsert writes a
-complete new version next to the old ones, never over the path being read,
-so a failed or repeated write leaves the last good version intact.  Streaming
-jobs keep append-only tables instead: every micro-batch appends only its own
-rows, tagged with the batch id, and readers take the latest row per key.
-Atomic replacement and compaction are left to the table format of the user's
-platform.
+A stored table is a row of immutable Parquet versions.  A version is either the
+whole table or only the rows of one upsert or append; reading takes the newest
+whole version and the rows added since, and of an upserted key the rows of the
+newest version that has it (merge on read).  So a run writes only its own rows,
+and a failed or repeated write leaves what was stored intact.  Streaming jobs
+keep append-only tables in the same way, tagged with the batch id.  Compaction
+is left to ``replace`` or to the table format of the user's platform.
 """
 
 from __future__ import annotations
@@ -14,20 +14,26 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kaiji.operators.upsert import keyed_upsert
+# v<number>, "-add" if it holds only a run's own rows, their key columns, the attempt.
+_VERSION = re.compile(r"^v(\d{8})(-add)?((?:\.\w+)*)-[0-9a-f]+$")
+# Written when the rows are complete and their keys known to be unique.
+_CHECKED = "_CHECKED"
 
-_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 
+class Version(NamedTuple):
+    path: str
+    added: bool
+    keys: tuple[str, ...]
 
-class ProductStore:
-    """Versioned product tables under ``root`` (``<root>/<table>/v00000001-<attempt>``, …).
 
-    Every write goes to a folder of its own; nothing is ever deleted or
-    overwritten.  A version counts once its ``_SUCCESS`` marker exists.
-    """
+class ProductStore:
+    """Versioned product tables under ``root`` (``<root>/<table>/v00000001-<attempt>``, …)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -38,63 +44,72 @@ class ProductStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _complete(self, table: str) -> dict[int, str]:
+    def _complete(self, table: str) -> dict[int, Version]:
         path, fs = self._fs(f"{self.root}/{table}")
         if not fs.exists(path):
             return {}
-        found: dict[int, str] = {}
+        found: dict[int, Version] = {}
         for status in fs.listStatus(path):
             m = _VERSION.match(status.getPath().getName())
             where = status.getPath().toString()
-            if m and fs.exists(self._fs(f"{where}/_SUCCESS")[0]):
-                found.setdefault(int(m.group(1)), where)
+            if m and fs.exists(self._fs(f"{where}/{_CHECKED}")[0]):
+                found.setdefault(int(m[1]), Version(where, bool(m[2]), tuple(m[3].split(".")[1:])))
         return found
 
     def versions(self, table: str) -> list[int]:
         return sorted(self._complete(table))
 
-    def path(self, table: str, version: int) -> str:
-        return self._complete(table)[version]
-
-    def read(self, table: str) -> DataFrame | None:
-        """The newest complete version, or None when the table has none."""
-        found = self.versions(table)
-        return self.spark.read.parquet(self.path(table, found[-1])) if found else None
+    def read(self, table: str, upto: int | None = None) -> DataFrame | None:
+        """The table as of version ``upto`` (default: the newest), or None when it has none."""
+        complete = self._complete(table)
+        numbers = [n for n in sorted(complete) if upto is None or n <= upto]
+        if not numbers:
+            return None
+        start = max((n for n in numbers if not complete[n].added), default=numbers[0])
+        parts = [(n, complete[n]) for n in numbers if n >= start]
+        if len(parts) == 1:
+            return self.spark.read.parquet(parts[0][1].path)
+        rows = reduce(
+            lambda a, b: a.unionByName(b, allowMissingColumns=True),
+            [self.spark.read.parquet(version.path).withColumn("__version", F.lit(n)) for n, version in parts],
+        )
+        keys = parts[-1][1].keys
+        if keys:
+            newest = rows.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.max("__version").alias("__newest"))
+            same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+            rows = rows.join(newest, same & (F.col("__version") == F.col("__newest")), "left_semi")
+        return rows.drop("__version")
+
+    def _write(self, table: str, rows: DataFrame, version: int | None, added: bool, keys: Sequence[str] = ()) -> DataFrame:
+        complete = self._complete(table)
+        target = version if version is not None else max(complete, default=0) + 1
+        if target not in complete:
+            kind = "-add" + "".join(f".{key}" for key in keys) if added else ""
+            out = f"{self.root}/{table}/v{target:08d}{kind}-{uuid.uuid4().hex[:12]}"
+            rows.write.parquet(out)
+            if keys and not self.spark.read.parquet(out).groupBy(*keys).count().filter("count > 1").isEmpty():
+                raise ValueError(f"duplicate key {tuple(keys)} in the rows for {table}")
+            marker, fs = self._fs(f"{out}/{_CHECKED}")
+            fs.create(marker).close()
+        return self.read(table, target)
 
     def upsert(self, table: str, batch: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
-        """Write ``stored ⊕ batch`` (keyed upsert) as a new version and return it, read back.
+        """Add ``batch``, whose rows replace stored ones with the same key, and return the table.
 
-        ``version`` pins the version number: a retried micro-batch whose
-        version is already complete returns it instead of writing again.
+        Fails if a key occurs twice in the batch.  ``version`` pins the version
+        number: a retried micro-batch whose version is already complete returns
+        it instead of writing again.
         """
-        complete = self._complete(table)
-        if version is not None and version in complete:
-            return self.spark.read.parquet(complete[version])
-        found = sorted(complete)
-        base = [v for v in found if version is None or v < version]
-        stored = self.spark.read.parquet(complete[base[-1]]) if base else None
-        target = version if version is not None else (found[-1] + 1 if found else 1)
-        out = f"{self.root}/{table}/v{target:08d}-{uuid.uuid4().hex[:12]}"
-        keyed_upsert(stored, batch, keys).write.parquet(out)
-        return self.spark.read.parquet(out)
+        return self._write(table, batch, version, True, keys if set(keys) <= set(batch.columns) else ())
 
     def replace(self, table: str, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``rows`` as the whole next version (or the pinned one, unless it is complete)."""
-        complete = self._complete(table)
-        if version is not None and version in complete:
-            return self.spark.read.parquet(complete[version])
-        target = version if version is not None else (max(complete) + 1 if complete else 1)
-        out = f"{self.root}/{table}/v{target:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(out)
-        return self.spark.read.parquet(out)
+        return self._write(table, rows, version, False)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write the newest version plus ``rows`` as the next version (an empty batch changes nothing)."""
+        """Add ``rows`` to the table (an empty batch changes nothing)."""
         current = self.read(table)
-        if current is not None and rows.isEmpty():
-            return current
-        merged = rows if current is None else current.unionByName(rows)
-        return self.replace(table, merged)
+        return current if current is not None and rows.isEmpty() else self._write(table, rows, None, True)
 
 
 BATCH = "batch"
@@ -107,14 +122,11 @@ def append_batch(path: str, rows: DataFrame, batch_id: int) -> None:
     restart appends the same rows under the same id, which ``read_latest``
     collapses, so the table's current state is unchanged.
     """
-    from pyspark.sql import functions as F
-
     rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
 
 
 def read_latest(spark: SparkSession, path: str, schema, keys: Sequence[str]) -> DataFrame:
     """The current state of an append-only table: per key, the row of the latest batch (merge on read)."""
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     keys = list(keys)
