@@ -6,6 +6,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from kaiji.operators import catalog
 from kaiji.plans import jobs
 from kaiji.sources import archives
 from kaiji.sources import tables as T
@@ -115,3 +116,17 @@ def test_histories_show_the_company_with_the_most_rows_newest_first(spark, sf001
     assert len({r[code] for r in history}) == 1 and len(history) == max(counts.values()) == counts[history[0][code]]
     dates = [r[date] for r in history if r[date] is not None]
     assert dates == sorted(dates, reverse=True)
+
+
+def test_unmatched_names_and_repeated_forms(spark, sf0001):
+    rows = jobs.enrich_major_shareholders(spark, sf0001).collect()
+    counts = {}
+    for r in rows:
+        if r.matchedEdinetCode is None and r.MajorShareholderName is not None:
+            counts[r.MajorShareholderName] = counts.get(r.MajorShareholderName, 0) + 1
+    top = [tuple(r) for r in jobs.top_unmatched_names(spark, sf0001, 5).collect()]
+    assert [n for _, n in top] == sorted(counts.values(), reverse=True)[:5]
+    assert all(counts[name] == n for name, n in top)
+    forms = T.read_table(spark, sf0001, T.FORM_MASTER)
+    with pytest.raises(Exception, match="form master key .* repeats"):
+        catalog.load_form_master(forms.unionByName(forms.limit(1))).collect()
