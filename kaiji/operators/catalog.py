@@ -31,6 +31,9 @@ DOCUMENT_TYPES = {
     ],
 }
 
+# Ordinance of tender offers by the issuer itself.
+ISSUER_OFFERS = "050"
+
 # Data products and the document type each is extracted from.
 PRODUCTS = {
     "MajorShareholders": "AnnualSecuritiesReport",

@@ -37,6 +37,7 @@ from kaiji.functions.columns import (
     security_code_sql,
     sql,
 )
+from kaiji.functions.names import normalize_names
 
 CRP = "jpcrp_cor:"
 DEI = "jpdei_cor:"
@@ -509,39 +510,87 @@ def large_holdings(facts: DataFrame, keys: DataFrame) -> DataFrame:
 # Tender-offer attribute -> element name without the taxonomy prefix.
 TENDER_FIELDS = (
     ("dateFile", "FilingDateCoverPage"),
+    ("offeror", "NameOfOfferor"),
     ("targetName", "NameOfTargetCompany"),
+    ("targetCode", "SecurityCodeOfTargetCompany"),
     ("offerPrice", "PurchasePrice"),
+    ("offerPeriodStart", "TenderOfferPeriodStartDate"),
+    ("offerPeriodEnd", "TenderOfferPeriodEndDate"),
+    ("minSharesToBuy", "MinimumNumberOfSharesToBePurchased"),
+    ("maxSharesToBuy", "MaximumNumberOfSharesToBePurchased"),
+    ("tenderedShares", "NumberOfSharesTendered"),
+    ("opinion", "OpinionOnTenderOffer"),
+    ("reasonForOpinion", "ReasonForOpinionTextBlock"),
 )
 
 
 def tender_offer(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """Tender-offer terms of each tender-offer filing in ``keys`` (docId, seqNumber, ordinanceCodeShort).
 
-    The offeror is the filer (its Japanese cover name).  For an issuer's own
-    tender offer (``toi``) the target is the filer itself, so its securities
-    code is the filer's.  Terms the filings do not carry stay null.
+    Where a filing does not name the offeror, it is the filer (its Japanese
+    cover name).  In an issuer's own tender offer (``toi``) the target is the
+    filer itself, so its name and code stand in for missing ones.  The price is
+    that of the shares, not of share options.  Terms the filing does not carry
+    stay null.
     """
     prefixes = ("too", "toi")
     elements = [FILER_NAME, SECURITY_CODE] + [f"jp{p}_cor:{e}" for p in prefixes for _, e in TENDER_FIELDS]
-    aggs = [
-        sql(null_placeholders_sql(first_value_sql(element_is(FILER_NAME)), DASHES_AND_HYPHEN), "offererName"),
-        sql(null_placeholders_sql(first_value_sql(element_is(SECURITY_CODE)), DASHES_AND_HYPHEN), "filerCode"),
-    ]
-    for p in prefixes:
-        for name, e in TENDER_FIELDS:
-            aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(f"jp{p}_cor:{e}")), DASHES_AND_HYPHEN), f"{name}_{p}"))
-    per_filing = facts.filter(F.col("element").isin(elements)).groupBy("docId").agg(*aggs)
 
-    def pick(name: str) -> str:
-        return f"(CASE WHEN ordinanceCodeShort = 'toi' THEN {name}_toi ELSE {name}_too END)"
+    def first(element: str, name: str) -> Column:
+        wanted = f"{element_is(element)} AND NOT contains(context, 'ShareOptions')"
+        return sql(null_placeholders_sql(first_value_sql(wanted), DASHES_AND_HYPHEN), name)
 
-    out = keys.join(per_filing, "docId", "inner").select(
+    aggs = [first(FILER_NAME, "filerName"), first(SECURITY_CODE, "filerCode")]
+    aggs += [first(f"jp{p}_cor:{e}", f"{name}_{p}") for p in prefixes for name, e in TENDER_FIELDS]
+    per_filing = facts.filter(F.col("element").isin(elements)).groupBy("docId").agg(*aggs)
+    own = F.col("ordinanceCodeShort") == "toi"
+    terms = keys.join(per_filing, "docId", "inner").select(
+        "docId", "seqNumber", "filerName", F.when(own, F.col("filerCode")).alias("ownCode"), own.alias("own"),
+        *[F.when(own, F.col(f"{name}_toi")).otherwise(F.col(f"{name}_too")).alias(name) for name, _ in TENDER_FIELDS],
+    )
+    out = terms.select(
         "docId",
         "seqNumber",
-        sql(clean_date_sql(pick("dateFile")), "dateFile"),
-        "offererName",
-        sql(f"coalesce({pick('targetName')}, CASE WHEN ordinanceCodeShort = 'toi' THEN offererName END)", "targetName"),
-        sql(f"CASE WHEN ordinanceCodeShort = 'toi' THEN {security_code_sql('filerCode')} END", "targetSecCode"),
-        sql(clean_number_sql(pick("offerPrice"), "decimal(20,2)"), "offerPrice"),
+        sql("coalesce(offeror, filerName)", "offererName"),
+        sql("coalesce(targetName, CASE WHEN own THEN coalesce(offeror, filerName) END)", "targetName"),
+        sql(security_code_sql("coalesce(targetCode, ownCode)"), "targetSecCode"),
+        sql(clean_number_sql("offerPrice", "decimal(20,2)"), "offerPrice"),
+        *[sql(clean_date_sql(c), c) for c in ("dateFile", "offerPeriodStart", "offerPeriodEnd")],
+        *[sql(clean_number_sql(c), c) for c in ("minSharesToBuy", "maxSharesToBuy", "tenderedShares")],
+        "opinion",
+        "reasonForOpinion",
     )
     return schemas.conform(out, schemas.TENDER_OFFER)
+
+
+def tender_offer_outcomes(terms: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per tender offer, followed from its notification to its result.
+
+    ``terms`` are the rows of ``tender_offer``; ``listed`` gives each filing's
+    ``(docId, seqNumber, listedOn)``.  Filings belong to one offer if they share
+    the target's code and the offeror's match key.  Price, period and limits
+    come from the latest filing with an end date, opinion and tendered shares
+    each from the latest filing that has them.
+    """
+    offer = ["targetSecCode", "offerorKey"]
+    conditions = ["offerPrice", "offerPeriodStart", "offerPeriodEnd", "minSharesToBuy", "maxSharesToBuy"]
+    keyed = normalize_names(terms.select("offererName").filter("offererName is not null").distinct(), "offererName", "offerorKey")
+    rows = terms.join(keyed.filter("offerorKey <> ''"), "offererName").filter("targetSecCode is not null")
+    age = F.struct("listedOn", "docId", "seqNumber")
+
+    def latest(value: Column | str, present: str) -> Column:
+        return F.max_by(value, F.when(F.col(present).isNotNull(), age))
+
+    enough = F.coalesce(F.col("minSharesToBuy") <= F.col("tenderedShares"), F.lit(True))
+    return (
+        rows.join(listed, ["docId", "seqNumber"])
+        .groupBy(*offer)
+        .agg(
+            latest(F.struct(*conditions), "offerPeriodEnd").alias("terms"),
+            latest("opinion", "opinion").alias("opinion"),
+            latest("tenderedShares", "tenderedShares").alias("tenderedShares"),
+            F.count_distinct("docId").alias("filings"),
+        )
+        .select(*offer, "terms.*", "opinion", "tenderedShares", "filings")
+        .select(*offer, *conditions, "opinion", "tenderedShares", F.when(F.col("tenderedShares").isNotNull(), enough).alias("minimumReached"), "filings")
+    )

@@ -93,6 +93,21 @@ def top_unmatched_names(enriched: DataFrame, name_col: str = "MajorShareholderNa
     )
 
 
+def match_accuracy(resolved: DataFrame, disclosed: DataFrame) -> DataFrame:
+    """Per match method, how many disclosed ``(holderName, holderCode)`` pairs it covers and finds.
+
+    ``resolved`` comes from name resolution on ``holderName``.  Names without a
+    match have a row with a null method and no precision.
+    """
+    right = F.count_if(F.col("matchedEdinetCode") == F.col("holderCode"))
+    return (
+        disclosed.join(resolved, "holderName")
+        .groupBy("matchMethod")
+        .agg(F.count(F.lit(1)).alias("cases"), right.alias("correct"))
+        .withColumn("precision", F.when(F.col("matchMethod").isNotNull(), F.col("correct") / F.col("cases")))
+    )
+
+
 def element_profile(facts: DataFrame) -> DataFrame:
     """Per element: facts, filings carrying it, null values and distinct contexts.
 

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kaiji import schemas
-from kaiji.operators import catalog, products, reports, resolve
+from kaiji.operators import catalog, ownership, products, reports, resolve
 from kaiji.session import fresh_dir, work_dir
 from kaiji.sources import archives
 from kaiji.sources import tables as T
-from kaiji.sources.store import ProductStore
+from kaiji.sources.store import ProductStore, stored
 
 # Defaults of the review jobs.
 LOOKBACK_END = dt.date(2025, 12, 31)
@@ -28,6 +28,7 @@ SAMPLE_SIZE = 100
 ANNUAL_REPORT_PAIRS = [("010", "030000"), ("010", "030001")]
 PROFILED_FORM = "030000"
 TOP_UNMATCHED = 50
+CAUGHT_UP = dt.date(2024, 7, 1)
 ENRICHED_INVESTMENTS = "EnrichedSpecifiedInvestment"
 HOLDER_KEY = ["docId", "seqNumber", "shareholderId"]
 
@@ -184,9 +185,7 @@ def buyback_status(spark: SparkSession, folder: str, store_root: str | None = No
 
 def large_holdings(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Holders of every large-shareholding report, upserted into the product store."""
-    facts = _read(spark, folder, T.FACTS)
-    keys = document_keys(spark, folder, "LargeVolumeHoldingReport").select("docId", "seqNumber")
-    return _stored(spark, "LargeVolumeHoldingReport", products.large_holdings(facts, keys), store_root)
+    return _stored(spark, "LargeVolumeHoldingReport", _large_holdings(spark, folder), store_root)
 
 
 def tender_offer(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -293,19 +292,34 @@ def enrich_table(
     return resolve.enrich(rows, name_column, distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
 
 
-def enrich_specified_investments(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+def enrich_specified_investments(spark: SparkSession, folder: str, store_root: str | None = None, before=None) -> DataFrame:
     """Stored strategic holdings with the filer codes of the securities held.
 
     The result is kept in the store; a later run resolves only the holdings
-    that it lacks.
+    that it lacks.  ``before`` takes the tables as they stood at the start of
+    that day: holdings submitted and filings listed earlier.
     """
     _, key = schemas.PRODUCTS["SpecifiedInvestment"]
+    holdings, filings = _read(spark, folder, T.STRATEGIC_HOLDINGS), _read(spark, folder, T.CATALOG)
+    if before is not None:
+        day = F.lit(str(before)).cast("date")
+        holdings, filings = holdings.filter(F.col("SubmissionDate") < day), filings.filter(F.col("dateFile") < day)
     store = _store(spark, store_root)
-    rows = resolve.pending(_read(spark, folder, T.STRATEGIC_HOLDINGS), store.read(ENRICHED_INVESTMENTS), list(key))
-    found = resolve.enrich(rows, "NameOfSecurities", distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
+    rows = resolve.pending(holdings, store.read(ENRICHED_INVESTMENTS), list(key))
+    found = resolve.enrich(rows, "NameOfSecurities", catalog.distinct_filers(filings), _read(spark, folder, T.ALIASES))
     return store.append(ENRICHED_INVESTMENTS, found)
 
 
+def enriched_investments(spark: SparkSession, folder: str, store_root: str | None = None, caught_up=CAUGHT_UP) -> DataFrame:
+    """The stored strategic holdings linked to filers, first as of the day ``caught_up``, then with all that came since.
+
+    A holding keeps the link of the run that stored it.
+    """
+    root = store_root or fresh_dir(spark, "products")
+    enrich_specified_investments(spark, folder, root, before=caught_up)
+    return enrich_specified_investments(spark, folder, root).withColumnRenamed("matchedEdinetCode", "matchedFilerCode")
+
+
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Total, matched and unmatched rows of the major-shareholder enrichment."""
     return reports.match_summary(enrich_major_shareholders(spark, folder))
@@ -326,6 +340,57 @@ def cross_shareholdings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cross_shareholdings(enrich_specified_investments(spark, folder))
 
 
+def ownership_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of listed companies that mutual shareholdings tie together, directly or through others."""
+    return ownership.ownership_groups(cross_shareholdings(spark, folder))
+
+
+def _large_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    keys = document_keys(spark, folder, "LargeVolumeHoldingReport").select("docId", "seqNumber")
+    return products.large_holdings(_read(spark, folder, T.FACTS), keys)
+
+
+def ownership_register(spark: SparkSession, folder: str) -> DataFrame:
+    """How many shares of each company each listed holder has, from all three kinds of disclosure."""
+    return ownership.ownership_register(
+        _read(spark, folder, T.MAJOR_HOLDERS),
+        _read(spark, folder, T.STRATEGIC_HOLDINGS),
+        _large_holdings(spark, folder),
+        distinct_filers(spark, folder),
+        _read(spark, folder, T.ALIASES),
+    )
+
+
+def shareholder_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which major shareholders came, left, bought or sold between a company's consecutive fiscal periods."""
+    return ownership.shareholder_changes(_read(spark, folder, T.MAJOR_HOLDERS), _read(spark, folder, T.ALIASES))
+
+
+def match_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each match method finds the filer code that large holders disclose beside their name."""
+    disclosed = stored(
+        _large_holdings(spark, folder)
+        .select("holderName", F.col("holderEdinetCode").alias("holderCode"))
+        .filter("holderName is not null and holderCode is not null")
+        .distinct(),
+        "disclosed-codes",
+    )
+    resolved = resolve.resolve_names(disclosed, "holderName", distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
+    return reports.match_accuracy(resolved, disclosed)
+
+
+def tender_offer_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tender offer with its latest terms, the target's opinion and the result."""
+    filings = _read(spark, folder, T.TENDER_FILINGS).withColumnRenamed("docID", "docId")
+    listed = filings.groupBy("docId", "seqNumber").agg(F.max("dateFile").alias("listedOn"))
+    routed = filings.filter("csvFlag").join(
+        F.broadcast(catalog.route_pairs(spark, "TenderOfferDocuments")), ["ordinanceCode", "formCode"], "left_semi"
+    )
+    prefix = F.when(F.col("ordinanceCode") == catalog.ISSUER_OFFERS, "toi").otherwise("too")
+    keys = routed.select("docId", "seqNumber", prefix.alias("ordinanceCodeShort")).distinct()
+    return products.tender_offer_outcomes(products.tender_offer(_read(spark, folder, T.TENDER_FACTS), keys), listed)
+
+
 def resolved_major_shareholders(spark: SparkSession, folder: str) -> DataFrame:
     """Each annual report's major shareholders, and the filer each one resolves to.
 

@@ -20,12 +20,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kaiji.session import fresh_dir
+
 # v<number>, "-add" if it holds only a run's own rows, their key columns, the attempt.
 _VERSION = re.compile(r"^v(\d{8})(-add)?((?:\.\w+)*)-[0-9a-f]+$")
 # Written when the rows are complete and their keys known to be unique.
 _CHECKED = "_CHECKED"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once to the shared work folder and read back.
+
+    Later stages read the files, so losing an executor repeats only its own
+    tasks and a table used several times is computed once.
+    """
+    spark = frame.sparkSession
+    path = fresh_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 class Version(NamedTuple):
     path: str
     added: bool
@@ -102,6 +116,15 @@ class ProductStore:
         """
         return self._write(table, batch, version, True, keys if set(keys) <= set(batch.columns) else ())
 
+    def merge(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Upsert those of ``rows`` that differ from the stored ones; the same rows again write nothing."""
+        current = self.read(table)
+        if current is not None:
+            rows = stored(rows.subtract(current.select(*rows.columns)), f"{table}-changes")
+            if rows.isEmpty():
+                return current
+        return self.upsert(table, rows, keys)
+
     def replace(self, table: str, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``rows`` as the whole next version (or the pinned one, unless it is complete)."""
         return self._write(table, rows, version, False)

@@ -21,6 +21,8 @@ ARCHIVES = "filing_archives"
 MAJOR_HOLDERS = "major_holders"
 STRATEGIC_HOLDINGS = "strategic_holdings"
 ENRICHED_HOLDERS = "enriched_holders"
+TENDER_FILINGS = "tender_filings"
+TENDER_FACTS = "tender_facts"
 # Bytes of landed files in one streaming batch.
 MAX_BATCH = 64 << 30
 
