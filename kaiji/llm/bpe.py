@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from kaiji.llm.common import free_name, slices, stored
+from kaiji.llm.common import free_name, slices
 from kaiji.session import ship_by_value
+from kaiji.sources.store import stored
 
 ship_by_value(__name__)
 

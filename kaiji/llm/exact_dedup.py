@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kaiji.llm.common import free_name, stored
+from kaiji.llm.common import free_name
 from kaiji.session import ship_by_value
+from kaiji.sources.store import stored
 
 ship_by_value(__name__)
 

@@ -31,8 +31,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kaiji.llm.common import slices, stored, utf8
+from kaiji.llm.common import slices, utf8
 from kaiji.session import ship_by_value
+from kaiji.sources.store import stored
 
 ship_by_value(__name__)
 
