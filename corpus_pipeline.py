@@ -39,9 +39,11 @@ def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids, checked by decoding them."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", same.alias("round_trip"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    # Stored in between, so that a task never needs an encoding and a decoding process at once.
+    ids = stored(bpe.encode(docs.select("doc_id", "text"), ranks).select("doc_id", "ids", digest), "token-ids")
+    same = F.sha2("decoded", 256) == F.col("digest")
+    return bpe.decode(ids, ranks).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", same.alias("round_trip"))
 
 
 STAGES = [
