@@ -9,6 +9,11 @@ Each document's languages are weighed by Bayes' rule in logarithms:
   suffix, suffixes towards the whole corpus, in proportion to what is known of
   each, so a host with few pages borrows from its surroundings.
 
+Next to the languages stands an unknown one, for noise and for languages without
+a model.  It is as likely as a text at the lower limit of the language that fits
+best.  The limit lies halfway between what trigrams of that language reach when
+each is left out of its own count, and what random trigrams reach.
+
 Counts are grouped aggregations over all rows.  The model (trigrams of the
 commonest ``MAX_LANGUAGES`` declared languages, 65,536 cells each) has a fixed
 size; hosts are joined, never gathered.
@@ -27,6 +32,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +51,8 @@ HOST_WEIGHT, SUFFIX_WEIGHT = 20.0, 100.0
 # Neighbouring trigrams overlap, so each counts as a third of an observation.
 TRIGRAM_WEIGHT = 1 / 3
 MIN_PROBABILITY = 0.5
+# Documents expected to be in no known language, and how much better than chance a language must tell its trigrams.
+UNKNOWN_SHARE, BETTER_THAN_CHANCE = 0.01, 1.5
 
 # Bytes that are no letters (ASCII space, digits, signs) become one separator; A-Z are lower-cased.
 LETTERS = bytes(c if c >= 0x80 or 0x61 <= c <= 0x7A else c + 32 if 0x41 <= c <= 0x5A else 0x20 for c in range(256))
@@ -54,6 +62,7 @@ LETTERS = bytes(c if c >= 0x80 or 0x61 <= c <= 0x7A else c + 32 if 0x41 <= c <=
 class TextModel:
     languages: list[str]
     weights: np.ndarray  # cells x languages, logarithms
+    limits: np.ndarray  # the least mean of a text's weights, per language
 
 
 def trigrams(text: bytes) -> np.ndarray:
@@ -82,24 +91,47 @@ def text_model(docs: DataFrame, languages: list[str]) -> TextModel:
     if languages:
         for row in known.mapInArrow(count, "row int, cell int, n long").groupBy("row", "cell").agg(F.sum("n").alias("n")).collect():
             totals[row.cell, row.row] += row.n
-    return TextModel(languages, np.log(totals / totals.sum(axis=0)).astype(np.float32))
-
+    weights, seen = np.log(totals / totals.sum(axis=0)), totals - 1
+    # Without itself, a trigram seen n times keeps the weight of n - 1.
+    held_out = (seen * np.log(np.maximum(seen, 1))).sum(axis=0) / np.maximum(seen.sum(axis=0), 1) - np.log(totals.sum(axis=0))
+    limits = np.maximum((held_out + weights.mean(axis=0)) / 2, np.log(BETTER_THAN_CHANCE / CELLS))
+    return TextModel(languages, weights.astype(np.float32), limits)
 
-def text_scores(docs: DataFrame, model: TextModel, name: str) -> DataFrame:
-    """``docs`` with a column of log likelihoods per language; null for a text with too few letters."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
 
-    @F.pandas_udf("array<float>")
-    def score(texts):
-        import pandas as pd
+def weigh(docs: DataFrame, model: TextModel, stated: str, prior: str, name: str) -> DataFrame:
+    """``docs`` with the struct ``name``: the best language and the logarithms of its, all languages' and the unknown language's weight.
 
-        weights, found = shared.value, []
-        for text in texts:
+    ``stated`` and ``prior`` name the columns of the declared language and of the
+    host's prior.  Without any evidence the language is null.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("language string, best double, total double, unknown double")
+    def fuse(texts: pd.Series, declared: pd.Series, priors: pd.Series) -> pd.DataFrame:
+        model, found = shared.value, []
+        count = len(model.languages)
+        number = {language: row for row, language in enumerate(model.languages)}
+        wrong = np.log((1 - DECLARED_IS_RIGHT) / max(1, count - 1))
+        for text, language, prior in zip(texts, declared, priors):
             cells = trigrams((text or "").encode())
-            found.append(weights[cells].sum(axis=0) if len(cells) >= MIN_LETTERS else None)
-        return pd.Series(found, dtype=object)
-
-    return docs.withColumn(name, score("text"))
+            if len(cells) < MIN_LETTERS:
+                cells = cells[:0]
+            if not len(cells) and language not in number and prior is None:
+                found.append((None, 0.0, 0.0, 0.0))
+                continue
+            weights = np.full(count, -np.log(count)) if prior is None else np.log(prior)
+            unknown = np.log(UNKNOWN_SHARE)
+            if language in number:
+                weights += np.where(np.arange(count) == number[language], np.log(DECLARED_IS_RIGHT), wrong)
+                unknown -= np.log(count)
+            for start in range(0, len(cells), CELLS):
+                weights += TRIGRAM_WEIGHT * model.weights[cells[start : start + CELLS]].sum(axis=0)
+            best = int(weights.argmax())
+            unknown += TRIGRAM_WEIGHT * len(cells) * model.limits[best]
+            found.append((model.languages[best], weights[best], np.logaddexp.reduce(weights), unknown))
+        return pd.DataFrame(found, columns=["language", "best", "total", "unknown"])
+
+    return docs.withColumn(name, fuse("text", stated, prior))
 
 
 def suffix_of(host: Column) -> Column:
@@ -113,7 +145,7 @@ def host_priors(evidence: DataFrame, languages: list[str]) -> DataFrame:
     hosts = evidence.filter("host is not null").groupBy("host").agg(F.array(*counts).alias("n"))
     hosts = hosts.withColumn("suffix", suffix_of(F.col("host")))
     suffixes = hosts.groupBy("suffix").agg(F.array(*[F.sum(F.col("n")[i]) for i in range(len(languages))]).alias("suffix_n"))
-    corpus = suffixes.agg(F.array(*[F.sum(F.col("suffix_n")[i]) for i in range(len(languages))]).alias("corpus_n"))
+    corpus = suffixes.agg(F.array(*[F.coalesce(F.sum(F.col("suffix_n")[i]), F.lit(0)) for i in range(len(languages))]).alias("corpus_n"))
 
     def smooth(own: str, weight: float, above: str) -> Column:
         total = F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a + b)
@@ -130,8 +162,9 @@ def identify(docs: DataFrame, declared: Column, host: Column, max_languages: int
     """``docs`` with ``language``, ``probability`` and ``accepted``.
 
     ``declared`` is the language the markup states and ``host`` the address's
-    host, either may be null.  A document is accepted when its best language has
-    at least ``MIN_PROBABILITY``.  The three replace columns of those names.
+    host, either may be null.  ``language`` is the best of the known languages; a
+    document is accepted when it has at least ``MIN_PROBABILITY``, beside the other
+    languages and the unknown one.  The three replace columns of those names.
     """
     evidence = docs.select("text", declared.alias("declared"), host.alias("host"))
     rows = evidence.filter("declared is not null").groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(max_languages)
@@ -139,27 +172,19 @@ def identify(docs: DataFrame, declared: Column, host: Column, max_languages: int
     out = [c for c in docs.columns if c not in ("language", "probability", "accepted")]
     if not languages:
         return docs.select(*out, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), (F.length(F.trim("text")) > 0).alias("accepted"))
-    names = {name: free_name(docs, name) for name in ("scores", "prior", "known_host", "stated", "posterior")}
+    names = {name: free_name(docs, name) for name in ("prior", "known_host", "stated", "weighed")}
     # Stored first: Spark then knows the table's size, and leaves the texts in place if it can be broadcast.
     priors = stored(host_priors(evidence, languages), "host-priors").select(
         F.col("host").alias(names["known_host"]), F.col("prior").alias(names["prior"])
     )
-    scored = text_scores(docs.withColumn(names["stated"], declared), text_model(evidence, languages), names["scores"])
-    scored = scored.join(priors, host == F.col(names["known_host"]), "left")
-    stated, scores, prior = (F.col(names[name]) for name in ("stated", "scores", "prior"))
-    order = F.array(*[F.lit(language) for language in languages])
-    wrong = (1 - DECLARED_IS_RIGHT) / max(1, len(languages) - 1)
-    likely = F.transform(order, lambda one: F.when(stated.isin(languages), F.log(F.when(one == stated, DECLARED_IS_RIGHT).otherwise(wrong))).otherwise(0.0))
-    flat = F.array(*[F.lit(0.0)] * len(languages))
-    total = F.zip_with(F.coalesce(F.transform(scores, lambda s: s * TRIGRAM_WEIGHT), flat), likely, lambda a, b: a + b)
-    total = F.zip_with(total, F.coalesce(F.transform(prior, lambda p: F.log(p)), flat), lambda a, b: a + b)
-    evident = scores.isNotNull() | stated.isin(languages) | prior.isNotNull()
-    posterior = F.col(names["posterior"])
-    best = F.array_max(posterior)
-    probability = 1 / F.aggregate(posterior, F.lit(0.0), lambda a, b: a + F.exp(b - best))
+    known = docs.withColumn(names["stated"], declared).join(priors, host == F.col(names["known_host"]), "left")
+    weighed = F.col(names["weighed"])
+    # Held against the larger of the two, so that neither power overflows.
+    most = F.greatest(weighed["total"], weighed["unknown"])
+    probability = F.exp(weighed["best"] - most) / (F.exp(weighed["total"] - most) + F.exp(weighed["unknown"] - most))
     return (
-        scored.withColumn(names["posterior"], F.when(F.coalesce(evident, F.lit(False)), total))
-        .select(*out, F.when(posterior.isNotNull(), F.element_at(order, F.array_position(posterior, best).cast("int"))).alias("language"), probability.alias("probability"))
+        weigh(known, text_model(evidence, languages), names["stated"], names["prior"], names["weighed"])
+        .select(*out, weighed["language"].alias("language"), F.when(weighed["language"].isNotNull(), probability).alias("probability"))
         .withColumn("accepted", F.coalesce(F.col("probability") >= MIN_PROBABILITY, F.lit(False)))
     )
 

@@ -108,3 +108,19 @@ def test_languages_of_held_out_texts(spark):
     assert [found[i].accepted for i in (0, 200, 201)] == [True, True, False]
     assert language.keep_identified(docs, F.col("lang"), F.col("host")).columns == docs.columns
     assert language.identify(docs.limit(0), F.col("lang"), F.col("host")).count() == 0
+
+
+def test_noise_and_languages_without_a_model_are_rejected(spark):
+    """The texts are made up for the test; none of those judged is among those the model learns from."""
+    pick = random.Random(8)
+    words = {
+        "en": "the thing with that nation other when they have been from this which would there their about people water".split(),
+        "de": "der nicht schön über ung keit ein und die das ist auch werden haben zwischen menschen wasser jahre".split(),
+    }
+    rows = [(i, " ".join(pick.choices(words[lang], k=40)), lang, None) for i, lang in enumerate(["en", "de"] * 50)]
+    clean = [(1000 + i, " ".join(pick.choices(words[lang], k=k)), None, None) for i, (lang, k) in enumerate([("en", 1), ("de", 3), ("en", 40), ("de", 4000)])]
+    noise = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=400)), "会社の報告書を提出しました。" * 5, "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan " * 2]
+    judged = [(2000 + i, text, lang, None) for i, (text, lang) in enumerate((text, lang) for text in noise for lang in (None, "en"))]
+    docs = spark.createDataFrame(rows + clean + judged, "doc_id long, text string, lang string, host string")
+    kept = {r.doc_id for r in language.keep_identified(docs, F.col("lang"), F.col("host")).collect()}
+    assert kept == {row[0] for row in rows + clean}
