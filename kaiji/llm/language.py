@@ -14,15 +14,18 @@ a model.  It is as likely as a text at the lower limit of the language that fits
 best.  The limit lies halfway between what trigrams of that language reach when
 each is left out of its own count, and what random trigrams reach.
 
-Counts are grouped aggregations over all rows.  The model (trigrams of the
-commonest ``MAX_LANGUAGES`` declared languages, 65,536 cells each) has a fixed
-size; hosts are joined, never gathered.
+Counts are grouped aggregations over all rows.  Every declared language has a
+model of 65,536 trigram cells.  Documents meet the models in blocks of
+``BLOCK_LANGUAGES``, and carry their best language and the sum of all weights from
+block to block, so memory doesn't grow with the number of languages; hosts are
+joined, never gathered.  Declared tags count by their base language: ``en-US``,
+``en_GB`` and ``EN`` are ``en``.
 
 Defined results for odd input: a text without letters or with fewer than
 ``MIN_LETTERS`` letters has no language of its own and is judged by the other
 evidence; with no evidence at all (no text, nothing declared, host unknown) the
-language is null and the document is not kept; an unknown declared language
-counts as not declared; with no declared language in the table every language is
+language is null and the document is not kept; an empty tag and the tags for no
+certain language (``NO_LANGUAGE``) count as not declared; with no declared language in the table every language is
 null and every document with text is kept; an empty table gives an empty result.
 """
 
@@ -34,7 +37,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kaiji.llm.common import free_name, slices, utf8
@@ -44,7 +47,8 @@ from kaiji.sources.store import stored
 ship_by_value(__name__)
 
 CELLS = 1 << 16
-MAX_LANGUAGES = 200
+BLOCK_LANGUAGES = 128
+NO_LANGUAGE = ["", "und", "mul", "mis", "zxx"]
 MIN_LETTERS = 3
 DECLARED_IS_RIGHT = 0.9
 HOST_WEIGHT, SUFFIX_WEIGHT = 20.0, 100.0
@@ -87,10 +91,9 @@ def text_model(docs: DataFrame, languages: list[str]) -> TextModel:
         )
 
     known = docs.select("text", "declared").filter(F.col("declared").isin(languages))
-    totals = np.ones((CELLS, max(1, len(languages))))
-    if languages:
-        for row in known.mapInArrow(count, "row int, cell int, n long").groupBy("row", "cell").agg(F.sum("n").alias("n")).collect():
-            totals[row.cell, row.row] += row.n
+    totals = np.ones((CELLS, len(languages)))
+    sums = known.mapInArrow(count, "row int, cell int, n long").groupBy("row", "cell").agg(F.sum("n").alias("n")).toArrow()
+    totals[sums["cell"].to_numpy(), sums["row"].to_numpy()] += sums["n"].to_numpy()
     weights, seen = np.log(totals / totals.sum(axis=0)), totals - 1
     # Without itself, a trigram seen n times keeps the weight of n - 1.
     held_out = (seen * np.log(np.maximum(seen, 1))).sum(axis=0) / np.maximum(seen.sum(axis=0), 1) - np.log(totals.sum(axis=0))
@@ -98,31 +101,37 @@ def text_model(docs: DataFrame, languages: list[str]) -> TextModel:
     return TextModel(languages, weights.astype(np.float32), limits)
 
 
-def weigh(docs: DataFrame, model: TextModel, stated: str, prior: str, name: str) -> DataFrame:
-    """``docs`` with the struct ``name``: the best language and the logarithms of its, all languages' and the unknown language's weight.
+def base_language(tag: Column) -> Column:
+    """The language of a tag without region, script or encoding, in lower case; null for none."""
+    base = F.regexp_extract(F.lower(F.trim(tag)), r"^(?:[ix][-_])?[^-_.,;@\s]+", 0)
+    return F.when(~base.isin(NO_LANGUAGE), base)
+
+
+def weigh(stated: str, prior: str, model: TextModel, count: int) -> Column:
+    """The best language of ``model`` and the logarithms of its, all its languages' and the unknown language's weight.
 
     ``stated`` and ``prior`` name the columns of the declared language and of the
-    host's prior.  Without any evidence the language is null.
+    host's prior; ``count`` is the number of languages in all models.  Without any
+    evidence the language is null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf("language string, best double, total double, unknown double")
     def fuse(texts: pd.Series, declared: pd.Series, priors: pd.Series) -> pd.DataFrame:
         model, found = shared.value, []
-        count = len(model.languages)
         number = {language: row for row, language in enumerate(model.languages)}
         wrong = np.log((1 - DECLARED_IS_RIGHT) / max(1, count - 1))
         for text, language, prior in zip(texts, declared, priors):
             cells = trigrams((text or "").encode())
             if len(cells) < MIN_LETTERS:
                 cells = cells[:0]
-            if not len(cells) and language not in number and prior is None:
+            if not len(cells) and language is None and prior is None:
                 found.append((None, 0.0, 0.0, 0.0))
                 continue
-            weights = np.full(count, -np.log(count)) if prior is None else np.log(prior)
+            weights = np.full(len(number), -np.log(count)) if prior is None else np.log(prior)
             unknown = np.log(UNKNOWN_SHARE)
-            if language in number:
-                weights += np.where(np.arange(count) == number[language], np.log(DECLARED_IS_RIGHT), wrong)
+            if language is not None:
+                weights += np.where(np.arange(len(number)) == number.get(language), np.log(DECLARED_IS_RIGHT), wrong)
                 unknown -= np.log(count)
             for start in range(0, len(cells), CELLS):
                 weights += TRIGRAM_WEIGHT * model.weights[cells[start : start + CELLS]].sum(axis=0)
@@ -131,7 +140,13 @@ def weigh(docs: DataFrame, model: TextModel, stated: str, prior: str, name: str)
             found.append((model.languages[best], weights[best], np.logaddexp.reduce(weights), unknown))
         return pd.DataFrame(found, columns=["language", "best", "total", "unknown"])
 
-    return docs.withColumn(name, fuse("text", stated, prior))
+    return fuse("text", stated, prior)
+
+
+def joined(one: Column, other: Column) -> Column:
+    """The results of ``weigh`` for two blocks of languages as one."""
+    total = F.greatest(one["total"], other["total"]) + F.log1p(F.exp(-F.abs(one["total"] - other["total"])))
+    return F.when(one["best"] >= other["best"], one).otherwise(other).withField("total", total)
 
 
 def suffix_of(host: Column) -> Column:
@@ -139,26 +154,26 @@ def suffix_of(host: Column) -> Column:
     return F.when(F.instr(host, ".") > 0, F.element_at(F.split(host, r"\."), -1)).otherwise("")
 
 
-def host_priors(evidence: DataFrame, languages: list[str]) -> DataFrame:
-    """``(host, prior)``: smoothed shares of the declared languages, an array in the order of ``languages``."""
+def host_priors(evidence: DataFrame, languages: list[str], shares: list[float]) -> DataFrame:
+    """``(host, prior)``: smoothed shares of the declared languages, an array in the order of ``languages``.
+
+    ``shares`` are those of the whole corpus.
+    """
     counts = [F.count_if(F.col("declared") == language) for language in languages]
-    hosts = evidence.filter("host is not null").groupBy("host").agg(F.array(*counts).alias("n"))
+    hosts = evidence.filter("host is not null").groupBy("host").agg(F.array(*counts).alias("n"), F.count("declared").alias("all_n"))
     hosts = hosts.withColumn("suffix", suffix_of(F.col("host")))
-    suffixes = hosts.groupBy("suffix").agg(F.array(*[F.sum(F.col("n")[i]) for i in range(len(languages))]).alias("suffix_n"))
-    corpus = suffixes.agg(F.array(*[F.coalesce(F.sum(F.col("suffix_n")[i]), F.lit(0)) for i in range(len(languages))]).alias("corpus_n"))
+    sums = F.array(*[F.sum(F.col("n")[i]) for i in range(len(languages))])
+    suffixes = hosts.groupBy("suffix").agg(sums.alias("suffix_n"), F.sum("all_n").alias("all_suffix_n"))
 
-    def smooth(own: str, weight: float, above: str) -> Column:
-        total = F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a + b)
-        return F.zip_with(own, above, lambda n, p: (n + weight * p) / (total + weight))
+    def smooth(own: str, total: str, weight: float, above: Column) -> Column:
+        return F.zip_with(own, above, lambda n, p: (n + weight * p) / (F.col(total) + weight))
 
-    whole = F.aggregate("corpus_n", F.lit(0).cast("long"), lambda a, b: a + b)
-    shares = corpus.select(F.transform("corpus_n", lambda n: (n + 1) / (whole + len(languages))).alias("corpus_p")).first()
-    corpus_p = F.array(*[F.lit(float(p)) for p in (shares.corpus_p if shares and shares.corpus_p else [1 / len(languages)] * len(languages))])
-    suffixes = suffixes.withColumn("corpus_p", corpus_p).select("suffix", smooth("suffix_n", SUFFIX_WEIGHT, "corpus_p").alias("suffix_p"))
-    return hosts.join(suffixes, "suffix").select("host", smooth("n", HOST_WEIGHT, "suffix_p").alias("prior"))
+    corpus_p = F.array(*[F.lit(share) for share in shares])
+    suffixes = suffixes.select("suffix", smooth("suffix_n", "all_suffix_n", SUFFIX_WEIGHT, corpus_p).alias("suffix_p"))
+    return hosts.join(suffixes, "suffix").select("host", smooth("n", "all_n", HOST_WEIGHT, F.col("suffix_p")).alias("prior"))
 
 
-def identify(docs: DataFrame, declared: Column, host: Column, max_languages: int = MAX_LANGUAGES) -> DataFrame:
+def identify(docs: DataFrame, declared: Column, host: Column, block_languages: int = BLOCK_LANGUAGES) -> DataFrame:
     """``docs`` with ``language``, ``probability`` and ``accepted``.
 
     ``declared`` is the language the markup states and ``host`` the address's
@@ -166,25 +181,32 @@ def identify(docs: DataFrame, declared: Column, host: Column, max_languages: int
     document is accepted when it has at least ``MIN_PROBABILITY``, beside the other
     languages and the unknown one.  The three replace columns of those names.
     """
-    evidence = docs.select("text", declared.alias("declared"), host.alias("host"))
-    rows = evidence.filter("declared is not null").groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(max_languages)
-    languages = sorted(row.declared for row in rows.collect())
+    evidence = docs.select("text", base_language(declared).alias("declared"), host.alias("host"))
+    counts = {row.declared: row.n for row in evidence.filter("declared is not null").groupBy("declared").agg(F.count("*").alias("n")).collect()}
+    languages, whole = sorted(counts), sum(counts.values())
     out = [c for c in docs.columns if c not in ("language", "probability", "accepted")]
     if not languages:
         return docs.select(*out, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), (F.length(F.trim("text")) > 0).alias("accepted"))
-    names = {name: free_name(docs, name) for name in ("prior", "known_host", "stated", "weighed")}
-    # Stored first: Spark then knows the table's size, and leaves the texts in place if it can be broadcast.
-    priors = stored(host_priors(evidence, languages), "host-priors").select(
-        F.col("host").alias(names["known_host"]), F.col("prior").alias(names["prior"])
-    )
-    known = docs.withColumn(names["stated"], declared).join(priors, host == F.col(names["known_host"]), "left")
+    names = {name: free_name(docs, name) for name in ("prior", "known_host", "own_host", "stated", "weighed")}
     weighed = F.col(names["weighed"])
+    known = docs.withColumns({names["stated"]: base_language(declared), names["own_host"]: host})
+    for start in range(0, len(languages), block_languages):
+        block = languages[start : start + block_languages]
+        # Stored first: Spark then knows the table's size, and leaves the texts in place if it can be broadcast.
+        priors = stored(host_priors(evidence, block, [(counts[one] + 1) / (whole + len(languages)) for one in block]), "host-priors")
+        priors = priors.select(F.col("host").alias(names["known_host"]), F.col("prior").alias(names["prior"]))
+        new = weigh(names["stated"], names["prior"], text_model(evidence, block), len(languages))
+        if start:
+            # Stored, so that a task never holds the models of two blocks.
+            known = stored(known, "weighed-languages")
+            new = joined(weighed, new)
+        known = known.join(priors, F.col(names["own_host"]) == F.col(names["known_host"]), "left")
+        known = known.withColumn(names["weighed"], new).drop(names["known_host"], names["prior"])
     # Held against the larger of the two, so that neither power overflows.
     most = F.greatest(weighed["total"], weighed["unknown"])
     probability = F.exp(weighed["best"] - most) / (F.exp(weighed["total"] - most) + F.exp(weighed["unknown"] - most))
     return (
-        weigh(known, text_model(evidence, languages), names["stated"], names["prior"], names["weighed"])
-        .select(*out, weighed["language"].alias("language"), F.when(weighed["language"].isNotNull(), probability).alias("probability"))
+        known.select(*out, weighed["language"].alias("language"), F.when(weighed["language"].isNotNull(), probability).alias("probability"))
         .withColumn("accepted", F.coalesce(F.col("probability") >= MIN_PROBABILITY, F.lit(False)))
     )
 
