@@ -1,13 +1,14 @@
 """Scan for secrets with a random forest that removes false positives.
 
-Every run of at least ``MIN_LENGTH`` key-like characters is a candidate.  The
+Every run of at least ``MIN_LENGTH`` key-like characters is a candidate, and so is
+a value of any length that is assigned to a key-like name or quoted after it.  The
 forest judges it by its length, the changes between letters and digits in it,
 how much of it common letter groups cover, the path of its document and the
 words next to it.  It is trained from findings that people have labelled.
 
 All steps are Spark SQL expressions and Spark's own random forest.
 
-Defined results for odd input: null and short texts have no candidates; a null
+Defined results for odd input: null and empty texts have no candidates; a null
 path is an empty one; findings are never dropped, only judged; with no labels,
 or labels of one kind only, every candidate keeps the probability 1 (or 0 if all
 labels are false); repeated rows give repeated findings.
@@ -26,10 +27,15 @@ CONTEXT = 60
 MAX_LABELLED = 20_000
 TREES, DEPTH, SEED = 40, 6, 7
 
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}+={{0,2}}"
 # Letter groups that are common in European languages.
 LETTER_GROUPS = "tion|ment|ing|the|and|ent|ion|her|for|tha|ter|hat|ere|ate|his|con|res|ver|all|ons|sch|ein|che|die|der|und|que|les|est|los|con|par|th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|ve|co|me|de|hi|ri|ro|ic|ne|ea|ra|ce|li|ch|ll|be|ma|si|om|ur"
 SECRET_WORDS = r"token|secret|passw|pwd|api.?key|auth|credential|private|bearer|access.?key"
+KEY_NAME = rf"(?i:{SECRET_WORDS})[\w.-]{{0,20}}[\"'`]?\s{{0,2}}"
+SCHEME = r"(?i:bearer|basic|token)\s"
+# Each first looks at one character before, which rules out most places cheaply.
+QUOTED = rf"(?<=[\"'`])(?<={KEY_NAME}(?:[:=]{{1,2}}>?\s{{0,2}}|(?<=\s))[\"'`])[^\"'`\r\n]+(?=[\"'`])"
+ASSIGNED = rf"(?<=[:=>\s])(?<={KEY_NAME}[:=]{{1,2}}>?\s{{0,2}}(?:{SCHEME})?)(?!{SCHEME})[^\s\"'`<>:=][^\s\"'`<>]*(?<![.,;:)])"
+CANDIDATE = rf"{QUOTED}|{ASSIGNED}|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}+={{0,2}}"
 HARMLESS_WORDS = r"sha-?\d|commit|checksum|digest|hash|md5|uuid|etag|revision|version|example|sample|dummy"
 TEST_PATHS = r"(^|[/_.-])(tests?|examples?|samples?|fixtures?|docs?|mocks?)([/_.-]|$)"
 

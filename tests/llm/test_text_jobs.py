@@ -140,3 +140,16 @@ def test_every_declared_language_has_a_model(spark):
     assert {found[i].language for i in range(1000, 1007)} == {"en"}
     whole = language.identify(docs, F.col("lang"), F.col("host"), block_languages=300).collect()
     assert all(abs(found[r.doc_id].probability - r.probability) < 1e-6 and found[r.doc_id].language == r.language for r in whole)
+
+
+def test_short_secrets_are_candidates(spark):
+    """The passwords and keys are made up for the test."""
+    texts = {
+        "password: hunter22!": ["hunter22!"], 'db_password = "s3 cr;t"': ["s3 cr;t"], "{'api_key': 'Ab12Cd34'}, 'x'": ["Ab12Cd34"], "API_KEY=k9x8w7v6, next": ["k9x8w7v6"],
+        "Authorization: Bearer ab.cd.12": ["ab.cd.12"], 'the secret "xyzzy42" is': ["xyzzy42"], "a short word: hunter22": [], '"token" and "other"': [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for row in secret_scan.candidates(docs).orderBy("doc_id", "number").collect():
+        found[row.doc_id].append(row.candidate)
+    assert list(found.values()) == list(texts.values())
