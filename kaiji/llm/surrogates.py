@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same type.
 
 E-mail addresses, phone numbers, payment card numbers, IPv4 addresses, social
-security numbers and names of persons are found in every text and replaced.  A
+security numbers and names of persons are found in every text and replaced.  A person is known by a
+title or a listed given name, and then by the surname alone in the same text.  A
 surrogate looks like what it stands for: digits for digits, vowels for vowels,
 the same punctuation, capitals and script, a given name of the same gender and
 script, a card number with the same validity of its check digit.
@@ -52,26 +53,53 @@ CLASSES = [
     "佐藤鈴木高橋田中伊渡辺山本村小加吉斎松井",
 ]
 
-# Given names by script and gender.
+# Given names by script and gender; each stands only once, so that no two share a surrogate.
 GIVEN_NAMES = [
-    "anna maria emma sophie laura julia sarah claire elena lucia carmen ingrid helen alice grace ruth mary linda susan karen".split(),
-    "john peter paul thomas michael david james robert martin hans pierre jean carlos miguel luis george henry mark stefan karl".split(),
-    "анна мария елена ольга наталья татьяна ирина светлана".split(),
-    "иван сергей андрей дмитрий алексей николай михаил павел".split(),
-    "μαρία ελένη κατερίνα σοφία".split(),
-    "γιώργος δημήτρης νίκος κώστας".split(),
+    """anna maria emma sophie laura julia sarah claire elena lucia carmen ingrid helen alice grace ruth mary linda susan karen
+    jennifer patricia elizabeth barbara jessica margaret lisa betty sandra ashley emily donna michelle carol amanda melissa deborah stephanie rebecca sharon
+    cynthia kathleen amy angela shirley brenda pamela nicole samantha katherine christine rachel carolyn janet heather diane olivia julie joyce
+    victoria kelly christina joan evelyn judith megan andrea cheryl hannah jacqueline martha gloria teresa ann sara madison frances kathryn janice
+    sabine petra monika claudia susanne ursula renate birgit heike katharina johanna franziska lena greta charlotte ute gisela helga brigitte anja silke
+    marie camille léa manon chloé inès jade louise juliette isabelle nathalie sylvie catherine françoise monique valérie céline aurélie élodie hélène amélie
+    isabel ana marta cristina pilar dolores rosa lucía sofía paula raquel beatriz rocío mercedes inés josefa francisca antonia giulia chiara francesca""".split(),
+    """john peter paul thomas michael david james robert martin hans pierre jean carlos miguel luis george henry mark stefan karl
+    kevin william richard joseph charles christopher daniel matthew anthony donald steven andrew joshua kenneth brian timothy ronald jason edward jeffrey ryan
+    jacob gary nicholas eric jonathan stephen larry justin scott brandon benjamin samuel gregory alexander patrick jack dennis jerry tyler aaron jose adam
+    nathan douglas zachary kyle walter ethan jeremy harold keith christian roger noah gerald terry sean arthur austin lawrence jesse dylan bryan joe
+    wolfgang klaus jürgen günter dieter manfred uwe bernd frank andreas markus sebastian tobias florian lukas felix jonas maximilian friedrich heinrich
+    louis lucas hugo jules nicolas julien antoine françois philippe michel alain bernard jacques olivier laurent christophe frédéric stéphane guillaume rené
+    josé juan antonio manuel francisco javier alejandro fernando sergio pablo jorge alberto diego raúl pedro ángel andrés iván rubén álvaro giovanni marco""".split(),
+    "анна мария елена ольга наталья татьяна ирина светлана екатерина анастасия юлия людмила галина марина дарья ксения вера нина".split(),
+    "иван сергей андрей дмитрий алексей николай михаил павел александр владимир виктор юрий олег игорь евгений максим антон пётр".split(),
+    "μαρία ελένη κατερίνα σοφία άννα βασιλική γεωργία δήμητρα ιωάννα".split(),
+    "γιώργος δημήτρης νίκος κώστας γιάννης παναγιώτης βασίλης χρήστος".split(),
 ]
 
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Signor|Signora|г-н|г-жа"
 CAPITAL_WORD = r"[^\W\d_a-zа-яα-ωß-ÿ][^\W\d_]*(?:[-'’][^\W\d_]+)*"
-NAMES = "|".join(form for names in GIVEN_NAMES for name in names for form in (name.capitalize(), name.upper()))
+
+
+def _by_initial(words: list[str]) -> str:
+    """A pattern for any of ``words`` that tries only those with the right first letter."""
+    initials: dict[str, list[str]] = {}
+    for word in sorted(words):
+        initials.setdefault(word[0], []).append(re.escape(word[1:]))
+    return "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in initials.items())
+
+
+NAMES = _by_initial([form for names in GIVEN_NAMES for name in names for form in (name.title(), name.upper())])
+# In pairs after a trunk zero or country code (French), in mixed groups (Spanish), after a longer area code (German), or all groups after a country code.
+PHONE_GROUPS = (
+    r"(?<![\w.,+-])(?:0\d(?:[ .-]\d{2}){4}|[6-9]\d{1,2}[ .-]\d{2,3}(?:[ .-]\d{2}){2}|0\d{2,4}(?:[ -]|\s?/\s?)\d{2,4}(?:[ -]?\d{2,4}){1,3})(?![\d-]*\w)"
+    r"|(?<![\w.])\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,4}(?:[ ./-]?\d{2,4}){2,5}(?![\d-]*\w)"
+)
 
 PATTERNS = {
     "email": r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "card": r"(?<![\w.,+-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-]*\w)",
-    "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\d-]*\w)|(?<![\w.])\+\d{8,14}(?!\w)",
+    "phone": PHONE_GROUPS + r"|(?<![\w.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)[ .-]?|\d{2,5}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\d-]*\w)|(?<![\w.])\+\d{8,14}(?!\w)",
     "person": rf"\b(?:(?:{TITLES})\.? {CAPITAL_WORD}(?: {CAPITAL_WORD})?|(?:{NAMES}) {CAPITAL_WORD})",
 }
 # Texts without these can hold no such entity.
@@ -178,7 +206,7 @@ def _person(permute: Permutation, text: str) -> str:
     for word in text[start:].split(" "):
         names = next((names for names in GIVEN_NAMES if word.lower() in names), None)
         new = names[permute("given", names.index(word.lower()), len(names))] if names else shuffle(permute, "name", word)
-        out.append(new.upper() if word.isupper() and len(word) > 1 else new.capitalize() if names else new)
+        out.append(new.upper() if word.isupper() and len(word) > 1 else new.title() if names else new)
     return text[:start] + " ".join(out)
 
 
@@ -203,7 +231,18 @@ def find(text: str, patterns: dict[str, re.Pattern]) -> list[tuple[int, int, str
                 ends = [span[1] for span in taken]
                 new = [s for s in new if (i := bisect_right(ends, s[0])) == len(taken) or taken[i][0] >= s[1]]
             found += new
-    return sorted(found)
+    return sorted(found + _bare_surnames(text, sorted(found)))
+
+
+def _bare_surnames(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Other mentions of the surnames of the persons in ``found``."""
+    surnames = {text[start:end].split(" ")[-1].lower() for start, end, kind in found if kind == "person"}
+    if not surnames:
+        return []
+    ends = [span[1] for span in found]
+    words = [(m.start(), m.end(), "person") for m in re.finditer(rf"\b{CAPITAL_WORD}", text) if re.sub(r"['’]s$", "", m[0].lower()) in surnames]
+    words = [(start, end - 2 if text[start:end].lower() not in surnames else end, kind) for start, end, kind in words]
+    return [w for w in words if (i := bisect_right(ends, w[0])) == len(found) or found[i][0] >= w[1]]
 
 
 ENTITY = pa.list_(pa.struct([("kind", pa.string()), ("original", pa.string()), ("surrogate", pa.string())]))

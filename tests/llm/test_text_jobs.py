@@ -153,3 +153,19 @@ def test_short_secrets_are_candidates(spark):
     for row in secret_scan.candidates(docs).orderBy("doc_id", "number").collect():
         found[row.doc_id].append(row.candidate)
     assert list(found.values()) == list(texts.values())
+
+
+def test_names_surnames_and_phone_forms():
+    """The persons and numbers are made up for the test."""
+    patterns = {kind: surrogates.re.compile(pattern) for kind, pattern in surrogates.PATTERNS.items()}
+
+    def found(text):
+        return [(kind, text[start:end]) for start, end, kind in surrogates.find(text, patterns)]
+
+    assert found("Kevin Miller met Jennifer Brown. Miller's car, said Brown") == [("person", name) for name in ("Kevin Miller", "Jennifer Brown", "Miller", "Brown")]
+    assert found("Елена Петрова, потом Петрова") == [("person", "Елена Петрова"), ("person", "Петрова")]
+    for number in ("01 23 45 67 89", "+33 1 23 45 67 89", "01.23.45.67.89", "912 34 56 78", "+34 612 345 678", "0171/2345678", "+49 (0)30 1234567", "(017) 555-7713", "+1 (017) 555-7713"):
+        assert found(f"call {number}, please") == [("phone", number)]
+    assert found("on 2024-05-06, 09-05-2024 and 3.14") == []
+    names = [name for group in surrogates.GIVEN_NAMES for name in group]
+    assert len(names) == len(set(names))
