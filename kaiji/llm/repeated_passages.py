@@ -1,6 +1,6 @@
-"""Removal of passages that an earlier document already has, by relative Lempel-Ziv parsing.
+"""Removal of passages that an earlier document already has, by joining pieces cut by content.
 
-Every document is parsed against the text of the documents before it.  To spread
+Every document is compared with the text of the documents before it.  To spread
 the reference over the cluster it is cut into pieces by content: each window of
 ``window`` words belongs to its anchor, the ten-word sequence in it with the
 smallest hash, and neighbouring windows with one anchor form a piece.  Equal
