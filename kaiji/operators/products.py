@@ -49,8 +49,18 @@ PERIOD_END = DEI + "CurrentPeriodEndDateDEI"
 SECURITY_CODE = DEI + "SecurityCodeDEI"
 
 
-def _el(name: str) -> Column:
-    return F.col("element") == name
+# The facts every annual-report product needs for its cover columns.
+COVER = "Cover"
+
+
+def _elements(names) -> str:
+    """SQL condition: the fact's element is one of ``names``."""
+    return f"element IN ({', '.join(map(lit_sql, names))})"
+
+
+def reads(product: str) -> Column:
+    """Which facts the extractor of ``product`` reads."""
+    return F.expr(READS[product])
 
 
 # ---------------------------------------------------------------------------
@@ -73,8 +83,7 @@ def cover(facts: DataFrame) -> DataFrame:
 
     First facts in any context; a dash stays a value here and then fails as a date.
     """
-    wanted = facts.filter(F.col("element").isin(FILING_DATE, PERIOD_END, SECURITY_CODE))
-    return wanted.groupBy("docId").agg(
+    return facts.filter(reads(COVER)).groupBy("docId").agg(
         sql(clean_date_sql(first_value_sql(element_is(FILING_DATE))), "SubmissionDate"),
         sql(clean_date_sql(first_value_sql(element_is(PERIOD_END))), "FiscalPeriodEnd"),
         sql(security_code_sql(first_value_sql(element_is(SECURITY_CODE))), "SecuritiesCode"),
@@ -104,10 +113,7 @@ def major_shareholders(facts: DataFrame, filing_cover: DataFrame) -> DataFrame:
     needs a name (a dash is no name); when two contexts give one number, the
     one whose name fact comes first wins.
     """
-    cands = facts.filter(
-        F.col("context").contains("MajorShareholdersMember")
-        & F.col("element").isin(NAME_MAJOR, RATIO_MAJOR, SHARES_MAJOR)
-    ).withColumn("shareholderId", extract_int("context", r"No(\d+)MajorShareholdersMember"))
+    cands = facts.filter(reads("MajorShareholders")).withColumn("shareholderId", extract_int("context", r"No(\d+)MajorShareholdersMember"))
     per_context = (
         cands.filter(F.col("shareholderId").isNotNull())
         .groupBy("docId", "context", "shareholderId")
@@ -165,15 +171,14 @@ def shareholder_composition(facts: DataFrame, filing_cover: DataFrame) -> DataFr
 
     The total's percentage is not read from the filing: it is 1 by definition.
     """
-    elements, aggs = [], []
+    aggs = []
     for i, cat in enumerate(CATEGORIES):
         holders, pct, units = _composition_elements(cat)
-        elements += [e for e in (holders, pct, units) if e]
         aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(holders)), DASHES_AND_HYPHEN), f"h{i}"))
         if pct:
             aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(pct)), DASHES_AND_HYPHEN), f"p{i}"))
         aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(units)), DASHES_AND_HYPHEN), f"u{i}"))
-    per_filing = facts.filter(F.col("element").isin(elements)).groupBy("docId").agg(*aggs)
+    per_filing = facts.filter(reads("ShareholderComposition")).groupBy("docId").agg(*aggs)
     rows = []
     for i, cat in enumerate(CATEGORIES):
         pct = "CAST(1 AS decimal(8,5))" if cat == "Total" else clean_number_sql(f"p{i}", "decimal(8,5)")
@@ -220,7 +225,7 @@ def officers(facts: DataFrame, filing_cover: DataFrame) -> DataFrame:
     A ``Proposal`` element marks a candidate proposed for appointment; dashes stay.
     """
     kept = (
-        facts.filter(F.col("element").contains(DIRECTORS) | F.col("element").contains(REMUNERATION))
+        facts.filter(reads("Officer"))
         .withColumn("officerId", extract_text("context", r"(jpcrp.*Member)"))
         .filter(F.col("officerId").isNotNull())
         .withColumn("label", _first_rule(F.replace(F.col("element"), F.lit("Proposal"), F.lit("")), OFFICER_RULES))
@@ -267,6 +272,8 @@ PRIOR_END = "前期末"
 FILER_NAME = CRP + "FilerNameInJapaneseCoverPage"
 SHAREHOLDINGS_TEXT = CRP + "ShareholdingsTextBlock"
 LARGEST_HOLDER_PATTERN = r"(?d)（最大保有会社）である(.+?)については"
+_SPECIFIED_ITEMS = f"contains(element, {lit_sql(SPECIFIED)}) AND relativeYear IN ({lit_sql(CURRENT_END)}, {lit_sql(PRIOR_END)})"
+_HOLDER_NAMES = _elements((FILER_NAME, SHAREHOLDINGS_TEXT))
 
 
 def specified_investments(facts: DataFrame, filing_cover: DataFrame) -> DataFrame:
@@ -275,10 +282,10 @@ def specified_investments(facts: DataFrame, filing_cover: DataFrame) -> DataFram
     Rows without a current-period security name are dropped.  The holding
     entity's name is the filer's own name for the reporting company, the
     name mined from the shareholdings text for the largest holding company,
-    and null for the second largest.
+    and null for the second largest.  A dash is no name.
     """
     items = (
-        facts.filter(F.col("element").contains(SPECIFIED) & F.col("relativeYear").isin(CURRENT_END, PRIOR_END))
+        facts.filter(_SPECIFIED_ITEMS)
         .withColumn("rowId", extract_int("context", r"_Row(\d+)"))
         .filter(F.col("rowId").isNotNull())
         .withColumn("HoldingEntity", F.coalesce(_first_rule(F.col("element"), ENTITY_RULES), F.lit("ReportingCompany")))
@@ -302,10 +309,10 @@ def specified_investments(facts: DataFrame, filing_cover: DataFrame) -> DataFram
     ).filter(F.col("NameOfSecurities").isNotNull())
 
     names = (
-        facts.filter(F.col("element").isin(FILER_NAME, SHAREHOLDINGS_TEXT))
+        facts.filter(_HOLDER_NAMES)
         .groupBy("docId")
-        .agg(sql(first_value_sql(element_is(FILER_NAME)), "filerName"),
-             sql(first_value_sql(element_is(SHAREHOLDINGS_TEXT)), "text"))
+        .agg(sql(null_placeholders_sql(first_value_sql(element_is(FILER_NAME)), DASHES_AND_HYPHEN), "filerName"),
+             sql(null_placeholders_sql(first_value_sql(element_is(SHAREHOLDINGS_TEXT)), DASHES_AND_HYPHEN), "text"))
         .select("docId", "filerName", extract_text("text", LARGEST_HOLDER_PATTERN).alias("largestName"))
     )
     entity = F.col("HoldingEntity")
@@ -347,11 +354,10 @@ VOTING_CONTEXTS = (
 
 def voting_rights(facts: DataFrame, filing_cover: DataFrame) -> DataFrame:
     """Issued shares split into four voting classes; a row only for filings that report the element."""
-    per_filing = facts.filter(_el(VOTING_ELEMENT)).groupBy("docId").agg(
+    per_filing = facts.filter(reads("VotingRights")).groupBy("docId").agg(
         *[sql(clean_number_sql(first_value_sql(f"context = {lit_sql(ctx)}")), col) for ctx, col in VOTING_CONTEXTS]
     )
-    typed = per_filing
-    return schemas.conform(filing_cover.join(typed, "docId", "inner"), schemas.VOTING_RIGHTS)
+    return schemas.conform(filing_cover.join(per_filing, "docId", "inner"), schemas.VOTING_RIGHTS)
 
 
 # ---------------------------------------------------------------------------
@@ -373,6 +379,16 @@ def _sbr(prefix: str, name: str) -> str:
     return f"jp{prefix}-sbr_cor:{name}"
 
 
+# Column -> element per taxonomy prefix, and the elements both forms share.
+BUYBACK_FIELDS = {
+    "dateFile": {p: _sbr(p, "FilingDateCoverPage") for p in ACQUISITION_TEXT},
+    "acquisitionStatus": {p: _sbr(p, e) for p, e in ACQUISITION_TEXT.items()},
+    "disposalStatus": {p: _sbr(p, DISPOSAL_TEXT) for p in ACQUISITION_TEXT},
+    "holdingStatus": {p: _sbr(p, HOLDING_TEXT) for p in ACQUISITION_TEXT},
+}
+BUYBACK_SHARED = {"secCode": SECURITY_CODE, "ordinanceCode": ORDINANCE_DEI, "formCode": DOCUMENT_TYPE_DEI}
+
+
 def buyback_status(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """Acquisition, disposal and holding texts of each buyback report; exactly one row per filing.
 
@@ -380,19 +396,11 @@ def buyback_status(facts: DataFrame, keys: DataFrame) -> DataFrame:
     the company (``crp``) or REIT (``sps``) element names.  Ordinance and form
     codes are read from the facts, not from the catalog.
     """
-    fields = {
-        "dateFile": {p: _sbr(p, "FilingDateCoverPage") for p in ACQUISITION_TEXT},
-        "acquisitionStatus": {p: _sbr(p, e) for p, e in ACQUISITION_TEXT.items()},
-        "disposalStatus": {p: _sbr(p, DISPOSAL_TEXT) for p in ACQUISITION_TEXT},
-        "holdingStatus": {p: _sbr(p, HOLDING_TEXT) for p in ACQUISITION_TEXT},
-    }
-    shared = {"secCode": SECURITY_CODE, "ordinanceCode": ORDINANCE_DEI, "formCode": DOCUMENT_TYPE_DEI}
-    elements = list(shared.values()) + [e for per in fields.values() for e in per.values()]
-    aggs = [sql(null_placeholders_sql(first_value_sql(element_is(e)), DASHES_HYPHEN_NA), k) for k, e in shared.items()]
-    for name, per in fields.items():
+    aggs = [sql(null_placeholders_sql(first_value_sql(element_is(e)), DASHES_HYPHEN_NA), k) for k, e in BUYBACK_SHARED.items()]
+    for name, per in BUYBACK_FIELDS.items():
         for prefix, element in per.items():
             aggs.append(sql(null_placeholders_sql(first_value_sql(element_is(element)), DASHES_HYPHEN_NA), f"{name}_{prefix}"))
-    per_filing = facts.filter(F.col("element").isin(elements)).groupBy("docId").agg(*aggs)
+    per_filing = facts.filter(reads("BuybackStatusReport")).groupBy("docId").agg(*aggs)
 
     def pick(name: str) -> str:
         whens = " ".join(f"WHEN {lit_sql(p)} THEN {name}_{p}" for p in ACQUISITION_TEXT)
@@ -419,7 +427,7 @@ def buyback_status(facts: DataFrame, keys: DataFrame) -> DataFrame:
 # Filing-level attributes: first fact in any context, taken as found.
 SUBMITTER_FIELDS = (
     ("submitterName", LVH + "NameCoverPage"),
-    ("submitterEdinetCode", DEI + "EDINETCodeDEI"),
+    ("submitterCode", DEI + "EDINETCodeDEI"),
     ("dateFile", LVH + "FilingDateCoverPage"),
     ("obligationDate", LVH + "DateWhenFilingRequirementAroseCoverPage"),
     ("isAmendment", DEI + "AmendmentFlagDEI"),
@@ -429,7 +437,7 @@ SUBMITTER_FIELDS = (
 )
 # Holder-level attributes: per holder, the first usable value over its contexts.
 HOLDER_FIELDS = (
-    ("holderEdinetCode", LVH + "EDINETCodeDEI"),
+    ("holderCode", LVH + "EDINETCodeDEI"),
     ("holderName", LVH + "Name"),
     ("holdingPurpose", LVH + "PurposeOfHolding"),
     ("hasImportantProposal", LVH + "ActOfMakingImportantProposalEtc"),
@@ -445,6 +453,8 @@ HOLDER_FIELDS = (
     ("totalAcquisitionFunds", LVH + "TotalAmountOfFundingForAcquisition"),
 )
 MEMBER_PATTERN = r"(?:FilerLargeVolumeHolder|JointHolder)(\d+)Member"
+_OF_A_HOLDER = "contains(context, 'Holder')"
+_OF_THE_SUBMITTER = _elements(e for _, e in SUBMITTER_FIELDS)
 
 
 def large_holdings(facts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -458,7 +468,7 @@ def large_holdings(facts: DataFrame, keys: DataFrame) -> DataFrame:
     holder_elements = [e for _, e in HOLDER_FIELDS]
     # Context order is the first position of the context among all of its facts.
     ctx = (
-        facts.filter(F.col("context").contains("Holder"))
+        facts.filter(_OF_A_HOLDER)
         .withColumn("member", extract_int("context", MEMBER_PATTERN))
         .filter(F.col("member").isNotNull())
         .groupBy("docId", "member", "context")
@@ -473,7 +483,7 @@ def large_holdings(facts: DataFrame, keys: DataFrame) -> DataFrame:
             for i, (name, _) in enumerate(HOLDER_FIELDS)
         ]
     )
-    filing = facts.filter(F.col("element").isin([e for _, e in SUBMITTER_FIELDS])).groupBy("docId").agg(
+    filing = facts.filter(_OF_THE_SUBMITTER).groupBy("docId").agg(
         *[sql(first_value_sql(element_is(e)), name) for name, e in SUBMITTER_FIELDS]
     )
     decimals = ("totalOutstandingShares", "totalSharesHeld", "ownFunds", "totalBorrowings", "otherFunds",
@@ -483,14 +493,14 @@ def large_holdings(facts: DataFrame, keys: DataFrame) -> DataFrame:
         "seqNumber",
         "member",
         "submitterName",
-        "submitterEdinetCode",
+        "submitterCode",
         sql(clean_date_sql("dateFile"), "dateFile"),
         sql(clean_date_sql("obligationDate"), "obligationDate"),
         sql("try_cast(lower(isAmendment) AS boolean)", "isAmendment"),
         sql(clean_number_sql("submissionCount", "int"), "submissionCount"),
         "issuerSecurityCode",
         "issuerName",
-        "holderEdinetCode",
+        "holderCode",
         "holderName",
         "holdingPurpose",
         sql("coalesce(hasImportantProposal, noImportantProposal)", "importantProposal"),
@@ -522,6 +532,7 @@ TENDER_FIELDS = (
     ("opinion", "OpinionOnTenderOffer"),
     ("reasonForOpinion", "ReasonForOpinionTextBlock"),
 )
+TENDER_PREFIXES = ("too", "toi")
 
 
 def tender_offer(facts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -533,16 +544,14 @@ def tender_offer(facts: DataFrame, keys: DataFrame) -> DataFrame:
     that of the shares, not of share options.  Terms the filing does not carry
     stay null.
     """
-    prefixes = ("too", "toi")
-    elements = [FILER_NAME, SECURITY_CODE] + [f"jp{p}_cor:{e}" for p in prefixes for _, e in TENDER_FIELDS]
 
     def first(element: str, name: str) -> Column:
         wanted = f"{element_is(element)} AND NOT contains(context, 'ShareOptions')"
         return sql(null_placeholders_sql(first_value_sql(wanted), DASHES_AND_HYPHEN), name)
 
     aggs = [first(FILER_NAME, "filerName"), first(SECURITY_CODE, "filerCode")]
-    aggs += [first(f"jp{p}_cor:{e}", f"{name}_{p}") for p in prefixes for name, e in TENDER_FIELDS]
-    per_filing = facts.filter(F.col("element").isin(elements)).groupBy("docId").agg(*aggs)
+    aggs += [first(f"jp{p}_cor:{e}", f"{name}_{p}") for p in TENDER_PREFIXES for name, e in TENDER_FIELDS]
+    per_filing = facts.filter(reads("TenderOffer")).groupBy("docId").agg(*aggs)
     own = F.col("ordinanceCodeShort") == "toi"
     terms = keys.join(per_filing, "docId", "inner").select(
         "docId", "seqNumber", "filerName", F.when(own, F.col("filerCode")).alias("ownCode"), own.alias("own"),
@@ -594,3 +603,17 @@ def tender_offer_outcomes(terms: DataFrame, listed: DataFrame) -> DataFrame:
         .select(*offer, "terms.*", "opinion", "tenderedShares", "filings")
         .select(*offer, *conditions, "opinion", "tenderedShares", F.when(F.col("tenderedShares").isNotNull(), enough).alias("minimumReached"), "filings")
     )
+
+
+# SQL conditions on a fact: the facts that the cover and each product are made from.
+READS = {
+    COVER: _elements((FILING_DATE, PERIOD_END, SECURITY_CODE)),
+    "MajorShareholders": f"contains(context, 'MajorShareholdersMember') AND {_elements((NAME_MAJOR, RATIO_MAJOR, SHARES_MAJOR))}",
+    "ShareholderComposition": _elements(e for c in CATEGORIES for e in _composition_elements(c) if e),
+    "Officer": f"contains(element, {lit_sql(DIRECTORS)}) OR contains(element, {lit_sql(REMUNERATION)})",
+    "SpecifiedInvestment": f"({_SPECIFIED_ITEMS}) OR {_HOLDER_NAMES}",
+    "VotingRights": element_is(VOTING_ELEMENT),
+    "BuybackStatusReport": _elements([*BUYBACK_SHARED.values(), *(e for per in BUYBACK_FIELDS.values() for e in per.values())]),
+    "LargeVolumeHoldingReport": f"{_OF_A_HOLDER} OR {_OF_THE_SUBMITTER}",
+    "TenderOffer": _elements([FILER_NAME, SECURITY_CODE, *(f"jp{p}_cor:{e}" for p in TENDER_PREFIXES for _, e in TENDER_FIELDS)]),
+}

@@ -70,8 +70,8 @@ def match_summary(enriched: DataFrame) -> DataFrame:
     """Total, matched and unmatched rows of an enrichment result (zeros when empty)."""
     return enriched.agg(
         F.count(F.lit(1)).alias("total"),
-        F.count("matchedEdinetCode").alias("matched"),
-        F.count_if(F.col("matchedEdinetCode").isNull()).alias("unmatched"),
+        F.count("matchedFilerCode").alias("matched"),
+        F.count_if(F.col("matchedFilerCode").isNull()).alias("unmatched"),
     )
 
 
@@ -85,7 +85,7 @@ def match_method_counts(enriched: DataFrame, name_col: str = "MajorShareholderNa
 def top_unmatched_names(enriched: DataFrame, name_col: str = "MajorShareholderName", k: int = 50) -> DataFrame:
     """The ``k`` most frequent unmatched names (ties by name), to guide new aliases."""
     return (
-        enriched.filter(F.col("matchedEdinetCode").isNull() & F.col(name_col).isNotNull())
+        enriched.filter(F.col("matchedFilerCode").isNull() & F.col(name_col).isNotNull())
         .groupBy(name_col)
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(F.desc("count"), F.asc(name_col))
@@ -99,7 +99,7 @@ def match_accuracy(resolved: DataFrame, disclosed: DataFrame) -> DataFrame:
     ``resolved`` comes from name resolution on ``holderName``.  Names without a
     match have a row with a null method and no precision.
     """
-    right = F.count_if(F.col("matchedEdinetCode") == F.col("holderCode"))
+    right = F.count_if(F.col("matchedFilerCode") == F.col("holderCode"))
     return (
         disclosed.join(resolved, "holderName")
         .groupBy("matchMethod")

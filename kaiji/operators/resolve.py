@@ -275,7 +275,7 @@ def resolve_names(
     names and the alias targets are normalized together in one pass over their
     distinct union, which is stored once and feeds the filer master, the alias
     lookup and every tier.  Returns ``(name_col, normalizedName, lookupKey,
-    matchedEdinetCode, matchedSecCode, matchMethod)``, one row per distinct name.
+    matchedFilerCode, matchedSecCode, matchMethod)``, one row per distinct name.
     """
     work_dir(names.sparkSession)
     raw = (
@@ -294,7 +294,7 @@ def resolve_names(
     per_key = lookup.join(matched, "lookupKey", "left").select(
         "normalizedName",
         "lookupKey",
-        F.col("edinetCode").alias("matchedEdinetCode"),
+        F.col("edinetCode").alias("matchedFilerCode"),
         F.col("secCode").alias("matchedSecCode"),
         F.when(
             (F.col("method") == "exact") & F.col("aliased") & (F.col("lookupKey") != F.col("normalizedName")),
@@ -304,7 +304,7 @@ def resolve_names(
         .alias("matchMethod"),
     )
     return own_keys.join(per_key, "normalizedName", "left").select(
-        F.col("name").alias(name_col), "normalizedName", "lookupKey", "matchedEdinetCode", "matchedSecCode", "matchMethod"
+        F.col("name").alias(name_col), "normalizedName", "lookupKey", "matchedFilerCode", "matchedSecCode", "matchMethod"
     )
 
 
@@ -315,14 +315,14 @@ def enrich(
     aliases: DataFrame,
     cutoff: int = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """``rows`` with ``matchedEdinetCode``, ``matchedSecCode`` and ``matchMethod`` added.
+    """``rows`` with ``matchedFilerCode``, ``matchedSecCode`` and ``matchMethod`` added.
 
     Every input row is kept, matched or not, including rows with a null name.
     """
     resolved = resolve_names(rows, name_col, filers, aliases, cutoff).select(
-        name_col, "matchedEdinetCode", "matchedSecCode", "matchMethod"
+        name_col, "matchedFilerCode", "matchedSecCode", "matchMethod"
     )
-    return rows.join(resolved, name_col, "left").select(*rows.columns, "matchedEdinetCode", "matchedSecCode", "matchMethod")
+    return rows.join(resolved, name_col, "left").select(*rows.columns, "matchedFilerCode", "matchedSecCode", "matchMethod")
 
 
 def pending(rows: DataFrame, enriched: DataFrame | None, keys: list[str]) -> DataFrame:

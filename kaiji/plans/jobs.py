@@ -30,6 +30,7 @@ PROFILED_FORM = "030000"
 TOP_UNMATCHED = 50
 CAUGHT_UP = dt.date(2024, 7, 1)
 ENRICHED_INVESTMENTS = "EnrichedSpecifiedInvestment"
+ENRICHED_HOLDERS = "EnrichedMajorShareholders"
 HOLDER_KEY = ["docId", "seqNumber", "shareholderId"]
 
 
@@ -138,7 +139,7 @@ def _annual(spark: SparkSession, folder: str, facts: DataFrame | None = None) ->
 
 def _stored(spark: SparkSession, product: str, batch: DataFrame, store_root: str | None) -> DataFrame:
     schema, key = schemas.PRODUCTS[product]
-    return _store(spark, store_root).upsert(product, batch, key)
+    return _store(spark, store_root).upsert(product, batch, key, unique=True)
 
 
 def filing_cover(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,14 +262,26 @@ def pending_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return resolve.pending(_read(spark, folder, T.MAJOR_HOLDERS), enriched, HOLDER_KEY)
 
 
-def enrich_major_shareholders(spark: SparkSession, folder: str) -> DataFrame:
-    """Pending major-shareholder rows with the filer codes their names resolve to."""
-    return resolve.enrich(
-        pending_enrichment(spark, folder),
-        "MajorShareholderName",
-        distinct_filers(spark, folder),
-        _read(spark, folder, T.ALIASES),
-    )
+def _linked(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
+    """Major-shareholder rows (the pending ones by default) with the filer codes their names resolve to."""
+    rows = pending_enrichment(spark, folder) if rows is None else rows
+    return resolve.enrich(rows, "MajorShareholderName", distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
+
+
+def enrich_major_shareholders(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The major shareholders that this run linked to filers and added to the stored enriched table.
+
+    The table starts with the enriched rows of ``folder``; rows already in it
+    keep their link, and a second run over the same rows adds none.
+    """
+    store = _store(spark, store_root)
+    if store.read(ENRICHED_HOLDERS) is None:
+        earlier = _read(spark, folder, T.ENRICHED_HOLDERS) if T.table_exists(spark, folder, T.ENRICHED_HOLDERS) else schemas.empty(spark, schemas.ENRICHED_HOLDERS)
+        store.replace(ENRICHED_HOLDERS, earlier.withColumnRenamed("matchedEdinetCode", "matchedFilerCode"))
+    rows = resolve.pending(_read(spark, folder, T.MAJOR_HOLDERS), store.read(ENRICHED_HOLDERS), HOLDER_KEY)
+    added = stored(_linked(spark, folder, rows), "linked-shareholders")
+    store.upsert(ENRICHED_HOLDERS, added, HOLDER_KEY)
+    return added
 
 
 def enrich_table(
@@ -282,7 +295,7 @@ def enrich_table(
     """Resolve the company names in ``name_column`` of any stored table.
 
     Rows whose ``keys`` already appear in ``enriched_table`` (when given and
-    present) are skipped; the rest get ``matchedEdinetCode``,
+    present) are skipped; the rest get ``matchedFilerCode``,
     ``matchedSecCode`` and ``matchMethod``.
     """
     enriched = None
@@ -317,22 +330,22 @@ def enriched_investments(spark: SparkSession, folder: str, store_root: str | Non
     """
     root = store_root or fresh_dir(spark, "products")
     enrich_specified_investments(spark, folder, root, before=caught_up)
-    return enrich_specified_investments(spark, folder, root).withColumnRenamed("matchedEdinetCode", "matchedFilerCode")
+    return enrich_specified_investments(spark, folder, root)
 
 
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Total, matched and unmatched rows of the major-shareholder enrichment."""
-    return reports.match_summary(enrich_major_shareholders(spark, folder))
+    return reports.match_summary(_linked(spark, folder))
 
 
 def match_method_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct names per match method of the major-shareholder enrichment."""
-    return reports.match_method_counts(enrich_major_shareholders(spark, folder))
+    return reports.match_method_counts(_linked(spark, folder))
 
 
 def top_unmatched_names(spark: SparkSession, folder: str, k: int = TOP_UNMATCHED) -> DataFrame:
     """The most frequent shareholder names the enrichment left unmatched, to guide new aliases."""
-    return reports.top_unmatched_names(enrich_major_shareholders(spark, folder), k=k)
+    return reports.top_unmatched_names(_linked(spark, folder), k=k)
 
 
 def cross_shareholdings(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,7 +383,7 @@ def match_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How often each match method finds the filer code that large holders disclose beside their name."""
     disclosed = stored(
         _large_holdings(spark, folder)
-        .select("holderName", F.col("holderEdinetCode").alias("holderCode"))
+        .select("holderName", "holderCode")
         .filter("holderName is not null and holderCode is not null")
         .distinct(),
         "disclosed-codes",
@@ -458,14 +471,15 @@ def listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog rows flattened from the raw listing fetches (the latest fetch wins per listing)."""
     from kaiji.sources import listings
 
-    return listings.listing_ingest(_read(spark, folder, T.LISTINGS))
+    return listings.result_columns(listings.listing_ingest(_read(spark, folder, T.LISTINGS)))
 
 
 def incremental_catalog(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
-    """The catalog maintained from listing fetches by a checkpointed stream."""
+    """The stored catalog brought up to date from listing fetches by a checkpointed stream."""
+    from kaiji.sources import listings
     from kaiji.streaming.incremental import incremental_catalog as run
 
-    return run(spark, folder, state_root)
+    return listings.result_columns(run(spark, folder, state_root))
 
 
 def incremental_extraction(
@@ -535,12 +549,12 @@ def sample_export(spark: SparkSession, folder: str, product: str = SAMPLE_PRODUC
 
 def matched_sample(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """A few enriched major-shareholder rows with their filer codes, for review."""
-    enriched = enrich_major_shareholders(spark, folder)
+    enriched = _linked(spark, folder)
     return (
-        enriched.filter(F.col("matchedEdinetCode").isNotNull())
+        enriched.filter(F.col("matchedFilerCode").isNotNull())
         .orderBy(*HOLDER_KEY)
         .limit(n)
-        .select(*HOLDER_KEY, "MajorShareholderName", "matchedEdinetCode", "matchedSecCode", "matchMethod")
+        .select(*HOLDER_KEY, "MajorShareholderName", "matchedFilerCode", "matchedSecCode", "matchMethod")
     )
 
 
@@ -561,7 +575,7 @@ def _tier(spark: SparkSession, folder: str, methods: list[str], label: str) -> D
         resolved.filter(F.col("matchMethod").isin(methods))
         .select(
             "lookupKey",
-            F.col("matchedEdinetCode").alias("edinetCode"),
+            F.col("matchedFilerCode").alias("edinetCode"),
             F.col("matchedSecCode").alias("secCode"),
             F.lit(label).alias("method"),
         )
@@ -604,11 +618,10 @@ def resolve_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_upsert(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """The enriched major-shareholder table after upserting this run's enrichment into it by key."""
-    store = _store(spark, store_root)
-    if store.read("EnrichedMajorShareholders") is None:
-        store.replace("EnrichedMajorShareholders", _read(spark, folder, T.ENRICHED_HOLDERS))
-    return store.upsert("EnrichedMajorShareholders", enrich_major_shareholders(spark, folder), HOLDER_KEY)
+    """The stored enriched major-shareholder table after this run's links were upserted into it by key."""
+    root = store_root or fresh_dir(spark, "products")
+    enrich_major_shareholders(spark, folder, root)
+    return _store(spark, root).read(ENRICHED_HOLDERS)
 
 
 def custom_enrichment(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,9 +90,9 @@ BUYBACK_STATUS = struct(
     "acquisitionStatus string, disposalStatus string, holdingStatus string"
 )
 LARGE_HOLDINGS = struct(
-    "docId string, seqNumber int, member int, submitterName string, submitterEdinetCode string, dateFile date, "
+    "docId string, seqNumber int, member int, submitterName string, submitterCode string, dateFile date, "
     "obligationDate date, isAmendment boolean, submissionCount int, issuerSecurityCode string, issuerName string, "
-    "holderEdinetCode string, holderName string, holdingPurpose string, importantProposal string, baseDate date, "
+    "holderCode string, holderName string, holdingPurpose string, importantProposal string, baseDate date, "
     "totalOutstandingShares decimal(20,0), totalSharesHeld decimal(20,0), holdingRatio decimal(8,5), "
     "previousHoldingRatio decimal(8,5), ownFunds decimal(20,0), totalBorrowings decimal(20,0), "
     "otherFunds decimal(20,0), totalAcquisitionFunds decimal(20,0)"
@@ -160,6 +160,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def empty(spark, schema: T.StructType) -> DataFrame:
+    """A table without rows."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def literal_frame(spark, rows, ddl: str) -> DataFrame:
     """A small table of literal rows, planned as a local relation inside the JVM.
 
@@ -168,7 +173,7 @@ def literal_frame(spark, rows, ddl: str) -> DataFrame:
     """
     schema = struct(ddl)
     if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return empty(spark, schema)
     structs = [
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
     ]

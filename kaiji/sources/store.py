@@ -5,8 +5,9 @@ whole table or only the rows of one upsert or append; reading takes the newest
 whole version and the rows added since, and of an upserted key the rows of the
 newest version that has it (merge on read).  So a run writes only its own rows,
 and a failed or repeated write leaves what was stored intact.  Streaming jobs
-keep append-only tables in the same way, tagged with the batch id.  Compaction
-is left to ``replace`` or to the table format of the user's platform.
+keep append-only tables in the same way, tagged with the batch id.  When
+``MAX_PARTS`` versions have piled up, the next run first writes the table as one
+whole version, so reading never merges more than that.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from kaiji.session import fresh_dir
 
 # v<number>, "-add" if it holds only a run's own rows, their key columns, the attempt.
 _VERSION = re.compile(r"^v(\d{8})(-add)?((?:\.\w+)*)-[0-9a-f]+$")
+MAX_PARTS = 16
 # Written when the rows are complete and their keys known to be unique.
 _CHECKED = "_CHECKED"
 
@@ -94,27 +96,39 @@ class ProductStore:
             rows = rows.join(newest, same & (F.col("__version") == F.col("__newest")), "left_semi")
         return rows.drop("__version")
 
-    def _write(self, table: str, rows: DataFrame, version: int | None, added: bool, keys: Sequence[str] = ()) -> DataFrame:
+    def _compact(self, table: str) -> None:
+        """Write the table as one whole version once ``MAX_PARTS`` versions have to be merged on reading."""
+        complete = self._complete(table)
+        whole = max((n for n in complete if not complete[n].added), default=0)
+        if sum(n >= whole for n in complete) >= MAX_PARTS:
+            self.replace(table, self.read(table))
+
+    def _write(
+        self, table: str, rows: DataFrame, version: int | None, added: bool, keys: Sequence[str] = (), unique: bool = False
+    ) -> DataFrame:
+        if added and version is None:
+            self._compact(table)
         complete = self._complete(table)
         target = version if version is not None else max(complete, default=0) + 1
         if target not in complete:
             kind = "-add" + "".join(f".{key}" for key in keys) if added else ""
             out = f"{self.root}/{table}/v{target:08d}{kind}-{uuid.uuid4().hex[:12]}"
             rows.write.parquet(out)
-            if keys and not self.spark.read.parquet(out).groupBy(*keys).count().filter("count > 1").isEmpty():
+            if keys and not unique and not self.spark.read.parquet(out).groupBy(*keys).count().filter("count > 1").isEmpty():
                 raise ValueError(f"duplicate key {tuple(keys)} in the rows for {table}")
             marker, fs = self._fs(f"{out}/{_CHECKED}")
             fs.create(marker).close()
         return self.read(table, target)
 
-    def upsert(self, table: str, batch: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
+    def upsert(self, table: str, batch: DataFrame, keys: Sequence[str], version: int | None = None, unique: bool = False) -> DataFrame:
         """Add ``batch``, whose rows replace stored ones with the same key, and return the table.
 
-        Fails if a key occurs twice in the batch.  ``version`` pins the version
-        number: a retried micro-batch whose version is already complete returns
-        it instead of writing again.
+        Fails if a key occurs twice in the batch; ``unique`` leaves that check
+        out for rows that were just grouped by their keys.  ``version`` pins the
+        version number: a retried micro-batch whose version is already complete
+        returns it instead of writing again.
         """
-        return self._write(table, batch, version, True, keys if set(keys) <= set(batch.columns) else ())
+        return self._write(table, batch, version, True, keys if set(keys) <= set(batch.columns) else (), unique)
 
     def merge(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert those of ``rows`` that differ from the stored ones; the same rows again write nothing."""

@@ -11,7 +11,7 @@ from kaiji.plans import jobs
 from kaiji.sources import archives
 from kaiji.sources import tables as T
 from kaiji.sources.store import ProductStore
-from kaiji.streaming.incremental import incremental_extraction
+from kaiji.streaming.incremental import incremental_extraction, landed_rejects
 
 HEADER = "要素ID\t項目名\tコンテキストID\t相対年度\t値"
 
@@ -81,9 +81,30 @@ def test_archives_that_land_before_their_listing(spark, sf001, scratch):
     again = incremental_extraction(spark, late, f"{scratch}/state")
     assert first < again.count()
     assert _rows(again) == _rows(incremental_extraction(spark, sf001, f"{scratch}/fresh"))
-    rejects = spark.read.parquet(f"{scratch}/state/IngestRejects").select("docId", "reason").distinct()
-    expected = jobs.ingest_rejects(spark, sf001).filter("reason not in ('missing', 'unknown_filing')")
-    assert _rows(rejects) == _rows(expected.select("docId", "reason").distinct())
+    rejects = _rows(landed_rejects(spark, f"{scratch}/state"))
+    expected = jobs.ingest_rejects(spark, sf001).filter("reason <> 'missing'")
+    assert rejects == _rows(expected) and any("unknown_filing" in row for row in rejects)
+
+
+def test_only_archives_of_unlisted_filings_wait(spark, scratch):
+    """A filing whose form has no taxonomy prefix is rejected, not kept for later."""
+    for name, rows, ddl in [
+        (T.FORM_MASTER, [("010", "1", "crp"), ("020", "1", None)], "ordinanceCode string, formCode string, ordinanceCodeShort string"),
+        (T.CATALOG, [("A", 1, "020", "1"), ("B", 1, "010", "1")], "docID string, seqNumber int, ordinanceCode string, formCode string"),
+        (T.ARCHIVES, [("A", bytearray(b"x")), ("B", bytearray(b"x")), ("C", bytearray(b"x"))], "docId string, payload binary"),
+    ]:
+        spark.createDataFrame(rows, ddl).write.parquet(f"{scratch}/tables/{name}.parquet")
+    incremental_extraction(spark, f"{scratch}/tables", f"{scratch}/state")
+    assert {r.docId: r.reason for r in landed_rejects(spark, f"{scratch}/state").collect()} == {"A": "unknown_filing", "B": "not_zip", "C": "unknown_filing"}
+    assert [r.docId for r in spark.read.parquet(f"{scratch}/state/PendingArchives").collect()] == ["C"]
+
+
+def test_shareholders_are_linked_once(spark, sf0001, scratch):
+    first = jobs.enrich_major_shareholders(spark, sf0001, scratch)
+    table = ProductStore(spark, scratch).read(jobs.ENRICHED_HOLDERS)
+    assert first.count() == jobs.pending_enrichment(spark, sf0001).count() > 0
+    assert table.count() == first.count() + T.read_table(spark, sf0001, T.ENRICHED_HOLDERS).count()
+    assert jobs.enrich_major_shareholders(spark, sf0001, scratch).isEmpty()
 
 
 def test_holdings_are_resolved_once(spark, sf0001, scratch):
@@ -96,7 +117,7 @@ def test_holdings_are_resolved_once(spark, sf0001, scratch):
 def test_review_jobs_agree_with_the_enriched_rows(spark, sf001):
     """Summary, unmatched names and the sample, worked out again in plain Python."""
     rows = jobs.enrich_major_shareholders(spark, sf001).collect()
-    matched = [r for r in rows if r.matchedEdinetCode is not None]
+    matched = [r for r in rows if r.matchedFilerCode is not None]
     summary = jobs.match_summary(spark, sf001).first().asDict()
     assert sorted(v for v in summary.values() if isinstance(v, int))[-1] == len(rows)
     assert {len(matched), len(rows) - len(matched)} <= set(summary.values())
@@ -122,7 +143,7 @@ def test_unmatched_names_and_repeated_forms(spark, sf0001):
     rows = jobs.enrich_major_shareholders(spark, sf0001).collect()
     counts = {}
     for r in rows:
-        if r.matchedEdinetCode is None and r.MajorShareholderName is not None:
+        if r.matchedFilerCode is None and r.MajorShareholderName is not None:
             counts[r.MajorShareholderName] = counts.get(r.MajorShareholderName, 0) + 1
     top = [tuple(r) for r in jobs.top_unmatched_names(spark, sf0001, 5).collect()]
     assert [n for _, n in top] == sorted(counts.values(), reverse=True)[:5]

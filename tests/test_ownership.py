@@ -98,7 +98,7 @@ def test_tender_offers_are_followed_to_their_result(spark):
 
 
 def test_accuracy_counts_each_disclosed_pair_once(spark):
-    resolved = spark.createDataFrame([("a", "E1", "exact"), ("b", None, None)], "holderName string, matchedEdinetCode string, matchMethod string")
+    resolved = spark.createDataFrame([("a", "E1", "exact"), ("b", None, None)], "holderName string, matchedFilerCode string, matchMethod string")
     disclosed = spark.createDataFrame([("a", "E1"), ("a", "E2"), ("b", "E1")], "holderName string, holderCode string")
     found = {tuple(r) for r in reports.match_accuracy(resolved, disclosed).collect()}
     assert found == {("exact", 2, 1, 0.5), (None, 1, 0, None)}

@@ -100,6 +100,19 @@ def test_specified_investment_rules(spark):
     assert got[("SecondLargestHoldingCompany", 2)]["HoldingEntityName"] is None
 
 
+@pytest.mark.parametrize("dash", ["－", " - "])
+def test_a_dash_is_no_name_of_a_holding_entity(spark, dash):
+    facts = _facts(spark, [
+        ("D1", 0, "jpcrp_cor:FilerNameInJapaneseCoverPage", "FilingDateInstant", None, dash),
+        ("D1", 1, "jpcrp_cor:FilerNameInJapaneseCoverPage", "FilingDateInstant", None, "青空工業"),
+        ("D1", 2, "jpcrp_cor:ShareholdingsTextBlock", "X", None, dash),
+        ("D1", 3, "jpcrp_cor:NameOfSecuritiesSpecifiedInvestment", "C_Row1", "当期末", "甲"),
+        ("D1", 4, "jpcrp_cor:NameOfSecuritiesLargestHoldingCompanySpecifiedInvestment", "C_Row1", "当期末", "乙"),
+    ])
+    got = products.specified_investments(facts, _cover(spark, facts)).collect()
+    assert [r["HoldingEntityName"] for r in got] == [None, None]
+
+
 def test_voting_rights_unknown_context_gives_null_row(spark):
     facts = _facts(spark, [("D1", 0, "jpcrp_cor:NumberOfSharesIssuedSharesVotingRights", "Other", None, "5")])
     got = products.voting_rights(facts, _cover(spark, facts)).collect()

@@ -61,7 +61,7 @@ def test_alias_then_exact_is_manual(spark):
     names = spark.createDataFrame([("青空ガス",)], "name string")
     aliases = spark.createDataFrame([(1, "青空ガス", "青空瓦斯")], "line int, normalized_name string, correct_name string")
     got = resolve.resolve_names(names, "name", _filers(spark), aliases).collect()[0]
-    assert (got["matchedEdinetCode"], got["matchMethod"]) == ("E3", "manual")
+    assert (got["matchedFilerCode"], got["matchMethod"]) == ("E3", "manual")
 
 
 def test_empty_key_never_matches(spark):
@@ -72,7 +72,7 @@ def test_empty_key_never_matches(spark):
     names = spark.createDataFrame([("若葉信託銀行株式会社",), ("青空工業従業員持株会",)], "name string")
     aliases = spark.createDataFrame([], "line int, normalized_name string, correct_name string")
     got = resolve.resolve_names(names, "name", filers, aliases).collect()
-    assert all(r["matchedEdinetCode"] is None for r in got)
+    assert all(r["matchedFilerCode"] is None for r in got)
 
 
 def test_alias_last_line_wins_and_single_hop(spark):
@@ -138,7 +138,7 @@ def test_tier_jobs_partition_the_cascade(spark, sf001):
 
     resolved = jobs.resolve_names(spark, sf001)
     matched = {
-        (r["lookupKey"], r["matchedEdinetCode"], r["matchMethod"].replace("manual", "exact"))
+        (r["lookupKey"], r["matchedFilerCode"], r["matchMethod"].replace("manual", "exact"))
         for r in resolved.filter(F.col("matchMethod").isNotNull()).collect()
     }
     tiers = set()

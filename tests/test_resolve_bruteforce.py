@@ -94,9 +94,9 @@ def test_matched_codes_equal_python_cascade(spark, data_dir, folder_name):
     for r in sorted(T.read_table(spark, folder, T.ALIASES).collect(), key=lambda r: r["line"]):
         aliases[r["normalized_name"]] = r["correct_name"]
     got = {
-        r["MajorShareholderName"]: ((r["matchedEdinetCode"], r["matchedSecCode"]) if r["matchedEdinetCode"] else None, r["matchMethod"])
+        r["MajorShareholderName"]: ((r["matchedFilerCode"], r["matchedSecCode"]) if r["matchedFilerCode"] else None, r["matchMethod"])
         for r in jobs.enrich_major_shareholders(spark, folder).select(
-            "MajorShareholderName", "matchedEdinetCode", "matchedSecCode", "matchMethod"
+            "MajorShareholderName", "matchedFilerCode", "matchedSecCode", "matchMethod"
         ).distinct().collect()
     }
     for name, result in got.items():

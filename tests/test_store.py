@@ -1,8 +1,6 @@
-"""Keyed upsert and the versioned product store."""
+"""The versioned product store."""
 
-import pytest
-
-from kaiji.operators.upsert import keyed_upsert
+from kaiji.sources import store as store_module
 from kaiji.sources.store import ProductStore
 
 SCHEMA = "k int, v string"
@@ -12,10 +10,21 @@ def _rows(df):
     return sorted(map(tuple, df.collect()))
 
 
-def test_upsert_replaces_by_key(spark):
-    old = spark.createDataFrame([(1, "old"), (2, "old")], SCHEMA)
-    new = spark.createDataFrame([(2, "new"), (3, "new")], SCHEMA)
-    assert _rows(keyed_upsert(old, new, ["k"])) == [(1, "old"), (2, "new"), (3, "new")]
+def test_upsert_replaces_by_key(spark, scratch):
+    store = ProductStore(spark, scratch)
+    store.upsert("T", spark.createDataFrame([(1, "old"), (2, "old")], SCHEMA), ["k"])
+    now = store.upsert("T", spark.createDataFrame([(2, "new"), (3, "new")], SCHEMA), ["k"])
+    assert _rows(now) == [(1, "old"), (2, "new"), (3, "new")] and now.columns == ["k", "v"]
+
+
+def test_reading_merges_a_bounded_number_of_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    store = ProductStore(spark, scratch)
+    for run in range(8):
+        now = store.upsert("T", spark.createDataFrame([(0, str(run)), (run + 1, str(run))], SCHEMA), ["k"])
+        assert _rows(now) == [(0, str(run))] + [(n + 1, str(n)) for n in range(run + 1)]
+        assert now._jdf.queryExecution().analyzed().toString().count("Relation") <= 2 * 3
+    assert any(not v.added for v in store._complete("T").values())
 
 
 def test_upsert_twice_equals_once(spark, scratch):
@@ -34,21 +43,9 @@ def test_pinned_version_is_written_once(spark, scratch):
     assert _rows(again) == [(1, "a")]
 
 
-def test_duplicate_keys_in_a_batch_fail(spark):
-    batch = spark.createDataFrame([(1, "a"), (1, "b")], SCHEMA)
-    with pytest.raises(Exception):
-        keyed_upsert(None, batch, ["k"]).collect()
-
-
 def test_append_adds_rows_and_empty_batch_is_noop(spark, scratch):
     store = ProductStore(spark, scratch)
     store.replace("C", spark.createDataFrame([(1, "a")], SCHEMA))
     assert _rows(store.append("C", spark.createDataFrame([(2, "b")], SCHEMA))) == [(1, "a"), (2, "b")]
     assert _rows(store.append("C", spark.createDataFrame([], SCHEMA))) == [(1, "a"), (2, "b")]
     assert store.versions("C") == [1, 2]
-
-
-def test_upsert_keeps_the_stored_column_order(spark):
-    old = spark.createDataFrame([("x", 1)], "v string, k int")
-    new = spark.createDataFrame([("y", 2)], "v string, k int")
-    assert keyed_upsert(old, new, ["k"]).columns == ["v", "k"]

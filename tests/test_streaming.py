@@ -3,7 +3,8 @@
 import os
 
 from kaiji.plans import jobs
-from kaiji.sources import archives
+from kaiji.sources import archives, listings
+from kaiji.sources import tables as T
 
 
 def _rows(df):
@@ -29,7 +30,10 @@ def test_incremental_catalog_rerun_changes_nothing(spark, sf001, scratch):
     state = os.path.join(scratch, "catalog")
     first = _rows(jobs.incremental_catalog(spark, sf001, state))
     again = _rows(jobs.incremental_catalog(spark, sf001, state))
-    assert first == again == _rows(jobs.listing_ingest(spark, sf001))
+    fetched = jobs.listing_ingest(spark, sf001)
+    key = ["dateFile", "seqNumber", "docID"]
+    older = listings.result_columns(T.read_table(spark, sf001, T.CATALOG)).distinct().join(fetched, key, "left_anti")
+    assert first == again == _rows(fetched.unionByName(older)) and not older.isEmpty()
 
 
 def test_whole_extraction_stores_the_same_rows_as_single_products(spark, sf001, scratch):
@@ -55,8 +59,6 @@ def test_whole_extraction_stores_the_same_rows_as_single_products(spark, sf001,
 def test_incremental_catalog_merges_a_day_fetched_again_later(spark, scratch):
     import datetime as dt
 
-    from kaiji.sources import listings
-
     warehouse = os.path.join(scratch, "warehouse")
     landing = os.path.join(warehouse, "listing_days.parquet")
     schema = "fetchId bigint, listDate date, fetchedAt timestamp_ntz, httpStatus int, body string"
@@ -67,12 +69,15 @@ def test_incremental_catalog_merges_a_day_fetched_again_later(spark, scratch):
     second = [(3, day, dt.datetime(2025, 1, 5), 200,
                '{"results": [{"docID": "A", "seqNumber": 1, "filerName": "new"}, {"docID": "B", "seqNumber": 2}]}')]
     spark.createDataFrame(first, schema).write.mode("append").parquet(landing)
+    spark.createDataFrame([("A", day, 1, "oldest")], "docID string, dateFile date, seqNumber int, filerName string").write.parquet(
+        os.path.join(warehouse, "filings.parquet")
+    )
     state = os.path.join(scratch, "state")
     after_first = _rows(jobs.incremental_catalog(spark, warehouse, state))
     assert len(after_first) == 2
     spark.createDataFrame(second, schema).write.mode("append").parquet(landing)
     after_second = jobs.incremental_catalog(spark, warehouse, state)
-    expected = listings.listing_ingest(spark.createDataFrame(first + second, schema))
+    expected = listings.result_columns(listings.listing_ingest(spark.createDataFrame(first + second, schema)))
     assert _rows(after_second) == _rows(expected)
     names = {r["docID"]: r["filerName"] for r in after_second.collect()}
     assert names == {"A": "new", "B": None, "C": None}
@@ -80,7 +85,6 @@ def test_incremental_catalog_merges_a_day_fetched_again_later(spark, scratch):
 
 
 def test_incremental_extraction_over_two_landings(spark, sf001, scratch):
-    from kaiji.sources import tables as T
 
     warehouse = os.path.join(scratch, "warehouse")
     for name in (T.CATALOG, T.FORM_MASTER):
@@ -119,7 +123,6 @@ def test_incremental_extraction_of_several_products(spark, sf001, scratch):
 
 def test_extraction_from_stored_facts_equals_single_products(spark, sf001, scratch):
     from kaiji.plans import extraction
-    from kaiji.sources import tables as T
     from kaiji.sources.store import ProductStore
 
     counts = {r["product"]: r["rows"] for r in extraction.extract_from_facts(spark, sf001, store_root=scratch).collect()}
