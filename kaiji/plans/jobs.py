@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kaiji import schemas
-from kaiji.operators import catalog, ownership, products, reports, resolve
+from kaiji.operators import boards, catalog, ownership, passages, products, reports, resolve
 from kaiji.session import fresh_dir, work_dir
 from kaiji.sources import archives
 from kaiji.sources import tables as T
@@ -379,6 +379,34 @@ def shareholder_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ownership.shareholder_changes(_read(spark, folder, T.MAJOR_HOLDERS), _read(spark, folder, T.ALIASES))
 
 
+def ultimate_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each listed company every other one owns, directly and through chains of companies."""
+    return ownership.ultimate_owners(_read(spark, folder, T.MAJOR_HOLDERS), distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
+
+
+def filer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every large holder's name and securities code on the day of its report, beside its name today."""
+    return ownership.filer_as_of(_large_holdings(spark, folder), _read(spark, folder, T.CATALOG))
+
+
+def board_interlocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of listed companies whose boards share directors or auditors."""
+    facts, cov = _annual(spark, folder)
+    return boards.board_interlocks(products.officers(facts, cov))
+
+
+def changed_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentences each company added to its business risks or dropped since its previous annual report."""
+    return passages.changed_passages(*_annual(spark, folder))
+
+
+def threshold_crossings(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Holders whose stake in an issuer crossed 5 %, from reports taken in as they arrive."""
+    from kaiji.streaming.incremental import threshold_crossings as run
+
+    return run(spark, folder, state_root)
+
+
 def match_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How often each match method finds the filer code that large holders disclose beside their name."""
     disclosed = stored(
@@ -474,6 +502,13 @@ def listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return listings.result_columns(listings.listing_ingest(_read(spark, folder, T.LISTINGS)))
 
 
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every listing over the repeated fetches of its day, and when it held."""
+    from kaiji.sources import listings
+
+    return listings.result_columns(listings.listing_history(_read(spark, folder, T.LISTINGS)))
+
+
 def incremental_catalog(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """The stored catalog brought up to date from listing fetches by a checkpointed stream."""
     from kaiji.sources import listings

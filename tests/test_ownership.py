@@ -102,3 +102,45 @@ def test_accuracy_counts_each_disclosed_pair_once(spark):
     disclosed = spark.createDataFrame([("a", "E1"), ("a", "E2"), ("b", "E1")], "holderName string, holderCode string")
     found = {tuple(r) for r in reports.match_accuracy(resolved, disclosed).collect()}
     assert found == {("exact", 2, 1, 0.5), (None, 1, 0, None)}
+
+
+def test_chains_of_stakes_equal_the_inverse_matrix(spark):
+    """Stakes through cycles and chains against (1 - D)^-1 - 1; a company owned in full is faulty."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    codes = [f"{1000 + i}0" for i in range(12)]
+    names = [f"会社{chr(0x30A1 + 3 * i)}{chr(0x4E00 + 7 * i)}製作" for i in range(12)]
+    stakes = np.where(rng.random((12, 12)) < 0.3, rng.integers(1, 40, (12, 12)) / 100, 0)
+    np.fill_diagonal(stakes, 0)
+    stakes[3, 4], stakes[4, 3] = 0.7, 0.6
+    stakes[:, 5] = 0.2
+    rows = [
+        (f"D{c}", 1, DAY, DAY, codes[c], names[o], str(stakes[o, c]))
+        for o in range(12) for c in range(12) if stakes[o, c] > 0
+    ] + [("OLD", 1, DAY, dt.date(2020, 1, 1), codes[0], names[1], "0.9"), ("X", 1, DAY, DAY, codes[0], "知らない人", "0.2")]
+    ddl = "docId string, seqNumber int, SubmissionDate date, FiscalPeriodEnd date, SecuritiesCode string, MajorShareholderName string, ratio string"
+    holders = spark.createDataFrame(rows, ddl).selectExpr("*", "cast(ratio as decimal(8,5)) VotingRightsRatio")
+    filers = spark.createDataFrame([(n, f"E{i}", codes[i]) for i, n in enumerate(names)], "filerName string, edinetCode string, secCode string")
+    stakes[:, stakes.sum(axis=0) >= 1] = 0
+    total = np.linalg.inv(np.eye(12) - stakes) - np.eye(12)
+    expected = {(codes[o], codes[c]): (stakes[o, c], total[o, c]) for o in range(12) for c in range(12) if o != c and total[o, c] >= 0.001}
+    found = {(r[0], r[1]): (r[2], r[3]) for r in ownership.ultimate_owners(holders, filers, schemas.literal_frame(spark, [], NO_ALIASES)).collect()}
+    assert found.keys() == expected.keys() and len(expected) > 30
+    assert all(abs(found[k][i] - expected[k][i]) < 1e-6 for k in expected for i in (0, 1))
+    assert ownership.ultimate_owners(holders.limit(0), filers, schemas.literal_frame(spark, [], NO_ALIASES)).isEmpty()
+
+
+def test_crossings_do_not_depend_on_the_order_of_arrival(spark, sf001, scratch):
+    """The facts of the large-shareholding reports land in two parts that cut filings in two."""
+    from kaiji.plans import jobs
+    from kaiji.sources import tables as T
+
+    facts = T.read_table(spark, sf001, T.FACTS)
+    for name in (T.CATALOG, T.FORM_MASTER):
+        T.read_table(spark, sf001, name).write.parquet(f"{scratch}/{name}.parquet")
+    for part in (1, 0):
+        facts.filter(f"ordinal % 2 = {part}").coalesce(1).write.mode("append").parquet(f"{scratch}/{T.FACTS}.parquet")
+        now = sorted(map(repr, jobs.threshold_crossings(spark, scratch, f"{scratch}/state").collect()))
+    assert now == sorted(map(repr, jobs.threshold_crossings(spark, sf001).collect())) and now
+    assert now == sorted(map(repr, jobs.threshold_crossings(spark, scratch, f"{scratch}/state").collect()))
