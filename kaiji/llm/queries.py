@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kaiji.llm import bpe, decontamination, exact_dedup, language, repeated_passages as passages, simhash, surrogates, token_files, web_archive
+from kaiji.llm import alignment, bpe, decontamination, exact_dedup, hard_negatives, language, packing
+from kaiji.llm import repeated_passages as passages, simhash, surrogates, token_files, web_archive
 from kaiji.llm.common import documents
 from kaiji.session import fresh_dir
 
@@ -21,6 +22,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def tokenizer_text(name: str) -> str:
+    with open(tokenizer_file(name), encoding="utf-8") as file:
+        return file.read()
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash over three-word shingles and its group of near duplicates (3 bits or fewer apart)."""
     found = simhash.near_duplicates(documents(spark, folder), shingle=3, max_bits=3)
@@ -80,9 +86,7 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in the corpus's token files, written and read back, with a checksum of its ids."""
-    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
-        tokenizer = file.read()
-    return token_files.token_table(documents(spark, folder), tokenizer, end_id=2)
+    return token_files.token_table(documents(spark, folder), tokenizer_text("byte_bpe_50k.json"), end_id=2)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +102,31 @@ def surrogate_texts(spark: SparkSession, folder: str, key: bytes = b"corpus rele
     Pass a secret ``key`` of your own when the result leaves the house.
     """
     return surrogates.replace_personal_data(documents(spark, folder).select("doc_id", "text"), key)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector: three for each of its five closest vectors of the same label.
+
+    Components are rounded down to 256ths.  The labels of every seventh vector
+    are moved on by one, as labels that do not fit the vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vector = F.when(finite, F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", label.alias("label"), vector.alias("vector"))
+    return hard_negatives.mine(rows, F.col("vec_id") % 50 == 0)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences of up to 4,096 ids, with a checksum of each piece's ids."""
+    cut = packing.pieces(documents(spark, folder), tokenizer_text("word_bpe_49k.json"), end_id=2)
+    return packing.pack(cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, with corpus-wide counts of linked ids."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = alignment.align_documents(documents(spark, folder), tokenizer_text("byte_bpe_50k.json"), model)
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return alignment.score(aligned).select(*columns)

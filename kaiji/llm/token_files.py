@@ -17,7 +17,6 @@ order among themselves; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import os
 import re
 import struct
 import zlib
@@ -27,10 +26,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from kaiji.llm.binary_files import read_files, write_files
 from kaiji.llm.common import slices
+from kaiji.llm.words import WordIds, load
 from kaiji.session import fresh_dir, ship_by_value
 from kaiji.sources.store import stored
 
@@ -41,8 +40,6 @@ HEAD = "<8sQQQqQ"
 SEQUENCE = "<QQQ"
 SELECT_EVERY = 64
 SHARD_IDS = 8_000_000
-CACHED_WORDS = 300_000
-WORDS_AT_ONCE = 2_000
 LONG_WORD = 200
 
 # White space that a cut before a single space could tear apart.
@@ -142,28 +139,17 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str) -> None:
-        # Spark's tasks already use every core; more threads only take memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(own.ids, self.type).tobytes() for own in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        loaded = load(tokenizer)
+        self.type = np.dtype("<u2" if loaded.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words = WordIds(loaded, self.type.str, before=" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [None if SPACES.search(text) else text.split(" ") for text in texts]
         # A text with very long words gains nothing and would fill the memory.
         split = [words if words and len(max(words, key=len)) <= LONG_WORD else None for words in split]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({word for words in split if words for word in words[1:]} - self.known.keys())
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            part = new[start : start + WORDS_AT_ONCE]
-            self.known.update(zip(part, self.whole([f" {word}" for word in part])))
-        firsts = iter(self.whole([text if words is None else words[0] for text, words in zip(texts, split)]))
-        return [next(firsts) + b"".join(map(self.known.__getitem__, words[1:] if words else ())) for words in split]
+        self.words.learn({word for words in split if words for word in words[1:]})
+        firsts = iter(self.words.whole([text if words is None else words[0] for text, words in zip(texts, split)]))
+        return [next(firsts) + self.words.of(words[1:] if words else []) for words in split]
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:

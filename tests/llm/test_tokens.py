@@ -38,7 +38,7 @@ def test_encode_equals_the_library_and_decodes(docs, rows, ranks, chunk, overlap
 def test_words_encoded_once_equal_whole_texts(tokenizer):
     pick, coder = random.Random(1), token_files.WordEncoder(tokenizer)
     texts = ["".join(pick.choice(" \n\tab'1.,é漢s! ") for _ in range(pick.randint(0, 14))) for _ in range(5_000)]
-    assert coder.encode(texts) == coder.whole(texts)
+    assert coder.encode(texts) == coder.words.whole(texts)
 
 
 def test_elias_fano():
