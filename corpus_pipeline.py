@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame.  It is
 written as Parquet and read back as the next stage's documents, so a stage works
 on all that its predecessor kept and a lost executor repeats only its own tasks.
+
+Defined results for odd input: documents without text whose language nothing else
+tells are rejected; the filters keep all columns of the documents, whatever their
+names, and tell rows with one id apart by their text; an empty table passes all
+stages.
 """
 
 from __future__ import annotations

@@ -84,16 +84,17 @@ def _encode_column(frame: DataFrame, text: str, ranks: dict[bytes, int]) -> Data
 
 def _encode_long(docs: DataFrame, ranks: dict[bytes, int], size: int, overlap: int) -> DataFrame:
     """The same for texts over one chunk: the chunks of one text are worked on by many tasks."""
-    key = free_name(docs, "text_key")
+    key, coded_key = free_name(docs, "text_key"), free_name(docs, "coded_key")
     # A repeated text is encoded once; its digest stands for it.
     docs = docs.withColumn(key, F.sha2("text", 256))
     texts = docs.select(F.col(key).alias("key"), "text").dropDuplicates(["key"])
-    starts = F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(size)))
-    chunks = (
-        texts.select("key", F.length("text").alias("chars"), "text", starts.alias("start"))
-        .select("key", "chars", "start", F.substring("text", F.col("start") + 1, F.lit(size + overlap)).alias("chunk"))
-        .repartition("key", "start")
-    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text_key, text in _rows(batches):
+            for start in range(0, len(text), size):
+                yield _row(key=text_key, chars=len(text), start=start, chunk=text[start : start + size + overlap])
+
+    chunks = texts.mapInArrow(cut, "key string, chars long, start long, chunk string").repartition("key", "start")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -105,11 +106,11 @@ def _encode_long(docs: DataFrame, ranks: dict[bytes, int], size: int, overlap: i
                 heads.append([start + end for end in ends if end <= overlap])
                 tails.append([start + end for end in ends if end >= size])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(heads, pa.list_(pa.int32())), pa.array(tails, pa.list_(pa.int32()))],
+                [*batch.columns, pa.array(heads, pa.list_(pa.int64())), pa.array(tails, pa.list_(pa.int64()))],
                 names=[*batch.schema.names, "heads", "tails"],
             )
 
-    split_chunks = stored(chunks.mapInArrow(split, f"{_ddl(chunks)}, heads array<int>, tails array<int>"), "text-chunks")
+    split_chunks = stored(chunks.mapInArrow(split, f"{_ddl(chunks)}, heads array<long>, tails array<long>"), "text-chunks")
     # Where this chunk and the one before it first agree; none if a pre-token is longer than the overlap.
     before = split_chunks.select("key", (F.col("start") + size).alias("start"), F.col("tails").alias("before"))
     cuts = split_chunks.join(before, ["key", "start"], "left").select(
@@ -117,22 +118,30 @@ def _encode_long(docs: DataFrame, ranks: dict[bytes, int], size: int, overlap: i
     )
     # A chunk without a cut belongs to the piece that began before it.
     pieces = cuts.filter("cut is not null").groupBy("key").agg(F.array_sort(F.collect_list("cut")).alias("cuts"))
-    pieces = (
-        texts.join(pieces, "key")
-        .select("key", "text", "cuts", F.posexplode("cuts").alias("piece", "cut"))
-        .select(
-            "key",
-            "piece",
-            F.expr("substring(text, cut + 1, coalesce(try_element_at(cuts, piece + 2), length(text)) - cut)").alias("piece_text"),
-        )
-        .repartition("key", "piece")
-    )
+
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text_key, text, cuts in _rows(batches):
+            for piece, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(text)])):
+                yield _row(key=text_key, piece=piece, piece_text=text[start:end])
+
+    pieces = texts.join(pieces, "key").mapInArrow(pieces_of, "key string, piece long, piece_text string").repartition("key", "piece")
     coded = _encode_column(pieces, "piece_text", ranks)
     in_order = F.array_sort(F.collect_list(F.struct("piece", "ids")))
     joined = coded.groupBy("key").agg(in_order.alias("coded")).select(
-        F.col("key").alias("coded_key"), F.expr("unhex(array_join(transform(coded, p -> hex(p.ids)), ''))").alias("ids")
+        F.col("key").alias(coded_key), F.expr("unhex(array_join(transform(coded, p -> hex(p.ids)), ''))").alias("ids")
     )
-    return docs.join(joined, docs[key] == F.col("coded_key")).select(*[c for c in docs.columns if c != key], "ids")
+    return docs.join(joined, docs[key] == F.col(coded_key)).select(*[c for c in docs.columns if c != key], "ids")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """One row at a time: a text may be very long."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield tuple(column[at].as_py() for column in batch.columns)
+
+
+def _row(**values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values])
 
 
 def _ddl(frame: DataFrame) -> str:

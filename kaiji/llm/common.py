@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,10 +26,23 @@ def free_name(frame: DataFrame, wanted: str) -> str:
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``SLICE_ROWS``."""
+    """The same rows in batches of at most ``SLICE_ROWS``.
+
+    Spark keeps a Python process for its next task.  So what a batch no longer
+    needs is given back to the system, not kept for later.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):
             yield batch.slice(start, SLICE_ROWS)
+        del batch
+        give_back_memory()
+
+
+def give_back_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:  # glibc only
+        trim(0)
 
 
 def utf8(column: pa.Array) -> list[bytes]:

@@ -34,13 +34,14 @@ from pyspark.sql import functions as F
 
 from kaiji.llm.common import free_name, slices, utf8
 from kaiji.session import ship_by_value
+from kaiji.sources.store import stored
 
 ship_by_value(__name__)
 
 WINDOW = 10
 SHARD_WORDS = 2_000_000
 SAMPLE_EVERY = 16
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 # Bytes between words become spaces, A-Z become a-z.
 WORD_BYTES = bytes(
@@ -235,8 +236,11 @@ def contamination(
     """
     empty = (F.lit(0).cast("long"), F.array().cast("array<struct<from:int,to:int>>"), F.array().cast("array<string>"))
     result = docs.drop(*found).select("*", *(value.alias(name) for name, value in zip(found, empty)))
-    for phrases in list(benchmark_blocks(benchmark, window, block_bytes)) or [read_phrases([], window)]:
-        result = _search(result, phrases)
+    blocks = benchmark_blocks(benchmark, window, block_bytes)
+    result = _search(result, next(blocks, None) or read_phrases([], window))
+    for phrases in blocks:
+        # Stored, so that neither a task nor the driver holds two blocks.
+        result = _search(stored(result, "searched-documents"), phrases)
     return result
 
 

@@ -144,12 +144,12 @@ def drop_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
 
     A unique text never leaves its partition.
     """
-    digest, hashed = free_name(docs, "text_digest"), free_name(docs, "text_hash")
+    digest, hashed, keep_id, keep_digest = (free_name(docs, name) for name in ("text_digest", "text_hash", "keep_id", "keep_digest"))
     keyed = docs.withColumn(digest, text_digest("text")).withColumn(hashed, F.xxhash64(digest))
     hashes = stored(keyed.select(hashed), "text-hashes")
     found = repeat_filter(hashes, hashes.count(), max_filter_bytes)
     repeated = maybe_repeated(keyed, hashed, found)
     several = keyed.filter(repeated)
-    keep = several.groupBy(digest).agg(F.max("doc_id").alias("keep_id")).withColumnRenamed(digest, "keep_digest")
-    winners = several.join(keep, (F.col(digest) == F.col("keep_digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi")
+    keep = several.groupBy(digest).agg(F.max("doc_id").alias(keep_id)).withColumnRenamed(digest, keep_digest)
+    winners = several.join(keep, (F.col(digest) == F.col(keep_digest)) & F.col("doc_id").eqNullSafe(F.col(keep_id)), "left_semi")
     return keyed.filter(~repeated).unionByName(winners.dropDuplicates([digest])).select(*docs.columns)

@@ -25,7 +25,8 @@ Defined results for odd input: a text without letters or with fewer than
 ``MIN_LETTERS`` letters has no language of its own and is judged by the other
 evidence; with no evidence at all (no text, nothing declared, host unknown) the
 language is null and the document is not kept; an empty tag and the tags for no
-certain language (``NO_LANGUAGE``) count as not declared; with no declared language in the table every language is
+certain language (``NO_LANGUAGE``) count as not declared, as do tags that are no
+language code (two or three letters); with no declared language in the table every language is
 null and every document with text is kept; an empty table gives an empty result.
 """
 
@@ -103,7 +104,7 @@ def text_model(docs: DataFrame, languages: list[str]) -> TextModel:
 
 def base_language(tag: Column) -> Column:
     """The language of a tag without region, script or encoding, in lower case; null for none."""
-    base = F.regexp_extract(F.lower(F.trim(tag)), r"^(?:[ix][-_])?[^-_.,;@\s]+", 0)
+    base = F.regexp_extract(F.lower(F.trim(tag)), r"^([a-z]{2,3})(?:[-_.,;@\s]|$)", 1)
     return F.when(~base.isin(NO_LANGUAGE), base)
 
 

@@ -10,7 +10,8 @@ zeros are flipped and every pair is met once.
 
 Defined results for odd input: a text without words (or a null) has fingerprint
 zero and links like any other; a text shorter than a shingle is one shingle;
-rows that share an id share its component; an empty table gives an empty result.
+rows that share an id are separate documents, unless they share the text too; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kaiji.llm.common import slices, utf8
+from kaiji.llm.common import free_name, slices, utf8
 from kaiji.operators.components import components
 from kaiji.session import ship_by_value
 from kaiji.sources.store import stored
@@ -50,15 +51,21 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(ones * 2 > count, bitorder="little").view(np.int64)[0])
 
 
+def text_hash(text: Column) -> Column:
+    """Tells rows with one id apart."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document, the fingerprint as a signed 64-bit number."""
+    """``(doc_id, text_hash, fingerprint)`` of every document, the fingerprint as a signed 64-bit number."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values = [fingerprint(text, shingle) for text in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(values, pa.int64())], names=["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", text_hash(F.col("text")))
+    return rows.mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
 
 
 def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -77,6 +84,21 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return probes.join(table, ["half", "value"]).filter(near & (~F.col("same") | (F.col("a") < F.col("b")))).select("a", "b")
 
 
+def grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``(doc_id, text_hash, fingerprint, component_id, first)`` of every document.
+
+    ``first`` is the document that stays of the component: the one with the
+    smallest id and, of those, the smallest hash of the text.
+    """
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    named = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash")))
+    distinct = stored(prints.groupBy("fingerprint").agg(named.alias("first")), "distinct-fingerprints")
+    roots = stored(components(close_pairs(distinct.select("fingerprint"), max_bits)), "fingerprint-roots")
+    nodes = distinct.join(roots, distinct.fingerprint == roots.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    first = nodes.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(nodes.drop("first").join(first, "root").drop("root"), "fingerprint").withColumn("component_id", F.col("first.doc_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` of every document.
 
@@ -84,23 +106,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     smallest ``doc_id`` among them.  Equal fingerprints are one node, so a group
     of copies is never expanded into pairs.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = stored(components(close_pairs(distinct.select("fingerprint"), max_bits)), "fingerprint-roots")
-    nodes = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    first = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(nodes.join(first, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    return grouped(docs, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document left of each group of near duplicates (the smallest id), all columns kept.
 
-    Documents without an id are in no group and stay.
+    Documents without an id stay, whatever they resemble.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    dropped = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    own = F.struct("doc_id", "text_hash")
+    dropped = grouped(docs, shingle, max_bits).filter(F.col("doc_id").isNotNull() & (own != F.col("first")))
+    id_name, hash_name = free_name(docs, "dropped_id"), free_name(docs, "dropped_text")
+    dropped = dropped.select(F.col("doc_id").alias(id_name), F.col("text_hash").alias(hash_name)).distinct()
+    same = (docs["doc_id"] == F.col(id_name)) & (text_hash(docs["text"]) == F.col(hash_name))
+    return docs.join(dropped, same, "left_anti")

@@ -40,6 +40,7 @@ HEAD = "<8sQQQqQ"
 SEQUENCE = "<QQQ"
 SELECT_EVERY = 64
 SHARD_IDS = 8_000_000
+SHARDS_PER_FILE = 4
 LONG_WORD = 200
 
 # White space that a cut before a single space could tear apart.
@@ -181,7 +182,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
             yield shard()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    write_files(rows.mapInArrow(encode, "shard binary"), path, "\n")
+    write_files(rows.mapInArrow(encode, "shard binary"), path, "\n", SHARDS_PER_FILE)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

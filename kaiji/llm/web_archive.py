@@ -40,7 +40,7 @@ FRAME_MAGIC = 0xFD2FB528
 # A skippable frame without content, all ASCII: it may follow any frame.
 EMPTY_FRAME = "P*M\x18\x00\x00\x00\x00"
 DICTIONARY_PAGES, DICTIONARY_SAMPLE, DICTIONARY_BYTES = 256, 8_192, 16_384
-WRITE_BYTES = 4 << 20
+WRITE_BYTES, WRITES_PER_FILE = 4 << 20, 16
 PAGE_ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -81,7 +81,7 @@ def train_dictionary(pages: DataFrame) -> bytes | None:
 
 
 def write_archives(pages: DataFrame, path: str, date: str, revisit_min_bytes: int = 0) -> None:
-    """``pages(page_id, url, html)`` as archive files under ``path``, one per partition.
+    """``pages(page_id, url, html)`` as archive files under ``path``.
 
     Of pages with equal payloads of at least ``revisit_min_bytes`` the one with
     the smallest id is the response that the others refer to.
@@ -103,20 +103,21 @@ def write_archives(pages: DataFrame, path: str, date: str, revisit_min_bytes: in
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(dict_data=shared, write_checksum=True, write_content_size=True)
-        # The dictionary goes into the file once, before its first record.
-        out = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary] if dictionary else []
-        size = 0
+        # The dictionary goes into every file once, before its first record.
+        start = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary] if dictionary else []
+        out, size, writes = list(start), 0, 0
         for batch in slices(batches):
             for page_id, url, html, first in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2)), batch.column(3).to_pylist()):
                 out.append(compressor.compress(record(page_id, url, html, first, date)))
                 size += len(out[-1])
             if size >= WRITE_BYTES:
                 yield pa.RecordBatch.from_arrays([pa.array([b"".join(out)], pa.binary())], names=["frames"])
-                out, size = [], 0
+                writes += 1
+                out, size = [] if writes % WRITES_PER_FILE else list(start), 0
         if size:
             yield pa.RecordBatch.from_arrays([pa.array([b"".join(out)], pa.binary())], names=["frames"])
 
-    write_files(rows.mapInArrow(compress, "frames binary"), path, EMPTY_FRAME)
+    write_files(rows.mapInArrow(compress, "frames binary"), path, EMPTY_FRAME, WRITES_PER_FILE)
 
 
 def frame_end(data: memoryview, at: int) -> int:

@@ -126,18 +126,23 @@ def test_noise_and_languages_without_a_model_are_rejected(spark):
     assert kept == {row[0] for row in rows + clean}
 
 
+def tag(i):
+    """The i-th code of those set aside for private use."""
+    return f"q{chr(97 + i // 26)}{chr(97 + i % 26)}"
+
+
 def test_every_declared_language_has_a_model(spark):
     """More languages than one block holds, and tags with regions; the words are made up for the test."""
     pick = random.Random(9)
     rows = []
     for i in range(205):
         words = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)]
-        rows += [(2 * i, " ".join(words), f"q{i:03}", None), (2 * i + 1, " ".join(words[::-1]), None, "h.example")]
-    rows += [(1000 + i, "the thing with that nation", tag, None) for i, tag in enumerate(["en", "EN", "en-US", "en_GB", " en ", "und", ""])]
+        rows += [(2 * i, " ".join(words), tag(i), None), (2 * i + 1, " ".join(words[::-1]), None, "h.example")]
+    rows += [(1000 + i, "the thing with that nation", own, None) for i, own in enumerate(["en", "EN", "en-US", "en_GB", " en ", "und", "", "x7", "english", "<lang>"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, host string").repartition(4)
     found = {r.doc_id: r for r in language.identify(docs, F.col("lang"), F.col("host")).collect()}
-    assert [found[i].language for i in range(410)] == [f"q{i // 2:03}" for i in range(410)]
-    assert {found[i].language for i in range(1000, 1007)} == {"en"}
+    assert [found[i].language for i in range(410)] == [tag(i // 2) for i in range(410)]
+    assert {found[i].language for i in range(1000, 1010)} == {"en"}
     whole = language.identify(docs, F.col("lang"), F.col("host"), block_languages=300).collect()
     assert all(abs(found[r.doc_id].probability - r.probability) < 1e-6 and found[r.doc_id].language == r.language for r in whole)
 
