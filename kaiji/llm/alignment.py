@@ -1,20 +1,21 @@
 """Alignment of two tokenizers' tokens over the same bytes.
 
-Both tokenizers encode every text.  Where a token of each ends at the same byte
-and both next ones begin with a space, the text is cut into windows, about one
-word each.  Words recur, so a window's alignment is worked out once for its pair
-of id sequences and looked up afterwards.
+Where a token of each tokenizer ends at the same byte and both next ones begin
+with a space, a text is cut into windows, about one word each.  Words recur, so a
+window's alignment is worked out once and looked up afterwards.
 
 Inside a window, bytes at which both tokenizers end a token separate groups, and
 two tokens are linked if their bytes overlap.  How many documents link a pair of
 ids is counted over the whole corpus.  The counts come back to the documents in
 blocks of a bounded number of pairs.
 
-The first tokenizer is a byte-level BPE of the tokenizers library and reads the
-text after a space; the second is a SentencePiece model, which adds that space
-itself.  Byte-level splitting never joins a single space to what stands before
-it, and no piece has a space behind a letter (``cuts_at_spaces`` checks that).
-So words can be encoded on their own, each distinct one once.
+The first tokenizer is a byte-level BPE and reads the text after a space; the
+second is a SentencePiece model, which adds that space itself.  Byte-level
+splitting never joins a single space to what stands before it, and no piece has a
+space behind a letter (``cuts_at_spaces`` checks that).  So both always end a
+token before a single space, and the ids of a window do not depend on the rest of
+its text: each distinct window is encoded once, and its text stands for its ids.
+That both tokenizers cover the window's bytes is checked.
 
 Defined results for odd input: strings of special tokens are ordinary text; null
 and empty texts, and those that a tokenizer does not keep byte for byte, have no
@@ -35,8 +36,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from kaiji.llm.bpe import encoding
 from kaiji.llm.common import slices
-from kaiji.llm.words import CHARACTERS, WordIds, load
 from kaiji.session import ship_by_value
 from kaiji.sources.store import stored
 
@@ -49,6 +50,7 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # A pair of ids as one number: the first id times this, plus the second.
 SECOND = 1 << 24
 WINDOWS_KEPT = 300_000
+CHANGED = -1
 # Pairs whose counts are sent to the tasks at a time (16 bytes each).
 BLOCK_PAIRS = 2_000_000
 PAIRS_AT_ONCE = 4_000_000
@@ -64,107 +66,73 @@ def piece_bytes(piece: str) -> bytes:
     return bytes([int(as_byte[1], 16)]) if as_byte else piece.replace(SPACE_MARK, " ").encode()
 
 
-def windows(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
-    """The ids between shared ends that stand before a space in both sequences."""
-    start_a = start_b = at_b = end_b = end_a = 0
-    for at_a, token in enumerate(a, 1):
-        end_a += len(bytes_a[token])
-        while at_b < len(b) and end_b < end_a:
-            end_b += len(bytes_b[b[at_b]])
-            at_b += 1
-        last = at_a == len(a)
-        if last or (end_a == end_b and at_b < len(b) and bytes_a[a[at_a]][:1] == b" " == bytes_b[b[at_b]][:1]):
-            stop = len(b) if last else at_b
-            yield tuple(a[start_a:at_a]), tuple(b[start_b:stop])
-            start_a, start_b = at_a, at_b
-
-
-def align(a: tuple[int, ...], b: tuple[int, ...], bytes_a: list[bytes], bytes_b: list[bytes]) -> tuple[list[str], list[int]]:
-    """The groups of a window as text, and every link as a number."""
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    end_a, end_b = len(bytes_a[a[0]]), len(bytes_b[b[0]])
-    while True:
-        links.append(a[i] * SECOND + b[j])
-        both = end_a == end_b
-        if both:
-            groups.append(",".join(map(str, a[first_i : i + 1])) + "|" + ",".join(map(str, b[first_j : j + 1])))
-            first_i, first_j = i + 1, j + 1
-            if first_i == len(a):
-                return groups, links
-        # The token that ends first gives way to its successor.
-        next_a, next_b = end_a <= end_b, end_b <= end_a
-        if next_a:
-            i += 1
-            end_a += len(bytes_a[a[i]])
-        if next_b:
-            j += 1
-            end_b += len(bytes_b[b[j]])
-
-
 class Aligner:
-    """Aligned windows of the words seen so far."""
-
-    def __init__(self, tokenizer: str, model: bytes) -> None:
-        first = load(tokenizer)
-        self.first = WordIds(first, "<u4", before=" ")
-        self.second = SentencePieceProcessor(model_proto=model)
-        byte_of = {character: byte for byte, character in CHARACTERS.items()}
-        names = map(first.id_to_token, range(first.get_vocab_size()))
-        self.bytes_a = [bytes(byte_of[c] for c in name) if set(name) <= byte_of.keys() else name.encode() for name in names]
+    """The alignments of the windows seen so far, under the text that their ids stand for."""
+
+    def __init__(self, ranks: dict[bytes, int], model: bytes) -> None:
+        self.first, self.second = encoding(ranks), SentencePieceProcessor(model_proto=model)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.by_word = cuts_at_spaces(pieces)
-        self.bytes_b = list(map(piece_bytes, pieces))
+        self.pieces = list(map(piece_bytes, pieces))
+        self.lengths_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths_a[list(ranks.values())] = list(map(len, ranks))
+        self.lengths_b = np.array(list(map(len, self.pieces)))
         self.forget()
 
     def forget(self) -> None:
-        # Word -> its windows, or None if a tokenizer changes its bytes.
-        self.words: dict[str, list[int] | None] = {}
-        self.numbers: dict[tuple, int] = {}
+        # Window -> its number, or CHANGED if the second tokenizer changes its bytes.
+        self.windows: dict[str, int] = {}
+        # Of every window: its groups as text; tokens of both kinds, groups, links; and where its links end.
         self.texts: list[str] = []
-        # Of every window: tokens of both kinds, groups, links; and where its links stand.
-        self.sizes, self.links = np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
+        self.sizes, self.links, self.ends = np.zeros((0, 4), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def split(self, text: str) -> list[str]:
         return WORD_BREAK.split(text) if self.by_word else [text]
 
-    def learn(self, words: set[str]) -> None:
-        """Align those of ``words`` that are not known yet."""
-        if len(self.words) > WINDOWS_KEPT:
+    def learn(self, windows: set[str]) -> None:
+        """Align those of ``windows`` that are not known yet, all at once."""
+        if len(self.windows) > WINDOWS_KEPT:
             self.forget()
-        new = [word for word in words if word not in self.words]
-        self.first.learn(set(new))
-        sizes, links = [], []
-        for word, b in zip(new, self.second.encode(new, num_threads=1) if new else []):
-            a = np.frombuffer(self.first.known[word], "<u4").tolist()
-            text = b" " + word.encode()
-            if b"".join([self.bytes_b[i] for i in b]) != text or b"".join([self.bytes_a[i] for i in a]) != text:
-                self.words[word] = None
-                continue
-            own = []
-            for window in windows(a, b, self.bytes_a, self.bytes_b):
-                number = self.numbers.get(window)
-                if number is None:
-                    groups, linked = align(*window, self.bytes_a, self.bytes_b)
-                    number = self.numbers[window] = len(self.texts)
-                    self.texts.append(";".join(groups))
-                    sizes.append((len(window[0]), len(window[1]), len(groups), len(linked)))
-                    links += linked
-                own.append(number)
-            self.words[word] = own
-        if sizes:
-            self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-            self.links = np.concatenate([self.links, np.array(links, np.int64)])
-            self.ends = np.cumsum(self.sizes[:, 3])
-
-    def document(self, words: list[str]) -> tuple[list[int], str, bytes, bytes]:
+        new, a, b = [], [], []
+        unknown = list(windows - self.windows.keys())
+        for window, own in zip(unknown, self.second.encode(unknown, num_threads=1) if unknown else []):
+            text = f" {window}"
+            if b"".join([self.pieces[i] for i in own]) == text.encode():
+                new.append(window)
+                a.append(self.first.encode_ordinary(text))
+                b.append(own)
+            else:
+                self.windows[window] = CHANGED
+        if not new:
+            return
+        # Both tokenizers cover the same bytes, so the ends of all windows in a row can be compared.
+        counts = np.array([list(map(len, a)), list(map(len, b))]).T
+        a, b = np.fromiter(chain.from_iterable(a), np.int64), np.fromiter(chain.from_iterable(b), np.int64)
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        stops = ends_a[np.cumsum(counts[:, 0]) - 1]
+        # Between two ends of any kind lies the overlap of one pair; ends of both kinds close a group.
+        ends, shared = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+        links = a[np.searchsorted(ends_a, ends)] * SECOND + b[np.searchsorted(ends_b, ends)]
+        linked, grouped = (np.diff(np.searchsorted(found, stops, side="right"), prepend=0) for found in (ends, shared))
+        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        cuts_a, cuts_b = ([0, *(np.searchsorted(own, shared) + 1).tolist()] for own in (ends_a, ends_b))
+        groups = [
+            f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
+        ]
+        last = np.cumsum(grouped).tolist()
+        self.windows.update(zip(new, range(len(self.texts), len(self.texts) + len(new))))
+        self.texts += [";".join(groups[i:j]) for i, j in zip([0, *last], last)]
+        self.sizes = np.concatenate([self.sizes, np.column_stack([counts, grouped, linked])])
+        self.links = np.concatenate([self.links, links])
+        self.ends = np.cumsum(self.sizes[:, 3])
+
+    def document(self, windows: list[str]) -> tuple[list[int], str, bytes, bytes]:
         """The four sizes, the digest of the groups, the distinct pairs and how often each is linked."""
-        found = [self.words[word] for word in words]
-        if words == [""] or None in found:
+        numbers = list(map(self.windows.__getitem__, windows))
+        distinct, times = np.unique(np.array(numbers), return_counts=True)
+        if windows == [""] or distinct[0] == CHANGED:
             return [0, 0, 0, 0], "", b"", b""
-        numbers = list(chain.from_iterable(found))
         digest = hashlib.sha256(";".join(map(self.texts.__getitem__, numbers)).encode()).hexdigest()
-        distinct, times = np.unique(numbers, return_counts=True)
         sizes = self.sizes[distinct]
         lengths = sizes[:, 3]
         places = np.arange(lengths.sum()) + np.repeat(self.ends[distinct] - np.cumsum(lengths), lengths)
@@ -173,21 +141,21 @@ class Aligner:
         return (times @ sizes).tolist(), digest, pairs.astype("<i8").tobytes(), linked.tobytes()
 
 
-def align_documents(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
+def align_documents(docs: DataFrame, ranks: dict[bytes, int], model: bytes) -> DataFrame:
     """``(doc_id, n_a, n_b, n_groups, n_links, groups_sha256, pairs, times)`` of every document.
 
-    ``tokenizer`` is the text of a tokenizers JSON file, ``model`` the content of
-    a SentencePiece model.  ``pairs`` are the linked pairs of ids in ascending
+    ``ranks`` are those of a byte-level BPE (see ``bpe.read_ranks``), ``model`` is
+    the content of a SentencePiece file.  ``pairs`` are the linked pairs of ids in ascending
     order (int64), ``times`` says how often each is linked (int32).
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, model))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, model))
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shared.value)
         for batch in slices(batches):
             split = [aligner.split(text or "") for text in batch.column(1).to_pylist()]
-            aligner.learn({word for words in split for word in words})
+            aligner.learn({window for windows in split for window in windows})
             sizes, digests, pairs, times = zip(*map(aligner.document, split))
             columns = [*(pa.array(column, pa.int64()) for column in zip(*sizes)), pa.array(digests), pa.array(pairs), pa.array(times)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)

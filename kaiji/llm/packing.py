@@ -39,7 +39,8 @@ SHARE = 8
 # Windows and pieces that one group is expected to hold.
 GROUP_WINDOWS = 256
 GROUP_PIECES = 20_000
-BETWEEN_WORDS = re.compile(r"[ \t\r\n]+")
+# Characters that str.split takes for white space and tokenizers do not.
+NO_SPACE = re.compile("[\x1c-\x1f]")
 
 
 def fold(letters: str) -> str:
@@ -47,6 +48,11 @@ def fold(letters: str) -> str:
     return letters.lower() if letters.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", letters)))
 
 
+def split(text: str) -> list[str]:
+    """The words of a text."""
+    return text.split() if not NO_SPACE.search(text) else re.split(r"[ \t\r\n]+", text)
+
+
 def cut(length: int, capacity: int) -> list[int]:
     """Where the pieces of ``length`` ids start: whole windows first, then equal parts of a window's share."""
     whole = length - length % capacity
@@ -66,9 +72,9 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(load(shared.value), "<u4", fold=fold)
         for batch in slices(batches):
-            split = [BETWEEN_WORDS.split(text or "") for text in batch.column(1).to_pylist()]
-            words.learn({word for own in split for word in own})
-            coded = [words.of(own) + end for own in split]
+            texts = [split(text or "") for text in batch.column(1).to_pylist()]
+            words.learn({word for own in texts for word in own})
+            coded = [words.of(own) + end for own in texts]
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), coded):
                 total = len(ids) // 4

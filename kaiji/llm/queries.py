@@ -127,6 +127,6 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers lie over each other in every document, with corpus-wide counts of linked ids."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    aligned = alignment.align_documents(documents(spark, folder), tokenizer_text("byte_bpe_50k.json"), model)
+    aligned = alignment.align_documents(documents(spark, folder), bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")), model)
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     return alignment.score(aligned).select(*columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from kaiji.llm import alignment, hard_negatives, packing, queries
+from kaiji.llm import alignment, hard_negatives, packing, queries, words
 
 
 def tokenizer(name):
@@ -124,7 +124,7 @@ def plain_alignment(texts):
     """doc_id -> (sizes, digest, links), from the ends of all tokens of the whole text."""
     first = tokenizer("byte_bpe_50k.json")
     second = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    byte_of = {character: byte for byte, character in alignment.CHARACTERS.items()}
+    byte_of = {character: byte for byte, character in words.CHARACTERS.items()}
     out = {}
     for doc_id, text in texts.items():
         a, b = first.encode(f" {text or ''}", add_special_tokens=False).ids, second.encode(text or "")
