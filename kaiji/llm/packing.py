@@ -35,7 +35,7 @@ ship_by_value(__name__)
 
 CAPACITY = 4096
 # A piece fills a whole window or at most this share of one: smaller pieces balance better.
-SHARE = 8
+SHARE = 4
 # Windows and pieces that one group is expected to hold.
 GROUP_WINDOWS = 256
 GROUP_PIECES = 20_000

@@ -8,7 +8,9 @@ other word takes the whole way.
 
 from __future__ import annotations
 
+import functools
 import os
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -22,8 +24,8 @@ CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 2_000
 # Up to here, letters are letters in every version of Unicode (Latin, Greek and Cyrillic).
 LAST_LETTER = "԰"
-# Marks that stand behind a word as a pre-token of their own.
-MARKS = frozenset(".,;:!?")
+# Marks behind a word are a pre-token of their own; an apostrophe may begin a contraction.
+MARKS = string.punctuation.replace("'", "")
 
 
 def byte_characters() -> dict[int, str]:
@@ -57,6 +59,9 @@ class WordIds:
         self.model = tokenizer.model
         self.ids = [number.tobytes() for number in np.arange(tokenizer.get_vocab_size(), dtype=kind)]
         self.known: dict[str, bytes] = {}
+        # Letters without the marks behind them, in the form that the model sees.
+        self.stems: dict[str, bytes] = {}
+        self._marks = functools.cache(self._plain)
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """The ids of any texts, by the whole tokenizer."""
@@ -70,14 +75,16 @@ class WordIds:
         """Encode those of ``words`` that are not known yet."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        rest = []
-        marks = {mark: self._plain(mark) for mark in MARKS}
-        before = self.before.translate(CHARACTERS)
+            self.stems.clear()
+        rest, before = [], self.before.translate(CHARACTERS)
         for word in words - self.known.keys():
-            letters, mark = (word[:-1], marks[word[-1]]) if word[-1:] in marks else (word, b"")
-            letters = self.fold(letters)
+            stem = word.rstrip(MARKS)
+            letters = self.fold(stem)
             if letters.isalpha() and max(letters) < LAST_LETTER:
-                self.known[word] = self._plain(letters, before) + mark
+                ids = self.stems.get(letters)
+                if ids is None:
+                    ids = self.stems[letters] = self._plain(letters, before)
+                self.known[word] = ids + self._marks(word[len(stem) :]) if len(stem) < len(word) else ids
             else:
                 rest.append(word)
         for start in range(0, len(rest), WORDS_AT_ONCE):
