@@ -52,6 +52,11 @@ CLASSES = [
     "王李张刘陈杨黄赵吴周徐孙马朱胡林郭何高罗",
     "佐藤鈴木高橋田中伊渡辺山本村小加吉斎松井",
 ]
+# Whole scripts, by the code points of their letters: Hebrew, Arabic, Devanagari, Thai, Georgian, both kana, Hangul.
+SCRIPTS = [(0x5D0, 0x5EA), (0x620, 0x64A), (0x904, 0x939), (0xE01, 0xE2E), (0x10D0, 0x10F0), (0x3041, 0x3096), (0x30A1, 0x30FA), (0xAC00, 0xD7A3)]
+CLASSES += ["".join(map(chr, range(first, last + 1))) for first, last in SCRIPTS]
+# Chinese characters that are not in the two lists of family names above.
+CLASSES.append("".join(char for char in map(chr, range(0x4E00, 0xA000)) if not any(char in chars for chars in CLASSES[9:11])))
 
 # Given names by script and gender; each stands only once, so that no two share a surrogate.
 GIVEN_NAMES = [
@@ -75,6 +80,8 @@ GIVEN_NAMES = [
     "γιώργος δημήτρης νίκος κώστας γιάννης παναγιώτης βασίλης χρήστος".split(),
 ]
 
+LISTED = {name for names in GIVEN_NAMES for name in names}
+
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Signor|Signora|г-н|г-жа"
 CAPITAL_WORD = r"[^\W\d_a-zа-яα-ωß-ÿ][^\W\d_]*(?:[-'’][^\W\d_]+)*"
 
@@ -206,6 +213,9 @@ def _person(permute: Permutation, text: str) -> str:
     for word in text[start:].split(" "):
         names = next((names for names in GIVEN_NAMES if word.lower() in names), None)
         new = names[permute("given", names.index(word.lower()), len(names))] if names else shuffle(permute, "name", word)
+        # Listed names stand for each other, so another name moves on until it meets none of them.
+        while not names and new.lower() in LISTED:
+            new = shuffle(permute, "name", new)
         out.append(new.upper() if word.isupper() and len(word) > 1 else new.title() if names else new)
     return text[:start] + " ".join(out)
 

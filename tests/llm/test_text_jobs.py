@@ -1,5 +1,6 @@
 """Decontamination, archives, surrogates, secrets and language identification."""
 
+import itertools
 import random
 
 import brute
@@ -77,6 +78,19 @@ def test_surrogates_stay_distinct(spark):
         assert sorted(values) == list(range(size)) and all(value != i for i, value in enumerate(values))
 
 
+def test_persons_stay_distinct(spark):
+    """Listed, unlisted and Korean names, all made up; every name of four letters that some listed one could become."""
+    permute = surrogates.Permutation(b"key")
+    names = ["".join(letters) for letters in itertools.product("aeiou", "bcdfghjklmnpqrstvwxyz", "bcdfghjklmnpqrstvwxyz", "aeiou")]
+    found = {surrogates._person(permute, f"Dr {name.title()}") for name in names}
+    assert len(found) == len(names) and {"anna", "emma"} <= set(names)
+    people = ["Dr Céline", "Dr Omge", "Dr 김민준", "Dr 이서연", "Dr 박지훈", "Dr 王伟", "Dr 王芳", "Dr משה", "Dr דוד"]
+    text = spark.createDataFrame([(" and ".join(people),)], "text string")
+    row = surrogates.replace_personal_data(text, b"key").first()
+    assert len({e.surrogate for e in row.entities}) == len(row.entities) == len(people) and "*" not in row.text
+    assert surrogates.collisions(text, b"key").isEmpty()
+
+
 def test_secret_scan_removes_false_positives(spark):
     """Keys and digests are random characters made up for the test."""
     pick = random.Random(4)
