@@ -7,6 +7,7 @@ its table and returns one row per document or page.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,11 +97,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def surrogate_texts(spark: SparkSession, folder: str, key: bytes = b"corpus release key") -> DataFrame:
+def surrogate_texts(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
     """Every document's text with personal data replaced by surrogates, and what was replaced.
 
-    Pass a secret ``key`` of your own when the result leaves the house.
+    Without a secret ``key`` a random one is drawn, which nobody knows afterwards.
+    Pass one to give the same people the same surrogates in several runs.
     """
+    key = key or secrets.token_bytes(32)
     return surrogates.replace_personal_data(documents(spark, folder).select("doc_id", "text"), key)
 
 
