@@ -104,7 +104,7 @@ def surrogate_texts(spark: SparkSession, folder: str, key: bytes | None = None)
     Pass one to give the same people the same surrogates in several runs.
     """
     key = key or secrets.token_bytes(32)
-    return surrogates.replace_personal_data(documents(spark, folder).select("doc_id", "text"), key)
+    return surrogates.checked(surrogates.replace_personal_data(documents(spark, folder).select("doc_id", "text"), key))
 
 
 def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,19 +9,23 @@ script, a card number with the same validity of its check digit.
 
 Each form has a keyed permutation of all values of that form, so the same entity
 gets the same surrogate in every document and two entities never share one.  No
-value is its own surrogate.  ``collisions`` checks this over a whole table.
+value is its own surrogate.  Each entity found also carries a keyed number that
+stands for it: equal numbers are mentions of the same entity.  ``checked`` uses
+them to make sure that no surrogate of a whole table stands for two entities.
 
 Without the key a surrogate can't be traced back.  Use another key per release.
 
-Defined results for odd input: a null text stays null with no entities; a form
-with a single value (a name in a script not listed here) is masked by ``*``; a
-repeated row gets the same result; an empty table gives an empty result.
+Defined results for odd input: a null text stays null with no entities; a name
+without any letter that another could replace becomes letters drawn from its
+keyed hash; a repeated row gets the same result; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
@@ -32,6 +36,7 @@ from pyspark.sql.types import StructType
 
 from kaiji.llm.common import slices
 from kaiji.session import ship_by_value
+from kaiji.sources.store import stored
 
 ship_by_value(__name__)
 
@@ -50,13 +55,27 @@ CLASSES = [
     "βγδζθκλμνξπρστφχψ",
     # Common family-name characters.
     "王李张刘陈杨黄赵吴周徐孙马朱胡林郭何高罗",
-    "佐藤鈴木高橋田中伊渡辺山本村小加吉斎松井",
+    "佐藤鈴木橋田中伊渡辺山本村小加吉斎松井",
 ]
-# Whole scripts, by the code points of their letters: Hebrew, Arabic, Devanagari, Thai, Georgian, both kana, Hangul.
-SCRIPTS = [(0x5D0, 0x5EA), (0x620, 0x64A), (0x904, 0x939), (0xE01, 0xE2E), (0x10D0, 0x10F0), (0x3041, 0x3096), (0x30A1, 0x30FA), (0xAC00, 0xD7A3)]
-CLASSES += ["".join(map(chr, range(first, last + 1))) for first, last in SCRIPTS]
-# Chinese characters that are not in the two lists of family names above.
-CLASSES.append("".join(char for char in map(chr, range(0x4E00, 0xA000)) if not any(char in chars for chars in CLASSES[9:11])))
+# Letters of Latin scripts beyond the commonest.
+CLASSES += ["ąęěőűůăāēīūøåæœ", "ćłńśźżčďňřšťžșțģķļņğş"]
+
+
+def _other_scripts() -> list[str]:
+    """The other letters of the basic plane, one class for each script (the first word of a letter's name).
+
+    A letter is left out if its capital is not its own, so capitals stay distinct.
+    """
+    listed, scripts = set("".join(CLASSES)), {}
+    for char in map(chr, range(0x370, 0x10000)):
+        if char.isalpha() and char not in listed and char.upper().lower() == char:
+            scripts.setdefault(unicodedata.name(char, "?").split()[0], []).append(char)
+    return ["".join(chars) for chars in scripts.values() if len(chars) > 1]
+
+
+CLASSES += _other_scripts()
+# The class of every character and its place there.
+PLACES = {char: (number, place) for number, chars in enumerate(CLASSES) for place, char in enumerate(chars)}
 
 # Given names by script and gender; each stands only once, so that no two share a surrogate.
 GIVEN_NAMES = [
@@ -113,6 +132,9 @@ PATTERNS = {
 NEEDED = {"email": "@", "ip": ".", "ssn": "-"}
 
 
+HEX_TO_LETTERS = str.maketrans("0123456789abcdef", "bcdfghjklmnprstv")
+
+
 class Permutation:
     """Keyed permutations of the numbers below any size, none of which leaves a number in place."""
 
@@ -138,6 +160,14 @@ class Permutation:
             if value < size:
                 return value
 
+    def number(self, entity: str) -> int:
+        """A keyed 64-bit number that stands for ``entity``."""
+        return int.from_bytes(hashlib.blake2b(entity.encode(), key=self.key, digest_size=8).digest(), "little", signed=True)
+
+    def letters(self, entity: str) -> str:
+        """A capital and fifteen small letters from the keyed hash of ``entity``."""
+        return f"{self.number(entity) & (1 << 64) - 1:016x}".translate(HEX_TO_LETTERS).capitalize()
+
     def __call__(self, tweak: str, value: int, size: int) -> int:
         # One step along a cycle through all numbers in keyed order.
         place = self._mix(tweak, value, size, range(ROUNDS))
@@ -147,13 +177,14 @@ class Permutation:
 def shuffle(permute: Permutation, kind: str, text: str) -> str:
     """``text`` with every character replaced by one of its class; capitals, signs and order of classes stay."""
     folded = [char.lower() if len(char.lower()) == 1 else char for char in text]
-    classes = [next((number for number, chars in enumerate(CLASSES) if char in chars), None) for char in folded]
+    places = [PLACES.get(char, (None, 0)) for char in folded]
+    classes = [number for number, _ in places]
     value, size = 0, 1
-    for char, number in zip(folded, classes):
+    for number, place in places:
         if number is not None:
-            value, size = value * len(CLASSES[number]) + CLASSES[number].index(char), size * len(CLASSES[number])
+            value, size = value * len(CLASSES[number]) + place, size * len(CLASSES[number])
     if size == 1:
-        return re.sub(r"\w", "*", text)
+        return permute.letters(f"{kind}|{text}") if re.search(r"\w", text) else text
     form = "".join("?" if number is None else chr(97 + number) for number in classes)
     value = permute(f"{kind}|{form}", value, size)
     out = []
@@ -255,10 +286,16 @@ def _bare_surnames(text: str, found: list[tuple[int, int, str]]) -> list[tuple[i
     return [w for w in words if (i := bisect_right(ends, w[0])) == len(found) or found[i][0] >= w[1]]
 
 
-ENTITY = pa.list_(pa.struct([("kind", pa.string()), ("original", pa.string()), ("surrogate", pa.string())]))
+def _entity(kind: str, text: str) -> str:
+    """What all spellings of one entity have in common."""
+    return f"{kind}|{re.sub(r'[^0-9]', '', text) if kind in ('card', 'phone', 'ssn') else text.lower()}"
+
 
+ENTITY = pa.list_(pa.struct([("kind", pa.string()), ("surrogate", pa.string()), ("entity", pa.int64())]))
 
-def _replace(docs: DataFrame, key: bytes, keep_originals: bool) -> DataFrame:
+
+def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
+    """``docs`` with surrogates in ``text`` and a column ``entities`` (kind, surrogate, entity), which replaces one of that name."""
     docs = docs.drop("entities")
     at = docs.columns.index("text")
 
@@ -272,7 +309,7 @@ def _replace(docs: DataFrame, key: bytes, keep_originals: bool) -> DataFrame:
                 for start, end, kind in find(text or "", patterns):
                     new = SURROGATES[kind](permute, text[start:end])
                     parts += [text[done:start], new]
-                    own.append({"kind": kind, "original": text[start:end] if keep_originals else None, "surrogate": new})
+                    own.append({"kind": kind, "surrogate": new, "entity": permute.number(_entity(kind, text[start:end]))})
                     done = end
                 texts.append(text if text is None else "".join([*parts, text[done:]]))
                 entities.append(own)
@@ -280,19 +317,21 @@ def _replace(docs: DataFrame, key: bytes, keep_originals: bool) -> DataFrame:
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "entities"])
 
-    added = StructType.fromDDL("entities array<struct<kind:string,original:string,surrogate:string>>")
+    added = StructType.fromDDL("entities array<struct<kind:string,surrogate:string,entity:long>>")
     return docs.mapInArrow(run, StructType(docs.schema.fields + added.fields))
 
 
-def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """``docs`` with surrogates in ``text`` and a column ``entities`` (kind, surrogate), which replaces one of that name."""
-    replaced = _replace(docs, key, keep_originals=False)
-    return replaced.withColumn("entities", F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), e["surrogate"].alias("surrogate"))))
+def collisions(replaced: DataFrame) -> DataFrame:
+    """Surrogates ``(kind, surrogate)`` that stand for several entities of ``replaced``; none are expected."""
+    # Two numbers per surrogate tell whether there are several; they are found before the shuffle.
+    found = replaced.select(F.inline("entities")).groupBy("kind", "surrogate").agg(F.min("entity").alias("low"), F.max("entity").alias("high"))
+    return found.filter("low <> high").select("kind", "surrogate")
 
 
-def collisions(docs: DataFrame, key: bytes) -> DataFrame:
-    """Surrogates ``(kind, surrogate, originals)`` that stand for several entities of ``docs``; none are expected."""
-    pairs = _replace(docs.select("text"), key, keep_originals=True).select(F.inline("entities"))
-    same = [F.when(F.col("kind").isin("card", "phone", "ssn"), F.regexp_replace(name, r"\D", "")).otherwise(F.lower(name)) for name in ("original", "surrogate")]
-    distinct = pairs.select("kind", same[0].alias("original"), same[1].alias("surrogate")).distinct()
-    return distinct.groupBy("kind", "surrogate").agg(F.count("*").alias("originals")).filter("originals > 1")
+def checked(replaced: DataFrame) -> DataFrame:
+    """``replaced``, written to the shared work folder once no two of its entities share a surrogate; else an error."""
+    replaced = stored(replaced, "surrogates")
+    shared = collisions(replaced).take(3)
+    if shared:
+        raise ValueError(f"surrogates that stand for several entities, such as {shared}: use another key")
+    return replaced

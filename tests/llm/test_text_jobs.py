@@ -4,6 +4,7 @@ import itertools
 import random
 
 import brute
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -71,7 +72,12 @@ def test_surrogates(spark):
 def test_surrogates_stay_distinct(spark):
     pick = random.Random(3)
     rows = [(f"{a}{b}.{i}@x{i % 7}.test and {pick.randrange(10**15, 10**16)} and 1.2.{i % 256}.{i % 9}",) for i, (a, b) in enumerate((a, b) for a in "abcdefg" for b in "aeiou")]
-    assert surrogates.collisions(spark.createDataFrame(rows * 2, "text string"), b"key").count() == 0
+    replaced = surrogates.replace_personal_data(spark.createDataFrame(rows * 2, "text string"), b"key")
+    assert surrogates.checked(replaced).count() == 70
+    merged = replaced.withColumn("entities", F.transform("entities", lambda e: e.withField("surrogate", F.lit("same"))))
+    assert {r.kind for r in surrogates.collisions(merged).collect()} == {"email", "card", "ip"}
+    with pytest.raises(ValueError, match="several entities"):
+        surrogates.checked(merged)
     permute = surrogates.Permutation(b"key")
     for size in (2, 3, 10, 97, 1_000):
         values = [permute("test", value, size) for value in range(size)]
@@ -84,11 +90,20 @@ def test_persons_stay_distinct(spark):
     names = ["".join(letters) for letters in itertools.product("aeiou", "bcdfghjklmnpqrstvwxyz", "bcdfghjklmnpqrstvwxyz", "aeiou")]
     found = {surrogates._person(permute, f"Dr {name.title()}") for name in names}
     assert len(found) == len(names) and {"anna", "emma"} <= set(names)
-    people = ["Dr Céline", "Dr Omge", "Dr 김민준", "Dr 이서연", "Dr 박지훈", "Dr 王伟", "Dr 王芳", "Dr משה", "Dr דוד"]
+    people = ["Dr Céline", "Dr Omge", "Dr 김민준", "Dr 이서연", "Dr 박지훈", "Dr 王伟", "Dr 王芳", "Dr משה", "Dr דוד", "Dr Արամ", "Dr Դավիթ", "Dr አበበ", "Dr ከበደ", "Dr Łucja", "Dr ª", "Dr º"]
     text = spark.createDataFrame([(" and ".join(people),)], "text string")
     row = surrogates.replace_personal_data(text, b"key").first()
     assert len({e.surrogate for e in row.entities}) == len(row.entities) == len(people) and "*" not in row.text
-    assert surrogates.collisions(text, b"key").isEmpty()
+    assert len({e.entity for e in row.entities}) == len(people)
+    again = surrogates.replace_personal_data(text.unionAll(text), b"key")
+    assert surrogates.collisions(again).isEmpty() and again.distinct().count() == 1
+
+
+def test_capitals_of_all_classes_stay_distinct():
+    """Otherwise two names in capitals could get the same surrogate."""
+    letters = [char for chars in surrogates.CLASSES for char in chars]
+    capitals = [char.upper() for char in letters if len(char.upper()) == 1]
+    assert len(set(letters)) == len(letters) and len(set(capitals)) == len(capitals)
 
 
 def test_secret_scan_removes_false_positives(spark):
