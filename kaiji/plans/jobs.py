@@ -384,6 +384,16 @@ def ultimate_owners(spark: SparkSession, folder: str) -> DataFrame:
     return ownership.ultimate_owners(_read(spark, folder, T.MAJOR_HOLDERS), distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
 
 
+def control_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed companies that own each other in a directed circle, and how much of each its circle owns."""
+    return ownership.control_cycles(_read(spark, folder, T.MAJOR_HOLDERS), distinct_filers(spark, folder), _read(spark, folder, T.ALIASES))
+
+
+def stake_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantiles of major shareholders' stakes for each year, merged from one sketch per fiscal period."""
+    return ownership.stake_distribution(ownership.stake_sketches(_read(spark, folder, T.MAJOR_HOLDERS)))
+
+
 def filer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every large holder's name and securities code on the day of its report, beside its name today."""
     return ownership.filer_as_of(_large_holdings(spark, folder), _read(spark, folder, T.CATALOG))

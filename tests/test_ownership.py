@@ -118,7 +118,7 @@ def test_chains_of_stakes_equal_the_inverse_matrix(spark):
     rows = [
         (f"D{c}", 1, DAY, DAY, codes[c], names[o], str(stakes[o, c]))
         for o in range(12) for c in range(12) if stakes[o, c] > 0
-    ] + [("OLD", 1, DAY, dt.date(2020, 1, 1), codes[0], names[1], "0.9"), ("X", 1, DAY, DAY, codes[0], "知らない人", "0.2")]
+    ] + [("OLD", 1, DAY, dt.date(2020, 1, 1), codes[0], names[1], "0.9"), ("D0", 1, DAY, DAY, codes[0], "知らない人", "0.2")]
     ddl = "docId string, seqNumber int, SubmissionDate date, FiscalPeriodEnd date, SecuritiesCode string, MajorShareholderName string, ratio string"
     holders = spark.createDataFrame(rows, ddl).selectExpr("*", "cast(ratio as decimal(8,5)) VotingRightsRatio")
     filers = spark.createDataFrame([(n, f"E{i}", codes[i]) for i, n in enumerate(names)], "filerName string, edinetCode string, secCode string")
@@ -144,3 +144,60 @@ def test_crossings_do_not_depend_on_the_order_of_arrival(spark, sf001, scratch):
         now = sorted(map(repr, jobs.threshold_crossings(spark, scratch, f"{scratch}/state").collect()))
     assert now == sorted(map(repr, jobs.threshold_crossings(spark, sf001).collect())) and now
     assert now == sorted(map(repr, jobs.threshold_crossings(spark, scratch, f"{scratch}/state").collect()))
+
+
+def test_circles_equal_mutual_reachability(spark):
+    """Random links, sparse to dense, with loops, repeated links, a long circle and a chain between two circles."""
+    import numpy as np
+
+    from kaiji.operators.components import circles
+
+    rng = np.random.default_rng(5)
+    links, base = [], 0
+    for degree in (0.6, 1.0, 1.5, 3.0):
+        links += [(base + int(a), base + int(b)) for a, b in rng.integers(0, 25, (int(25 * degree), 2))]
+        base += 25
+    links += [(base + i, base + (i + 1) % 9) for i in range(9)] + [(base + 9, base + 10), (base + 10, base + 9)] + [(base + 3, base + 11), (base + 11, base + 9)]
+    size = base + 12
+    reach = np.zeros((size, size), bool)
+    reach[tuple(zip(*links))] = True
+    for between in range(size):
+        reach |= reach[:, [between]] & reach[between]
+    both = reach & reach.T & ~np.eye(size, dtype=bool)
+    expected = {n: min(n, int(np.flatnonzero(both[n])[0])) for n in range(size) if both[n].any()}
+    found = circles(spark.createDataFrame(links + links[:5], "a long, b long")).collect()
+    assert {r.node: r.root for r in found} == expected and len(found) == len(expected) > 20
+    assert circles(spark.createDataFrame([(1, 2), (2, 3), (3, 3)], "a long, b long")).isEmpty()
+    assert circles(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_companies_in_a_circle_and_what_it_holds(spark):
+    """A owns B, B owns C, C owns A; D owns A and is owned by nobody.  The companies are made up for the test."""
+    names = ["青空製作", "白雲工業", "黒潮水産", "赤城建設"]
+    stakes = [(0, 1, "0.3"), (1, 2, "0.2"), (2, 0, "0.1"), (3, 0, "0.25")]
+    rows = [(f"D{i}", 1, DAY, DAY, f"{c}0000", names[o], ratio) for i, (o, c, ratio) in enumerate(stakes[:2])]
+    rows += [("D9", 1, DAY, DAY, "00000", names[o], ratio) for o, _, ratio in stakes[2:]]
+    ddl = "docId string, seqNumber int, SubmissionDate date, FiscalPeriodEnd date, SecuritiesCode string, MajorShareholderName string, ratio string"
+    holders = spark.createDataFrame(rows, ddl).selectExpr("*", "cast(ratio as decimal(8,5)) VotingRightsRatio")
+    filers = spark.createDataFrame([(n, f"E{i}", f"{i}0000") for i, n in enumerate(names)], "filerName string, edinetCode string, secCode string")
+    found = ownership.control_cycles(holders, filers, schemas.literal_frame(spark, [], NO_ALIASES)).collect()
+    assert {tuple(r) for r in found} == {("00000", "00000", 3, 0.1), ("10000", "00000", 3, 0.3), ("20000", "00000", 3, 0.2)}
+
+
+def test_distribution_ranks_are_close(spark):
+    """Merged sketches against the sorted stakes of each year; an older report for a period and stakes of 0 don't count."""
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    days = [dt.date(2023, 3, 31), dt.date(2023, 12, 31), dt.date(2024, 3, 31)]
+    values = {day: rng.integers(1, 99_999, 6_000) for day in days}
+    rows = [(f"N{day}{i % 50}", 1, day, day, f"{i % 50}0", int(v)) for day in days for i, v in enumerate(values[day])]
+    rows += [("A", 1, dt.date(2020, 1, 1), days[2], "00", 99_999)] * 500 + [(f"N{days[2]}0", 1, days[2], days[2], "00", 0)] * 500
+    ddl = "docId string, seqNumber int, SubmissionDate date, FiscalPeriodEnd date, SecuritiesCode string, stake long"
+    holders = spark.createDataFrame(rows, ddl).selectExpr("*", "cast(stake / 100000 as decimal(8,5)) VotingRightsRatio")
+    found = {r.year: r for r in ownership.stake_distribution(ownership.stake_sketches(holders)).collect()}
+    years = {2023: np.r_[values[days[0]], values[days[1]]], 2024: values[days[2]]}
+    assert {year: r.stakes for year, r in found.items()} == {year: len(v) for year, v in years.items()}
+    for year, stakes in years.items():
+        assert all(abs((stakes / 1e5 <= found[year][name]).mean() - rank) < 0.02 for name, rank in ownership.QUANTILES.items())
+    assert ownership.stake_distribution(ownership.stake_sketches(holders.limit(0))).isEmpty()
