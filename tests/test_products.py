@@ -216,3 +216,26 @@ def test_large_holding_first_fact_per_context_then_next_context(spark):
     keys = spark.createDataFrame([("D1", 1)], "docId string, seqNumber int")
     got = products.large_holdings(facts, keys).collect()
     assert [(r["member"], r["totalSharesHeld"]) for r in got] == [(1, Decimal("9"))]
+
+
+def test_facts_are_routed_without_sorting_them(spark, monkeypatch):
+    """A task with fewer open files than products would sort all its facts in memory."""
+    from pyspark.sql import DataFrameWriter
+
+    from kaiji.plans import extraction
+
+    names = ("spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes")
+    before, during, write = [spark.conf.get(n) for n in names], [], DataFrameWriter.parquet
+
+    def watched(writer, *args, **kwargs):
+        during.append([spark.conf.get(n) for n in names])
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    schema = "docId string, ordinal long, element string, label string, context string, relativeYear string, unitId string, value string"
+    facts = spark.createDataFrame([("D1", 0, "jpdei_cor:SecurityCodeDEI", None, "c", "y", None, "10000"), ("D2", 1, "x", None, "c", "y", None, "1")], schema)
+    routed = extraction.route_facts(facts, extraction.ALL_PRODUCTS)
+    assert {r["product"] for r in routed.select("product").collect()} > {"Cover", "Other"}
+    assert int(during[0][0]) >= len(extraction.ALL_PRODUCTS) + 3
+    assert during[0][1] == extraction.TASK_BYTES
+    assert [spark.conf.get(n) for n in names] == before
