@@ -25,15 +25,16 @@ def free_name(frame: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``SLICE_ROWS``.
+def slices(batches: Iterator[pa.RecordBatch], size: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SLICE_ROWS``, or of more while they hold about ``size`` bytes.
 
     Spark keeps a Python process for its next task.  So what a batch no longer
     needs is given back to the system, not kept for later.
     """
     for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            yield batch.slice(start, SLICE_ROWS)
+        rows = max(SLICE_ROWS, batch.num_rows * size // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
         del batch
         give_back_memory()
 

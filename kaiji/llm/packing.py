@@ -22,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kaiji.llm.common import slices
-from kaiji.llm.words import WordIds, load
+from kaiji.llm.words import TEXT_BYTES, WordIds, load
 from kaiji.session import ship_by_value
 from kaiji.sources.store import stored
 
@@ -48,9 +49,18 @@ def fold(letters: str) -> str:
     return letters.lower() if letters.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", letters)))
 
 
-def split(text: str) -> list[str]:
-    """The words of a text."""
-    return text.split() if not NO_SPACE.search(text) else re.split(r"[ \t\r\n]+", text)
+def encode(texts: list[str], words: WordIds) -> list[bytes]:
+    """The ids of each text, word by word; texts with characters in ``NO_SPACE`` whole."""
+    whole = [at for at, text in enumerate(texts) if NO_SPACE.search(text)]
+    lines = pa.array(texts, pa.large_string())
+    if whole:
+        kept = np.ones(len(texts), bool)
+        kept[whole] = False
+        lines = pc.if_else(pa.array(kept), lines, "")
+    coded = words.joined(pc.utf8_split_whitespace(lines))
+    for at, ids in zip(whole, words.whole([texts[at] for at in whole])):
+        coded[at] = ids
+    return coded
 
 
 def cut(length: int, capacity: int) -> list[int]:
@@ -71,10 +81,8 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(load(shared.value), "<u4", fold=fold)
-        for batch in slices(batches):
-            texts = [split(text or "") for text in batch.column(1).to_pylist()]
-            words.learn({word for own in texts for word in own})
-            coded = [words.of(own) + end for own in texts]
+        for batch in slices(batches, TEXT_BYTES):
+            coded = [ids + end for ids in encode([text or "" for text in batch.column(1).to_pylist()], words)]
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), coded):
                 total = len(ids) // 4

@@ -17,19 +17,19 @@ order among themselves; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kaiji.llm.binary_files import read_files, write_files
 from kaiji.llm.common import slices
-from kaiji.llm.words import WordIds, load
+from kaiji.llm.words import TEXT_BYTES, WordIds, load
 from kaiji.session import fresh_dir, ship_by_value
 from kaiji.sources.store import stored
 
@@ -41,10 +41,9 @@ SEQUENCE = "<QQQ"
 SELECT_EVERY = 64
 SHARD_IDS = 8_000_000
 SHARDS_PER_FILE = 4
-LONG_WORD = 200
 
-# White space that a cut before a single space could tear apart.
-SPACES = re.compile(r"\s\s\s|\s\s\Z")
+# White space that a cut before a space or newline could tear apart.
+SPACES = r"[\t-\r\x1c-\x20\x{85}\pZ]{3}|[\t-\r\x1c-\x20\x{85}\pZ]{2}\z"
 
 
 class EliasFano:
@@ -134,9 +133,9 @@ def read_shards(data: memoryview) -> Iterator[tuple[list[int | None], EliasFano,
 class WordEncoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    Byte-level splitting never joins a space to what stands before it, so a text
-    can be cut before its spaces, and the ids of ' word' do not depend on the
-    rest.  Texts with longer runs of white space are encoded whole.
+    Byte-level splitting never joins a space or a newline to what stands before
+    it, so a text can be cut before each of them, and the ids of ' word' do not
+    depend on the rest.  Texts with longer runs of white space are encoded whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -145,12 +144,15 @@ class WordEncoder:
         self.words = WordIds(loaded, self.type.str, before=" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if SPACES.search(text) else text.split(" ") for text in texts]
-        # A text with very long words gains nothing and would fill the memory.
-        split = [words if words and len(max(words, key=len)) <= LONG_WORD else None for words in split]
-        self.words.learn({word for words in split if words for word in words[1:]})
-        firsts = iter(self.words.whole([text if words is None else words[0] for text, words in zip(texts, split)]))
-        return [next(firsts) + self.words.of(words[1:] if words else []) for words in split]
+        # Every text gets a newline, whose id is dropped: so its first word has no space before it.
+        odd = pc.match_substring_regex(pa.array(["\n" + text for text in texts], pa.large_string()), SPACES)
+        lines = pa.array(["\n" + text.replace("\n", " \n") for text in texts], pa.large_string())
+        lines = pc.if_else(odd, "\n", lines)
+        whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist()
+        coded = [ids[self.type.itemsize :] for ids in self.words.joined(pc.split_pattern(lines, " "))]
+        for at, ids in zip(whole, self.words.whole([texts[at] for at in whole])):
+            coded[at] = ids
+        return coded
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
@@ -169,7 +171,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
         def shard() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([write_shard(doc_ids, ids)], pa.binary())], names=["shard"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, TEXT_BYTES):
             coded = coder.encode([text or "" for text in batch.column(1).to_pylist()])
             for doc_id, own in zip(batch.column(0).to_pylist(), coded):
                 doc_ids.append(doc_id)

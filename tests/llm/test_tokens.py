@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from kaiji.llm import bpe, token_files
+from kaiji.llm import bpe, packing, token_files
+from kaiji.llm.words import WordIds, load
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,23 @@ def test_words_encoded_once_equal_whole_texts(tokenizer):
     assert coder.encode(texts) == coder.words.whole(texts)
 
 
+def test_words_at_the_start_of_a_line_go_straight_to_the_model(tokenizer, monkeypatch):
+    coder, slow = token_files.WordEncoder(tokenizer), []
+    whole, text = coder.words.whole, "One line.\nAnother line,\nété\n and more"
+    monkeypatch.setattr(coder.words, "whole", lambda texts: slow.extend(texts) or whole(texts))
+    found = coder.encode([text])
+    assert [word for word in slow if word.strip()] == []
+    assert found == whole([text])
+
+
+def test_packed_words_equal_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = WordIds(load(file.read()), "<u4", fold=packing.fold)
+    pick = random.Random(4)
+    texts = ["".join(pick.choice(" \n\t\x1c\x85\u3000ab'1.,éİΣς漢s! ") for _ in range(pick.randint(0, 14))) for _ in range(5_000)]
+    assert packing.encode(texts, words) == words.whole(texts)
+
+
 def test_elias_fano():
     pick = random.Random(2)
     for values in ([], [0], [7], [0, 0, 0], [5, 5, 1 << 40], sorted(pick.randrange(1 << 20) for _ in range(1_000))):
